@@ -18,6 +18,12 @@ def col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def floor_div(c: ColumnOrName, n: int) -> Column:
+    """Integer floor division of a BIGINT by a positive constant, exact for |c| < 2**53."""
+    c = col(c)
+    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("bigint")
+
+
 def nan_to_null(c: ColumnOrName) -> Column:
     """NaN becomes NULL; other values pass through."""
     c = col(c)
