@@ -78,9 +78,11 @@ FROM v
 """
 
 FEED_SUMMARY_SQL = f"""
-SELECT feed_id, count(*) AS received, arg_max(ts, seq) AS last_ts,
-       coalesce(arg_max(value, seq) > 0 AND NOT {sql_is_nan('arg_max(value, seq)')}, false) AS last_alert
-FROM feed_points GROUP BY feed_id
+WITH l AS (
+  SELECT feed_id, count(*) AS received, arg_max(struct_pack(ts := ts, v := value), seq) AS x
+  FROM feed_points GROUP BY feed_id
+)
+SELECT feed_id, received, x.ts AS last_ts, coalesce(x.v > 0 AND NOT {sql_is_nan('x.v')}, false) AS last_alert FROM l
 """
 
 ALERTS_ASOF_SQL = f"""

@@ -8,6 +8,8 @@ pushes time filters into the scan, so callers should filter on the stored
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -35,10 +37,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _is_single_file(path: str) -> bool:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return "://" not in path and os.path.isfile(local)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one stored table (new files become new micro-batches)."""
+    """Streaming read of one stored table (new files become new micro-batches).
+
+    A table stored as a folder of files is watched as that folder; a table
+    stored as a single file is watched through its parent folder with a
+    file-name filter, since the file source watches folders.
+    """
+    path = table_path(folder, name)
     schema = read_table(spark, folder, name).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(folder, name))
+    if _is_single_file(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
