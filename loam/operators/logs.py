@@ -89,33 +89,53 @@ def watering_requests(commands: DataFrame, token: str = FLEET_TOKEN) -> DataFram
     return classify_device_commands(commands, token).where(F.col("kind") == "water").select("sensor_id", "seq", "ts", "seconds")
 
 
-_ADMIT_SCHEMA = "sensor_id bigint, seq bigint, ts timestamp, seconds int, accepted boolean, busy_until timestamp"
+ADMIT_SCHEMA = "sensor_id bigint, seq bigint, ts timestamp, seconds int, accepted boolean, busy_until timestamp"
 
 
-def _admit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Valve decisions for one sensor's requests.
+def decide_waterings(ts_us: np.ndarray, seconds_: np.ndarray, busy_until_us: int | None) -> tuple[np.ndarray, np.ndarray, int | None]:
+    """Valve decisions for requests already sorted by (ts, seq).
 
-    Requests are taken in (ts, seq) order.  Each accepted request jumps
-    straight to the first later request at or after its busy_until with a
-    binary search, so the loop runs once per accepted request.
+    Returns (accepted flags, new busy_until per request, busy_until after
+    the last request).  Each accepted request jumps straight to the first
+    later request at or after its busy_until with a binary search, so the
+    loop runs once per accepted request, not once per request.
     """
-    pdf = pdf.sort_values(["ts", "seq"], kind="mergesort").reset_index(drop=True)
-    ts = pdf["ts"].astype("datetime64[us]").to_numpy().astype("int64")
-    dur = pdf["seconds"].to_numpy().astype("int64") * 1_000_000
-    n = len(pdf)
+    n = len(ts_us)
     accepted = np.zeros(n, dtype=bool)
-    busy = np.full(n, np.iinfo("int64").min, dtype="int64")
-    i = 0
+    busy = np.zeros(n, dtype="int64")
+    dur = seconds_.astype("int64") * 1_000_000
+    i = 0 if busy_until_us is None else int(np.searchsorted(ts_us, busy_until_us, side="left"))
+    last = busy_until_us
     while i < n:
         accepted[i] = True
-        busy[i] = ts[i] + dur[i]
-        j = int(np.searchsorted(ts, busy[i], side="left"))
-        i = max(i + 1, j)
+        busy[i] = last = int(ts_us[i] + dur[i])
+        i = max(i + 1, int(np.searchsorted(ts_us, busy[i], side="left")))
+    return accepted, busy, last
+
+
+def to_micros(s: pd.Series) -> np.ndarray:
+    """Timestamps of a pandas column as int64 microseconds (wall clock of the session zone)."""
+    if getattr(s.dt, "tz", None) is not None:
+        s = s.dt.tz_localize(None)
+    return s.astype("datetime64[us]").to_numpy().astype("int64")
+
+
+def from_micros(us: np.ndarray) -> pd.Series:
+    return pd.Series(pd.to_datetime(us, unit="us"))
+
+
+def decisions_frame(pdf: pd.DataFrame, busy_until_us: int | None) -> tuple[pd.DataFrame, int | None]:
+    """Decision rows for one sensor's requests, and the sensor's busy_until afterwards."""
+    pdf = pdf.sort_values(["ts", "seq"], kind="mergesort").reset_index(drop=True)
+    accepted, busy, last = decide_waterings(to_micros(pdf["ts"]), pdf["seconds"].to_numpy(), busy_until_us)
     out = pdf[["sensor_id", "seq", "ts", "seconds"]].copy()
     out["accepted"] = accepted
-    out["busy_until"] = pd.to_datetime(np.where(accepted, busy, 0), unit="us")
-    out.loc[~out["accepted"], "busy_until"] = pd.NaT
-    return out
+    out["busy_until"] = from_micros(busy).where(pd.Series(accepted), pd.NaT)
+    return out, last
+
+
+def _admit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    return decisions_frame(pdf, None)[0]
 
 
 def admit_waterings(requests: DataFrame) -> DataFrame:
@@ -126,7 +146,7 @@ def admit_waterings(requests: DataFrame) -> DataFrame:
     sensor's requests are decided in one pandas group (sensors run in
     parallel); only watering requests, four narrow columns, enter the group.
     """
-    return requests.select("sensor_id", "seq", "ts", "seconds").groupBy("sensor_id").applyInPandas(_admit_group, _ADMIT_SCHEMA)
+    return requests.select("sensor_id", "seq", "ts", "seconds").groupBy("sensor_id").applyInPandas(_admit_group, ADMIT_SCHEMA)
 
 
 WATERING_TYPE = 1

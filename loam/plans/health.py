@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loam.operators import health as ops
+from loam.operators.status import status_changes
 from loam.plans.common import REPORT_AS_OF, prepare, table
 
 SENSOR_TIMEOUT = "10 seconds"
@@ -29,6 +30,12 @@ def feed_freshness(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF)
     return ops.feed_freshness(table(spark, folder, "feed_points"), as_of, FEED_TIMEOUT)
 
 
+def sensor_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every status change per sensor over the stored heartbeat log, Offline after 10 s of silence."""
+    prepare(spark)
+    return status_changes(table(spark, folder, "heartbeats"), 10.0)
+
+
 def service_status(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Per backend service the health decided by its latest check."""
     prepare(spark)

@@ -15,7 +15,8 @@ from loam.session import run_folder
 from loam.sources import views
 from loam.sources.tables import read_table, stream_table
 from loam.streaming import feeds as feed_streams
-from loam.streaming import live
+from loam.streaming import live, stateful
+from loam.operators import logs
 from loam.streaming.runner import drain, upsert_writer
 from loam.plans.common import prepare
 
@@ -100,3 +101,72 @@ def start_archive(spark: SparkSession, folder: str, archive: str, quarantine: st
     bad = feed_streams.quarantine_rows(classified).writeStream.format("parquet").option("path", quarantine).outputMode("append")
     drain(good, f"{checkpoint}/archive")
     drain(bad, f"{checkpoint}/quarantine")
+
+
+def _append_run(rows: DataFrame, folder: str, sink=None) -> None:
+    """Drain an append-mode stream; each micro-batch lands in its own folder (replays overwrite it)."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        if sink is not None:
+            sink(df, batch_id)
+        else:
+            views.upsert_batch(df, batch_id, f"{folder}/out")
+
+    drain(rows.writeStream.outputMode("append").foreachBatch(write), f"{folder}/checkpoint")
+
+
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
+def live_monotonic_readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per sensor the readings passed on because they are newer than all passed before."""
+    prepare(spark)
+    run = run_folder(spark, "live_monotonic_readings")
+    _append_run(stateful.monotonic_readings(stream_table(spark, folder, "readings", max_files_per_trigger)), run)
+    return _read_batches(spark, f"{run}/out", stateful.MONOTONIC_SCHEMA)
+
+
+def live_admit_waterings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Valve decisions from the command stream, with completed waterings appended to the event log."""
+    prepare(spark)
+    run = run_folder(spark, "live_admit_waterings")
+    requests = logs.watering_requests(stream_table(spark, folder, "device_commands", max_files_per_trigger))
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        views.upsert_batch(df, batch_id, f"{run}/decisions")
+        views.upsert_batch(logs.watering_events(df), batch_id, f"{run}/events")
+
+    _append_run(stateful.admit_live(requests), run, sink)
+    return _read_batches(spark, f"{run}/decisions", stateful.DECISION_SCHEMA)
+
+
+def live_feed_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each streamed feed point judged against the threshold in force at its time."""
+    prepare(spark)
+    run = run_folder(spark, "live_feed_alerts")
+    judged = stateful.feed_alerts_live(
+        stream_table(spark, folder, "feed_points", max_files_per_trigger),
+        stream_table(spark, folder, "thresholds", max_files_per_trigger),
+    )
+    _append_run(judged, run)
+    return views.read_latest(spark, f"{run}/out", ["feed_id", "seq"], stateful.ALERT_SCHEMA)
+
+
+def live_sensor_status(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, timeout_seconds: float = 10.0) -> DataFrame:
+    """Every status change per sensor from the heartbeat stream, Offline after silence included."""
+    prepare(spark)
+    run = run_folder(spark, "live_sensor_status")
+    rows = stateful.status_changes_live(stream_table(spark, folder, "heartbeats", max_files_per_trigger), timeout_seconds)
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        views.upsert_batch(df.where("cause <> 'tail'"), batch_id, f"{run}/changes")
+        views.upsert_batch(df.where("cause = 'tail'"), batch_id, f"{run}/tails")
+
+    _append_run(rows, run, sink)
+    changes = _read_batches(spark, f"{run}/changes", stateful.STATUS_SCHEMA)
+    tails = views.read_latest(spark, f"{run}/tails", ["sensor_id"], stateful.STATUS_SCHEMA)
+    return stateful.status_timeline(changes, tails, timeout_seconds)

@@ -1,0 +1,250 @@
+"""Stateful live jobs: per-key state carried across micro-batches.
+
+Each job groups a stream by its series key and runs a small vectorised
+pandas function per key and micro-batch with ``applyInPandasWithState``.
+The state holds only what the next micro-batch needs (a running maximum, a
+busy-until time, the last heartbeat, the thresholds still in reach), and a
+micro-batch's rows for a key are sorted before use, since rows within a
+micro-batch arrive in no particular order and in several chunks.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from loam.operators.logs import decisions_frame, from_micros, to_micros
+
+_MS = 1000
+
+
+def _concat(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
+    parts = [p for p in pdfs if len(p)]
+    return pd.concat(parts, ignore_index=True) if parts else None
+
+
+# ------------------------------------------------------------ monotonic filter
+
+MONOTONIC_SCHEMA = "sensor_id bigint, seq bigint, ts timestamp, moisture double, temperature double"
+# pandas holds both NULL and NaN as NaN, so NaN travels through it as a flag set by Spark.
+_MONOTONIC_OUT = MONOTONIC_SCHEMA + ", moisture_nan boolean, temperature_nan boolean"
+
+
+def _monotonic(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pdf = _concat(pdfs)
+    if pdf is None:
+        return
+    pdf = pdf.sort_values("seq", kind="mergesort").reset_index(drop=True)
+    ts = to_micros(pdf["ts"])
+    before = np.maximum.accumulate(np.concatenate([[np.iinfo("int64").min], ts[:-1]]))
+    if state.exists:
+        before = np.maximum(before, state.get[0])
+    keep = ts > before
+    state.update((int(max(before[-1], ts[-1])),))
+    yield pdf.loc[keep, ["sensor_id", "seq", "ts", "moisture", "temperature", "moisture_nan", "temperature_nan"]]
+
+
+def monotonic_readings(readings: DataFrame) -> DataFrame:
+    """Readings newer than every reading passed before them, per sensor in arrival order."""
+    cols = readings.select(
+        "sensor_id", "seq", "ts", "moisture", "temperature", F.isnan("moisture").alias("moisture_nan"), F.isnan("temperature").alias("temperature_nan")
+    )
+    out = cols.groupBy("sensor_id").applyInPandasWithState(_monotonic, _MONOTONIC_OUT, "max_ts bigint", "append", GroupStateTimeout.NoTimeout)
+    nan = F.lit(float("nan"))
+    return out.select(
+        "sensor_id",
+        "seq",
+        "ts",
+        F.when(F.col("moisture_nan"), nan).otherwise(F.col("moisture")).alias("moisture"),
+        F.when(F.col("temperature_nan"), nan).otherwise(F.col("temperature")).alias("temperature"),
+    )
+
+
+# ---------------------------------------------------------- watering admission
+
+DECISION_SCHEMA = "sensor_id bigint, seq bigint, ts timestamp, seconds int, accepted boolean, busy_until timestamp"
+
+
+def _admit(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pdf = _concat(pdfs)
+    if pdf is None:
+        return
+    busy0 = state.get[0] if state.exists else None
+    out, last = decisions_frame(pdf, busy0)
+    if last is not None:
+        state.update((int(last),))
+    yield out
+
+
+def admit_live(requests: DataFrame) -> DataFrame:
+    """Watering decisions with each sensor's busy_until carried across micro-batches."""
+    cols = requests.select("sensor_id", "seq", "ts", "seconds")
+    return cols.groupBy("sensor_id").applyInPandasWithState(_admit, DECISION_SCHEMA, "busy_until bigint", "append", GroupStateTimeout.NoTimeout)
+
+
+# ----------------------------------------------------------- feed alerts as-of
+
+ALERT_SCHEMA = "feed_id string, seq bigint, ts timestamp, threshold double, alert boolean"
+_ALERT_STATE = "changes string, pending string"
+
+
+def _judge(points: pd.DataFrame, changes: np.ndarray, default: float) -> pd.DataFrame:
+    """Threshold in force per point: the change with greatest (ts, seq) at or before the point."""
+    pts_ts = to_micros(points["ts"])
+    if len(changes):
+        idx = np.searchsorted(changes[:, 0], pts_ts, side="right") - 1
+        thr = np.where(idx >= 0, changes[np.clip(idx, 0, None), 2], default)
+    else:
+        thr = np.full(len(points), default)
+    value = points["value"].to_numpy(dtype="float64")
+    with np.errstate(invalid="ignore"):
+        alert = np.where(np.isnan(value), False, value > thr)
+    out = points[["feed_id", "seq", "ts"]].copy()
+    out["threshold"] = thr.astype("float64")
+    out["alert"] = alert.astype(bool)
+    return out
+
+
+def _pending_from(text: str | None) -> pd.DataFrame:
+    cols = json.loads(text) if text else {"seq": [], "ts_us": [], "value": []}
+    return pd.DataFrame({"seq": np.array(cols["seq"], dtype="int64"), "ts_us": np.array(cols["ts_us"], dtype="int64"), "value": np.array(cols["value"], dtype="float64")})
+
+
+def _pending_to(df: pd.DataFrame) -> str:
+    return json.dumps({"seq": df["seq"].astype("int64").tolist(), "ts_us": df["ts_us"].astype("int64").tolist(), "value": df["value"].astype("float64").tolist()})
+
+
+def _feed_alerts_fn(default: float):
+    def run(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _concat(pdfs)
+        if pdf is None:
+            return
+        feed = key[0]
+        old_changes = np.array(json.loads(state.get[0]), dtype="float64").reshape(-1, 3) if state.exists else np.zeros((0, 3))
+        pending = _pending_from(state.get[1] if state.exists else None)
+        new_chg = pdf[pdf["kind"] == 0]
+        new_pts = pdf[pdf["kind"] == 1]
+        chg = np.column_stack([to_micros(new_chg["ts"]), new_chg["seq"].to_numpy(), new_chg["change"].to_numpy()]).astype("float64") if len(new_chg) else np.zeros((0, 3))
+        changes = np.concatenate([old_changes, chg])
+        if len(changes):
+            order = np.lexsort((changes[:, 1], changes[:, 0]))
+            changes = changes[order]
+        pts = pd.DataFrame({"feed_id": feed, "seq": new_pts["seq"].astype("int64"), "ts_us": to_micros(new_pts["ts"]), "value": new_pts["value"].astype("float64")})
+        # A change that arrives late re-judges the points it reaches.
+        if len(chg) and len(pending):
+            again = pending[pending["ts_us"] >= chg[:, 0].min()].assign(feed_id=feed)
+            pts = pd.concat([pts, again[pts.columns]], ignore_index=True)
+        pts = pts.drop_duplicates("seq")
+        if len(pts):
+            judged = _judge(pts.assign(ts=from_micros(pts["ts_us"].to_numpy()).to_numpy()), changes, default)
+            yield judged[["feed_id", "seq", "ts", "threshold", "alert"]]
+        wm = state.getCurrentWatermarkMs() * _MS
+        keep = pd.concat([pending, pts[["seq", "ts_us", "value"]]], ignore_index=True).drop_duplicates("seq")
+        keep = keep[keep["ts_us"] >= wm]
+        if len(changes):
+            reach = np.searchsorted(changes[:, 0], wm, side="right") - 1
+            changes = changes[max(reach, 0):]
+        state.update((json.dumps(changes.tolist()), _pending_to(keep)))
+
+    return run
+
+
+def feed_alerts_live(points: DataFrame, thresholds: DataFrame, default: float = 0.0, watermark: str = "48 hours") -> DataFrame:
+    """Judge streamed points against the threshold in force, whichever arrives first.
+
+    Points and changes share one timeline per feed.  Judgments are emitted
+    at once; a change arriving later re-judges the pending points it reaches
+    (an update keyed by (feed_id, seq)).  Points and changes older than the
+    watermark leave the state, except the last change still in force.
+    """
+    pts = points.select("feed_id", "seq", "ts", "value").withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["feed_id", "seq"])
+    pts = pts.select("feed_id", "seq", "ts", F.lit(1).alias("kind"), "value", F.lit(None).cast("double").alias("change"))
+    chg = thresholds.select("feed_id", "seq", "ts", F.lit(0).alias("kind"), F.lit(None).cast("double").alias("value"), F.col("threshold").alias("change"))
+    timeline = pts.unionByName(chg.withWatermark("ts", watermark))
+    return timeline.groupBy("feed_id").applyInPandasWithState(_feed_alerts_fn(default), ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+# --------------------------------------------------------------- sensor status
+
+STATUS_SCHEMA = "sensor_id bigint, seq bigint, cause string, changed_at timestamp, status string"
+_STATUS_STATE = "last_ts bigint, last_seq bigint, status string, offline boolean"
+OFFLINE = "Offline"
+
+
+def _status_fn(timeout_us: int):
+    def run(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        sensor = key[0]
+        if state.hasTimedOut:
+            last_ts, last_seq, status, offline = state.get
+            if not offline:
+                state.update((last_ts, last_seq, status, True))
+                yield pd.DataFrame({"sensor_id": [sensor], "seq": [last_seq], "cause": ["timeout"], "changed_at": from_micros(np.array([last_ts + timeout_us])), "status": [OFFLINE]})
+            return
+        pdf = _concat(pdfs)
+        if pdf is None:
+            return
+        pdf = pdf.sort_values(["ts", "seq"], kind="mergesort").reset_index(drop=True)
+        ts = to_micros(pdf["ts"])
+        seq = pdf["seq"].to_numpy().astype("int64")
+        st = pdf["status"].to_numpy(dtype=object)
+        if state.exists:
+            p_ts, p_seq, p_status, p_off = state.get
+            prev_ts = np.concatenate([[p_ts], ts[:-1]])
+            prev_seq = np.concatenate([[p_seq], seq[:-1]])
+            prev_status = np.concatenate([[p_status], st[:-1]]).astype(object)
+            gap = ts > prev_ts + timeout_us
+            first_off = bool(p_off)
+        else:
+            prev_ts = np.concatenate([[0], ts[:-1]])
+            prev_seq = np.concatenate([[0], seq[:-1]])
+            prev_status = np.concatenate([[None], st[:-1]]).astype(object)
+            gap = np.concatenate([[False], ts[1:] > ts[:-1] + timeout_us])
+            first_off = False
+        emitted_off = gap.copy()
+        if first_off:
+            emitted_off[0] = False
+        after_off = gap.copy()
+        after_off[0] = gap[0] or first_off
+        changed = after_off | (st != prev_status)
+        if not state.exists:
+            changed[0] = True
+        off = pd.DataFrame({"sensor_id": sensor, "seq": prev_seq[emitted_off], "cause": "timeout", "changed_at": from_micros(prev_ts[emitted_off] + timeout_us).to_numpy(), "status": OFFLINE})
+        hb = pd.DataFrame({"sensor_id": sensor, "seq": seq[changed], "cause": "heartbeat", "changed_at": pdf["ts"][changed].to_numpy(), "status": st[changed]})
+        # Mark the newest heartbeat so the reader can add its pending timeout.
+        tail = pd.DataFrame({"sensor_id": [sensor], "seq": [int(seq[-1])], "cause": ["tail"], "changed_at": from_micros(np.array([ts[-1]])), "status": [st[-1]]})
+        state.update((int(ts[-1]), int(seq[-1]), st[-1], False))
+        state.setTimeoutTimestamp(max(int((ts[-1] + timeout_us) // _MS) + 1, state.getCurrentWatermarkMs() + 1))
+        yield pd.concat([off, hb, tail], ignore_index=True)
+
+    return run
+
+
+def status_changes_live(heartbeats: DataFrame, timeout_seconds: float = 10.0, watermark: str = "1 minute") -> DataFrame:
+    """Status changes per sensor, with Offline emitted when the watermark passes a silence.
+
+    Rows with cause ``tail`` mark each sensor's newest heartbeat; readers
+    turn a tail whose timeout has passed, and that has no timeout row yet,
+    into the pending Offline (see ``status_timeline``).
+    """
+    timeout_us = int(timeout_seconds * 1_000_000)
+    hb = heartbeats.select("sensor_id", "seq", "ts", "status").withWatermark("ts", watermark)
+    return hb.groupBy("sensor_id").applyInPandasWithState(_status_fn(timeout_us), STATUS_SCHEMA, _STATUS_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def status_timeline(changes: DataFrame, tails: DataFrame, timeout_seconds: float = 10.0) -> DataFrame:
+    """Emitted changes plus the Offline each sensor reaches after its newest heartbeat."""
+    pending = tails.select(
+        "sensor_id",
+        "seq",
+        F.lit("timeout").alias("cause"),
+        F.timestamp_micros(F.unix_micros("changed_at") + F.lit(int(timeout_seconds * 1_000_000))).alias("changed_at"),
+        F.lit(OFFLINE).alias("status"),
+    )
+    missing = pending.join(changes.where(F.col("cause") == "timeout"), ["sensor_id", "seq", "cause"], "left_anti")
+    return changes.unionByName(missing)
