@@ -154,3 +154,27 @@ SELECT d.sensor_id, d.id, d.event_type_id, d.ts, d.outcome,
             ELSE 'valid' END AS verdict
 FROM d LEFT JOIN n ON d.id = n.id
 """
+
+
+def write_event_validation(spark: SparkSession, folder: str, clean_path: str, quarantine_path: str) -> None:
+    """Valid events to the clean event table, the others with their verdict to the quarantine."""
+    prepare(spark)
+    checked = ops.validate_events(table(spark, folder, "device_events"), table(spark, folder, "event_types"))
+    checked.where("verdict = 'valid'").drop("verdict").write.mode("overwrite").parquet(clean_path)
+    checked.where("verdict <> 'valid'").write.mode("overwrite").parquet(quarantine_path)
+
+
+def append_watering_events(spark: SparkSession, folder: str, event_table: str) -> int:
+    """Append completed waterings to the event table; events already there (same id) are skipped."""
+    prepare(spark)
+    events = ops.watering_events(ops.admit_waterings(ops.watering_requests(table(spark, folder, "device_commands"))))
+    try:
+        existing = spark.read.parquet(event_table).select("id")
+        events = events.join(existing, "id", "left_anti")
+    except Exception:
+        pass
+    events = events.select("sensor_id", "id", "event_type_id", "ts", "outcome", "request_seq").cache()
+    n = events.count()
+    events.write.mode("append").parquet(event_table)
+    events.unpersist()
+    return n

@@ -139,3 +139,17 @@ SELECT page, CAST(row_number() OVER (PARTITION BY page ORDER BY ts, seq) AS INTE
          || '] ' || CAST(CAST(trunc(value) AS BIGINT) AS VARCHAR) END AS line
 FROM k
 """
+
+
+def compact_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The reading archive rewritten with each delivered message once, published as a new version."""
+    from loam.session import run_folder
+    from loam.sources import archive
+
+    prepare(spark)
+    path = run_folder(spark, "compact_archive")
+    archive.publish_compacted(table(spark, folder, "readings"), path)
+    return archive.read_archive(spark, path).select(*archive.READING_COLUMNS)
+
+
+COMPACT_ARCHIVE_SQL = "SELECT DISTINCT ON (sensor_id, seq) sensor_id, seq, ts, value, moisture, temperature FROM readings"

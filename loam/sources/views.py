@@ -41,12 +41,15 @@ def current_version(spark: SparkSession, path: str) -> int | None:
     return None if row is None else row[0]
 
 
-def publish_view(df: DataFrame, path: str) -> int:
+def publish_view(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write ``df`` as the next version of the view at ``path`` and commit it."""
     spark = df.sparkSession
     prev = current_version(spark, path)
     version = 0 if prev is None else prev + 1
-    df.write.mode("overwrite").parquet(f"{_data(path)}/version={version}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{_data(path)}/version={version}")
     spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(_manifest(path))
     return version
 
@@ -56,7 +59,7 @@ def read_view(spark: SparkSession, path: str) -> DataFrame:
     version = current_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no published view at {path}")
-    return spark.read.parquet(f"{_data(path)}/version={version}")
+    return spark.read.option("mergeSchema", "true").parquet(f"{_data(path)}/version={version}")
 
 
 def upsert_batch(df: DataFrame, batch_id: int, path: str) -> None:
