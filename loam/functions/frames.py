@@ -1,177 +1,182 @@
-"""Registry-framed Avro messages as built-in Column expressions.
+"""Registry-framed Avro messages, decoded and encoded with built-in expressions.
 
 A frame is byte 0 (``0x00``), a 4-byte big-endian schema id, then an Avro
 binary body.  The fleet's bodies hold only doubles (8 bytes, little-endian
 IEEE 754) and longs (zigzag variable-length integers), so both directions
 are written with Spark's own hex, ``conv``, bit and arithmetic functions:
-decoding and encoding stay in the JVM, inside whole-stage code generation,
-with no Python round trip and no extra library on the cluster.
+the work stays in the JVM, inside whole-stage code generation, with no
+Python round trip and no extra library on the cluster.
+
+The codec is applied as a chain of projections: every intermediate (the
+hex text, the 8-byte words, the raw bits) is computed once as a column and
+referred to by name, so the expression trees stay small even though many
+fields are derived from the same bytes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loam.functions.scalars import ColumnOrName, col
-
 HEADER_BYTES = 5
 DOUBLE_BYTES = 8
 MAX_VARINT_BYTES = 10
 # Epoch milliseconds that still fit a Spark timestamp (microseconds in a long).
 MAX_EPOCH_MS = 9_000_000_000_000_000
 
+READING_SCHEMA_ID = 11
+POINT_SCHEMA_ID = 12
+# Leading doubles of each known schema; an epoch-ms long always follows them.
+FRAME_DOUBLES = {READING_SCHEMA_ID: ("value", "moisture", "temperature"), POINT_SCHEMA_ID: ("value",)}
+
+DECODED_FIELDS = ["verdict", "schema_id", "value", "moisture", "temperature", "ts_ms", "ts"]
 
-def _byte_hex(h: Column, offset: int | Column) -> Column:
-    """Two hex digits of byte ``offset`` (0-based) of a hex string."""
-    if isinstance(offset, int):
-        return F.substring(h, 2 * offset + 1, 2)
-    return F.substr(h, offset * 2 + 1, F.lit(2))
 
+def _word(h: Column, offset: Column, nbytes: int) -> Column:
+    """Bytes ``offset .. offset + nbytes - 1`` of a hex text as one big-endian BIGINT, zero-padded past the end."""
+    digits = F.rpad(F.substr(h, offset * 2 + 1, F.lit(2 * nbytes)), 2 * nbytes, "0")
+    return F.conv(digits, 16, -10).cast("bigint")
 
-def _byte(h: Column, offset: int | Column) -> Column:
-    return F.conv(_byte_hex(h, offset), 16, 10).cast("int")
 
+def _byte(word: Column, pos: int) -> Column:
+    """Byte ``pos`` (0 = most significant) of an 8-byte word."""
+    return F.shiftrightunsigned(word, 8 * (7 - pos)).bitwiseAND(F.lit(255))
 
-def schema_id(h: Column) -> Column:
-    """Signed 32-bit big-endian schema id from bytes 1..4."""
-    unsigned = F.conv(F.substring(h, 3, 8), 16, 10).cast("bigint")
-    return F.when(unsigned >= F.lit(1 << 31), unsigned - F.lit(1 << 32)).otherwise(unsigned).cast("int")
 
+def _reverse_bytes(word: Column) -> Column:
+    out = F.lit(0).cast("bigint")
+    for i in range(DOUBLE_BYTES):
+        out = out.bitwiseOR(F.shiftleft(_byte(word, i), 8 * i))
+    return out
 
-def double_le(h: Column, offset: int) -> Column:
-    """The little-endian IEEE 754 double at byte ``offset``."""
-    be = F.concat(*[_byte_hex(h, offset + i) for i in reversed(range(DOUBLE_BYTES))])
-    sign_exp = F.conv(F.substring(be, 1, 3), 16, 10).cast("int")
-    negative = sign_exp >= F.lit(2048)
-    exp = F.pmod(sign_exp, F.lit(2048))
-    mant = F.conv(F.substring(be, 4, 13), 16, 10).cast("bigint").cast("double")
+
+def _double_from_bits(bits: str) -> Column:
+    """IEEE 754 value of a BIGINT bit pattern column (sign, exponent, mantissa combined exactly)."""
+    b = F.col(bits)
+    exp = F.shiftrightunsigned(b, 52).bitwiseAND(F.lit(2047))
+    mant = b.bitwiseAND(F.lit((1 << 52) - 1)).cast("double")
     two = F.lit(2.0)
     magnitude = (
         F.when(exp == 2047, F.when(mant == 0, F.lit(float("inf"))).otherwise(F.lit(float("nan"))))
         .when(exp == 0, mant * F.pow(two, F.lit(-1074)))
         .otherwise((mant + F.lit(float(1 << 52))) * F.pow(two, exp - F.lit(1075)))
     )
-    return F.when(negative, -magnitude).otherwise(magnitude)
-
-
-def varint_tail(h: Column, n: Column, offset: int) -> tuple[Column, Column]:
-    """Zigzag long occupying bytes ``offset`` .. ``n - 1`` exactly.
-
-    Returns ``(valid, value)``: valid when 1 to 10 bytes remain, every byte
-    but the last has its continuation bit set and the last has it clear.
-    """
-    length = n - F.lit(offset)
-    valid = length.between(1, MAX_VARINT_BYTES)
-    raw = F.lit(0).cast("bigint")
-    for i in range(MAX_VARINT_BYTES):
-        b = _byte(h, offset + i)
-        here = F.when(F.lit(i) < length - 1, b >= 128).when(F.lit(i) == length - 1, b < 128).otherwise(F.lit(True))
-        valid = valid & F.coalesce(here, F.lit(False))
-        part = F.shiftleft(F.pmod(b, F.lit(128)).cast("bigint"), 7 * i)
-        raw = raw.bitwiseOR(F.when(F.lit(i) < length, part).otherwise(F.lit(0).cast("bigint")))
-    value = F.shiftrightunsigned(raw, 1).bitwiseXOR(-(raw.bitwiseAND(F.lit(1))))
-    return valid, value
+    return F.when(b < 0, -magnitude).otherwise(magnitude)
 
 
-def safe_timestamp_millis(ms: ColumnOrName) -> Column:
-    m = col(ms)
+def safe_timestamp_millis(ms: Column | str) -> Column:
+    m = F.col(ms) if isinstance(ms, str) else ms
     return F.when(m.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(m))
 
 
-# Schemas of the fleet's frames: id -> names of the leading doubles (a long
-# epoch-ms timestamp always follows them).
-READING_SCHEMA_ID = 11
-POINT_SCHEMA_ID = 12
-FRAME_DOUBLES = {READING_SCHEMA_ID: ("value", "moisture", "temperature"), POINT_SCHEMA_ID: ("value",)}
-
-
-def decode_frame(value: ColumnOrName) -> Column:
-    """Decode a framed message into a struct with a verdict.
+def decode_frames(df: DataFrame, value: str = "value", prefix: str = "") -> DataFrame:
+    """Add the decoded fields of the framed message in column ``value``.
 
-    Fields: ``verdict`` (missing, bad_magic, truncated, unknown_schema,
-    bad_body or ok, the first that applies), ``schema_id``, the three
-    doubles, ``ts_ms`` and ``ts``.  Decoded fields are set only for ok.
+    Adds ``verdict`` (missing, bad_magic, truncated, unknown_schema, bad_body
+    or ok, the first that applies), ``schema_id`` (NULL only for missing,
+    bad_magic and truncated), ``value``, ``moisture``, ``temperature``
+    (doubles, set only for ok; the last two only for schema 11), ``ts_ms``
+    and ``ts`` (the body's epoch-ms long), each name prefixed by ``prefix``.
+    The body must end exactly with the long: one to ten bytes, each but the
+    last with its continuation bit set.
     """
-    v = col(value)
-    h = F.hex(v)
-    n = F.octet_length(v)
-    sid = schema_id(h)
-    v11_ok, v11_ts = varint_tail(h, n, HEADER_BYTES + 3 * DOUBLE_BYTES)
-    v12_ok, v12_ts = varint_tail(h, n, HEADER_BYTES + DOUBLE_BYTES)
-    body_ok = F.when(sid == READING_SCHEMA_ID, v11_ok).when(sid == POINT_SCHEMA_ID, v12_ok).otherwise(F.lit(False))
+    v = F.col(value)
+    d = df.withColumn("_h", F.hex(v)).withColumn("_n", F.coalesce(F.octet_length(v), F.lit(0)))
+    unsigned_id = F.conv(F.substring("_h", 3, 8), 16, 10).cast("bigint")
+    d = d.withColumn("_sid", F.when(unsigned_id >= F.lit(1 << 31), unsigned_id - F.lit(1 << 32)).otherwise(unsigned_id).cast("int"))
+    long_at = F.when(F.col("_sid") == READING_SCHEMA_ID, F.lit(HEADER_BYTES + 3 * DOUBLE_BYTES)).otherwise(F.lit(HEADER_BYTES + DOUBLE_BYTES))
+    d = d.withColumn("_at", long_at)
+    d = d.withColumn("_w1", _word(F.col("_h"), F.col("_at"), 8)).withColumn("_w2", _word(F.col("_h"), F.col("_at") + 8, 2))
+    length = F.col("_n") - F.col("_at")
+    valid = length.between(1, MAX_VARINT_BYTES)
+    raw = F.lit(0).cast("bigint")
+    for i in range(MAX_VARINT_BYTES):
+        b = _byte(F.col("_w1"), i) if i < 8 else F.shiftrightunsigned(F.col("_w2"), 8 * (9 - i)).bitwiseAND(F.lit(255))
+        valid = valid & F.when(F.lit(i) < length - 1, b >= 128).when(F.lit(i) == length - 1, b < 128).otherwise(F.lit(True))
+        raw = raw.bitwiseOR(F.when(F.lit(i) < length, F.shiftleft(b.bitwiseAND(F.lit(127)), 7 * i)).otherwise(F.lit(0).cast("bigint")))
+    d = d.withColumn("_vok", F.coalesce(valid, F.lit(False))).withColumn("_vraw", raw)
     verdict = (
-        F.when(v.isNull() | (n == 0), F.lit("missing"))
-        .when(F.substring(h, 1, 2) != "00", F.lit("bad_magic"))
-        .when(n < HEADER_BYTES, F.lit("truncated"))
-        .when(~sid.isin(READING_SCHEMA_ID, POINT_SCHEMA_ID), F.lit("unknown_schema"))
-        .when(~body_ok, F.lit("bad_body"))
+        F.when(v.isNull() | (F.col("_n") == 0), F.lit("missing"))
+        .when(F.substring("_h", 1, 2) != "00", F.lit("bad_magic"))
+        .when(F.col("_n") < HEADER_BYTES, F.lit("truncated"))
+        .when(~F.col("_sid").isin(READING_SCHEMA_ID, POINT_SCHEMA_ID), F.lit("unknown_schema"))
+        .when(~F.col("_vok"), F.lit("bad_body"))
         .otherwise(F.lit("ok"))
     )
-    ok = verdict == "ok"
-    is11 = ok & (sid == READING_SCHEMA_ID)
-    ts_ms = F.when(is11, v11_ts).when(ok, v12_ts)
-    return F.struct(
-        verdict.alias("verdict"),
-        F.when(~verdict.isin("missing", "bad_magic", "truncated"), sid).alias("schema_id"),
-        F.when(ok, double_le(h, HEADER_BYTES)).alias("value"),
-        F.when(is11, double_le(h, HEADER_BYTES + DOUBLE_BYTES)).alias("moisture"),
-        F.when(is11, double_le(h, HEADER_BYTES + 2 * DOUBLE_BYTES)).alias("temperature"),
-        ts_ms.alias("ts_ms"),
-        safe_timestamp_millis(ts_ms).alias("ts"),
+    d = d.withColumn("_verdict", verdict)
+    ok = F.col("_verdict") == "ok"
+    is11 = ok & (F.col("_sid") == READING_SCHEMA_ID)
+    for k in range(3):
+        d = d.withColumn(f"_b{k}", _reverse_bytes(_word(F.col("_h"), F.lit(HEADER_BYTES + k * DOUBLE_BYTES), 8)))
+    ts_ms = F.when(ok, F.shiftrightunsigned(F.col("_vraw"), 1).bitwiseXOR(-(F.col("_vraw").bitwiseAND(F.lit(1)))))
+    d = d.withColumn("_ts_ms", ts_ms)
+    out = d.withColumns(
+        {
+            f"{prefix}verdict": F.col("_verdict"),
+            f"{prefix}schema_id": F.when(~F.col("_verdict").isin("missing", "bad_magic", "truncated"), F.col("_sid")),
+            f"{prefix}value": F.when(ok, _double_from_bits("_b0")),
+            f"{prefix}moisture": F.when(is11, _double_from_bits("_b1")),
+            f"{prefix}temperature": F.when(is11, _double_from_bits("_b2")),
+            f"{prefix}ts_ms": F.col("_ts_ms"),
+            f"{prefix}ts": safe_timestamp_millis("_ts_ms"),
+        }
     )
+    return out.drop("_h", "_n", "_sid", "_at", "_w1", "_w2", "_vok", "_vraw", "_verdict", "_b0", "_b1", "_b2", "_ts_ms")
 
 
 # ------------------------------------------------------------------ encoding
 
 
-def _hex64(bits: Column) -> Column:
-    return F.lpad(F.hex(bits), 16, "0")
-
-
-def double_bits(value: ColumnOrName) -> Column:
-    """IEEE 754 bit pattern of a double as a BIGINT (NaN canonical)."""
-    v = col(value)
-    a = F.abs(v)
+def _bits_of_double(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add the IEEE 754 bit pattern (canonical NaN) of a double column as a BIGINT column."""
+    v = F.col(value)
     two = F.lit(2.0)
+    d = df.withColumn("_a", F.abs(v))
+    a = F.col("_a")
     finite = ~F.isnan(v) & (a != F.lit(float("inf"))) & (a > 0)
-    e0 = F.when(finite, F.floor(F.log2(a))).cast("int")
-    e1 = F.when(F.pow(two, e0) > a, e0 - 1).otherwise(e0)
-    e = F.when(F.pow(two, e1 + 1) <= a, e1 + 1).otherwise(e1)
-    normal_mant = ((a / F.pow(two, e) - F.lit(1.0)) * F.lit(float(1 << 52))).try_cast("bigint")
-    sub_mant = (a / F.pow(two, F.lit(-1074))).try_cast("bigint")
+    d = d.withColumn("_e0", F.when(finite, F.floor(F.log2(a))).cast("int"))
+    # log2 may be off by one near powers of two; settle the exponent exactly.
+    d = d.withColumn("_e1", F.when(F.pow(two, "_e0") > a, F.col("_e0") - 1).otherwise(F.col("_e0")))
+    d = d.withColumn("_e", F.when(F.pow(two, F.col("_e1") + 1) <= a, F.col("_e1") + 1).otherwise(F.col("_e1")))
+    e = F.col("_e")
+    normal = F.shiftleft((e + 1023).cast("bigint"), 52).bitwiseOR(((a / F.pow(two, e) - F.lit(1.0)) * F.lit(float(1 << 52))).try_cast("bigint"))
     magnitude = (
         F.when(F.isnan(v), F.lit(0x7FF8000000000000))
         .when(a == F.lit(float("inf")), F.lit(0x7FF0000000000000))
         .when(a == 0, F.lit(0))
-        .when(e < -1022, sub_mant)
-        .otherwise(F.shiftleft((e + 1023).cast("bigint"), 52).bitwiseOR(normal_mant))
+        .when(e < -1022, (a / F.pow(two, F.lit(-1074))).try_cast("bigint"))
+        .otherwise(normal)
     ).cast("bigint")
     # The text form keeps the sign of zero ("-0.0").
     negative = ~F.isnan(v) & ((v < 0) | ((v == 0) & v.cast("string").startswith("-")))
-    return F.when(negative, magnitude.bitwiseOR(F.lit(-(1 << 63)))).otherwise(magnitude)
+    d = d.withColumn(out, F.when(negative, magnitude.bitwiseOR(F.lit(-(1 << 63)))).otherwise(magnitude))
+    return d.drop("_a", "_e0", "_e1", "_e")
 
 
-def double_le_hex(value: ColumnOrName) -> Column:
-    be = _hex64(double_bits(value))
-    return F.concat(*[F.substring(be, 2 * i + 1, 2) for i in reversed(range(DOUBLE_BYTES))])
+def _le_hex(bits: str) -> Column:
+    return F.lpad(F.hex(_reverse_bytes(F.col(bits))), 16, "0")
 
 
-def varint_hex(n: ColumnOrName) -> Column:
-    """Zigzag variable-length encoding of a BIGINT, as hex."""
-    x = col(n).cast("bigint")
+def _varint_hex(n: str) -> Column:
+    """Zigzag variable-length encoding of a BIGINT column, as hex."""
+    x = F.col(n).cast("bigint")
     z = F.shiftleft(x, 1).bitwiseXOR(F.shiftright(x, 63))
-    groups = [F.pmod(F.shiftrightunsigned(z, 7 * i), F.lit(128)) if i < 9 else F.shiftrightunsigned(z, 63) for i in range(MAX_VARINT_BYTES)]
-    more = [F.shiftrightunsigned(z, 7 * (i + 1)) != 0 if i < 9 else F.lit(False) for i in range(MAX_VARINT_BYTES)]
     parts = []
     for i in range(MAX_VARINT_BYTES):
-        byte = F.when(more[i], groups[i] + 128).otherwise(groups[i])
+        group = F.shiftrightunsigned(z, 7 * i).bitwiseAND(F.lit(127))
+        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0 if i < MAX_VARINT_BYTES - 1 else F.lit(False)
+        byte = F.when(more, group.bitwiseOR(F.lit(128))).otherwise(group)
         needed = F.lit(True) if i == 0 else F.shiftrightunsigned(z, 7 * i) != 0
         parts.append(F.when(needed, F.lpad(F.hex(byte), 2, "0")))
     return F.concat_ws("", *parts)
 
 
-def encode_frame(schema: int, doubles: list[ColumnOrName], ts_ms: ColumnOrName) -> Column:
-    """A framed message: header for ``schema``, the doubles, then the epoch-ms long."""
+def encode_frames(df: DataFrame, schema: int, doubles: list[str], ts_ms: str, out: str) -> DataFrame:
+    """Add column ``out``: the framed message of ``schema`` with ``doubles`` then the long ``ts_ms``."""
+    d = df
+    for k, c in enumerate(doubles):
+        d = _bits_of_double(d, c, f"_bits{k}")
     header = F.lit("00" + format(schema & 0xFFFFFFFF, "08X"))
-    return F.unhex(F.concat(header, *[double_le_hex(d) for d in doubles], varint_hex(ts_ms)))
+    d = d.withColumn("_zz", F.col(ts_ms).cast("bigint"))
+    d = d.withColumn(out, F.unhex(F.concat(header, *[_le_hex(f"_bits{k}") for k in range(len(doubles))], _varint_hex("_zz"))))
+    return d.drop("_zz", *[f"_bits{k}" for k in range(len(doubles))])

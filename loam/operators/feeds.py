@@ -5,28 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loam.functions.frames import POINT_SCHEMA_ID, decode_frame, safe_timestamp_millis
+from loam.functions.frames import POINT_SCHEMA_ID, decode_frames, safe_timestamp_millis
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every broker message with its frame verdict and decoded fields."""
-    d = messages.select("topic", "partition", "offset", "timestamp", "key", decode_frame("value").alias("f"))
-    return d.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        "key",
-        F.col("f.verdict").alias("verdict"),
-        F.col("f.schema_id").alias("schema_id"),
-        F.col("f.value").alias("value"),
-        F.col("f.moisture").alias("moisture"),
-        F.col("f.temperature").alias("temperature"),
-        F.col("f.ts_ms").alias("ts_ms"),
-        F.col("f.ts").alias("ts"),
-    )
+    raw = messages.select("topic", "partition", "offset", "timestamp", "key", "value")
+    return decode_frames(raw, "value")
 
 
 def audit_messages(messages: DataFrame) -> DataFrame:

@@ -73,8 +73,11 @@ def moving_average_feed(spark: SparkSession, folder: str, max_files_per_trigger:
     updates = feed_streams.moving_average_updates(stream_table(spark, folder, "feed_messages", max_files_per_trigger))
 
     def sink(df: DataFrame, batch_id: int) -> None:
+        # Both outputs come from one evaluation of the micro-batch.
+        df.persist()
         views.upsert_batch(df, batch_id, f"{run}/view")
         views.upsert_batch(feed_streams.derived_messages(df), batch_id, f"{run}/outbox")
+        df.unpersist()
 
     drain(upsert_writer(updates, sink), f"{run}/checkpoint")
     return views.read_latest(spark, f"{run}/view", ["feed_id", "window_start"], feed_streams.MOVING_AVERAGE_SCHEMA)
@@ -137,8 +140,10 @@ def live_admit_waterings(spark: SparkSession, folder: str, max_files_per_trigger
     requests = logs.watering_requests(stream_table(spark, folder, "device_commands", max_files_per_trigger))
 
     def sink(df: DataFrame, batch_id: int) -> None:
+        df.persist()
         views.upsert_batch(df, batch_id, f"{run}/decisions")
         views.upsert_batch(logs.watering_events(df), batch_id, f"{run}/events")
+        df.unpersist()
 
     _append_run(stateful.admit_live(requests), run, sink)
     return _read_batches(spark, f"{run}/decisions", stateful.DECISION_SCHEMA)
@@ -163,8 +168,10 @@ def live_sensor_status(spark: SparkSession, folder: str, max_files_per_trigger:
     rows = stateful.status_changes_live(stream_table(spark, folder, "heartbeats", max_files_per_trigger), timeout_seconds)
 
     def sink(df: DataFrame, batch_id: int) -> None:
+        df.persist()
         views.upsert_batch(df.where("cause <> 'tail'"), batch_id, f"{run}/changes")
         views.upsert_batch(df.where("cause = 'tail'"), batch_id, f"{run}/tails")
+        df.unpersist()
 
     _append_run(rows, run, sink)
     changes = _read_batches(spark, f"{run}/changes", stateful.STATUS_SCHEMA)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loam.functions.frames import POINT_SCHEMA_ID, READING_SCHEMA_ID, encode_frame
+from loam.functions.frames import POINT_SCHEMA_ID, READING_SCHEMA_ID, encode_frames
 from loam.functions.scalars import nan_to_null
 from loam.operators.feeds import decode_messages
 
@@ -94,10 +94,11 @@ MOVING_AVERAGE_SCHEMA = "feed_id string, window_start timestamp, window_end time
 
 def derived_messages(windows: DataFrame) -> DataFrame:
     """Moving-average windows as schema-12 framed messages on ``<feed>_avg`` with key ``0``."""
-    value = F.coalesce(F.col("value"), F.lit(float("nan")))
-    return windows.select(
+    staged = windows.withColumn("_v", F.coalesce(F.col("value"), F.lit(float("nan"))))
+    framed = encode_frames(staged, POINT_SCHEMA_ID, ["_v"], "ts_ms", "_frame")
+    return framed.select(
         F.concat(F.col("feed_id"), F.lit(DERIVED_SUFFIX)).alias("topic"),
         F.lit(DERIVED_KEY).cast("binary").alias("key"),
-        encode_frame(POINT_SCHEMA_ID, [value], F.col("ts_ms")).alias("value"),
+        F.col("_frame").alias("value"),
         "window_start",
     )

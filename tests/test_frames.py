@@ -80,26 +80,25 @@ def test_encode_matches_struct_and_round_trips(spark):
     longs = [0, 1, -1, 63, -64, 64, 1 << 62, -(1 << 63), (1 << 63) - 1] + [rnd.randint(-(1 << 63), (1 << 63) - 1) for _ in range(len(doubles) - 9)]
     rows = list(zip(doubles, longs))
     df = spark.createDataFrame(rows, "d double, n bigint")
-    enc = df.select("d", "n", frames.encode_frame(12, ["d"], "n").alias("frame"))
-    out = enc.select("d", "n", "frame", frames.decode_frame("frame").alias("f")).collect()
+    enc = frames.encode_frames(df, 12, ["d"], "n", "frame")
+    out = frames.decode_frames(enc, "frame", prefix="f_").collect()
     for r in out:
         assert bytes(r["frame"]) == py_frame(12, [r["d"]], r["n"])
-        assert r["f"]["verdict"] == "ok"
-        assert r["f"]["ts_ms"] == r["n"]
-        got = r["f"]["value"]
-        assert struct.pack("<d", got) == struct.pack("<d", r["d"])
+        assert r["f_verdict"] == "ok"
+        assert r["f_ts_ms"] == r["n"]
+        assert struct.pack("<d", r["f_value"]) == struct.pack("<d", r["d"])
 
 
 def test_nan_encodes_canonically(spark):
     df = spark.createDataFrame([(float("nan"), 5)], "d double, n bigint")
-    r = df.select(frames.encode_frame(12, ["d"], "n").alias("f")).collect()[0]
+    r = frames.encode_frames(df, 12, ["d"], "n", "f").collect()[0]
     assert bytes(r["f"]) == b"\x00\x00\x00\x00\x0c" + bytes.fromhex("000000000000F87F") + b"\x0a"
 
 
 def test_reference_frame_bytes(spark):
     # Schema id 1, value 1.0, timestamp 1000 in the public wire format.
     df = spark.createDataFrame([(1.0, 1000)], "d double, n bigint")
-    r = df.select(frames.encode_frame(1, ["d"], "n").alias("f")).collect()[0]
+    r = frames.encode_frames(df, 1, ["d"], "n", "f").collect()[0]
     assert bytes(r["f"]).hex().upper() == "0000000001000000000000F03FD00F"
 
 

@@ -56,7 +56,7 @@ def test_live_job_same_over_several_micro_batches(spark, data_root, split_folder
 
 
 def test_moving_average_matches_batch_and_publishes_frames(spark, data_root, split_folder):
-    from loam.functions.frames import decode_frame
+    from loam.functions.frames import decode_frames
     from loam.streaming import feeds as fs
 
     folder = f"{data_root}/sf0.01"
@@ -65,9 +65,9 @@ def test_moving_average_matches_batch_and_publishes_frames(spark, data_root, spl
     assert norm_rows(spark_rows(live.moving_average_feed(spark, folder))) == want
     assert norm_rows(spark_rows(live.moving_average_feed(spark, split_folder, max_files_per_trigger=1))) == want
     assert all(not r[0].endswith("_avg") for r in want)
-    out = fs.derived_messages(batch).select("topic", decode_frame("value").alias("f"), "key")
+    out = decode_frames(fs.derived_messages(batch), "value", prefix="f_")
     for r in out.limit(50).collect():
-        assert r["topic"].endswith("_avg") and bytes(r["key"]) == b"0" and r["f"]["verdict"] == "ok"
+        assert r["topic"].endswith("_avg") and bytes(r["key"]) == b"0" and r["f_verdict"] == "ok"
 
 
 def test_archive_readings_restart_adds_nothing(spark, data_root, tmp_path):
