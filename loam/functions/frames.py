@@ -32,6 +32,14 @@ FRAME_DOUBLES = {READING_SCHEMA_ID: ("value", "moisture", "temperature"), POINT_
 DECODED_FIELDS = ["verdict", "schema_id", "value", "moisture", "temperature", "ts_ms", "ts"]
 
 
+# The high bit of each of the eight bytes of a word.
+CONTINUATION_BITS = 0x8080808080808080
+
+
+def _signed64(x: int) -> int:
+    return x - (1 << 64) if x >= 1 << 63 else x
+
+
 def _word(h: Column, offset: Column, nbytes: int) -> Column:
     """Bytes ``offset .. offset + nbytes - 1`` of a hex text as one big-endian BIGINT, zero-padded past the end."""
     digits = F.rpad(F.substr(h, offset * 2 + 1, F.lit(2 * nbytes)), 2 * nbytes, "0")
@@ -88,11 +96,23 @@ def decode_frames(df: DataFrame, value: str = "value", prefix: str = "") -> Data
     d = d.withColumn("_at", long_at)
     d = d.withColumn("_w1", _word(F.col("_h"), F.col("_at"), 8)).withColumn("_w2", _word(F.col("_h"), F.col("_at") + 8, 2))
     length = F.col("_n") - F.col("_at")
-    valid = length.between(1, MAX_VARINT_BYTES)
+    # Continuation bits: set on every byte of the long but its last.  Bytes past
+    # the frame's end read as zero, so one mask comparison per word checks that
+    # the long ends exactly at the last byte.
+    head_mask, tail_mask = F.lit(0), F.lit(0)
+    for n_bytes in range(MAX_VARINT_BYTES, 0, -1):
+        head = sum(0x80 << (8 * (7 - i)) for i in range(min(n_bytes - 1, 8)))
+        tail = 0x8000 if n_bytes == MAX_VARINT_BYTES else 0
+        head_mask = F.when(length == n_bytes, F.lit(_signed64(head))).otherwise(head_mask)
+        tail_mask = F.when(length == n_bytes, F.lit(tail)).otherwise(tail_mask)
+    valid = (
+        length.between(1, MAX_VARINT_BYTES)
+        & (F.col("_w1").bitwiseAND(F.lit(_signed64(CONTINUATION_BITS))) == head_mask)
+        & (F.col("_w2").bitwiseAND(F.lit(0x8080)) == tail_mask)
+    )
     raw = F.lit(0).cast("bigint")
     for i in range(MAX_VARINT_BYTES):
         b = _byte(F.col("_w1"), i) if i < 8 else F.shiftrightunsigned(F.col("_w2"), 8 * (9 - i)).bitwiseAND(F.lit(255))
-        valid = valid & F.when(F.lit(i) < length - 1, b >= 128).when(F.lit(i) == length - 1, b < 128).otherwise(F.lit(True))
         raw = raw.bitwiseOR(F.when(F.lit(i) < length, F.shiftleft(b.bitwiseAND(F.lit(127)), 7 * i)).otherwise(F.lit(0).cast("bigint")))
     d = d.withColumn("_vok", F.coalesce(valid, F.lit(False))).withColumn("_vraw", raw)
     verdict = (
