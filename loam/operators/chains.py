@@ -1,0 +1,122 @@
+"""Sequential per-series decisions as distributed pointer chains.
+
+Some rules decide each event from the last *accepted* one: a watering
+request is accepted when the valve is idle, and acceptance keeps the valve
+busy for a while.  The accepted requests of a sensor form a chain: from any
+accepted request, the next accepted one is the first request at or after its
+busy-until time.  So:
+
+1. every request gets a pointer to the request that would be accepted next
+   if it were accepted (a "first at or after" lookup, done with the
+   two-level ordered scan, so no sensor is sorted in one task);
+2. the chain from each sensor's first request is marked by pointer doubling:
+   jump tables for 1, 2, 4, ... steps are built by joining the pointer table
+   with itself, and the reached set doubles its reach with every table.
+
+Every join is keyed by request id, which spreads evenly however many
+requests one sensor has, and the number of rounds is the base-2 logarithm
+of the longest sensor history.  Each round is checkpointed to the shared
+checkpoint folder to keep lineage short.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loam.functions.scalars import floor_div
+from loam.operators.ordered import TIME_BUCKET_SECONDS, last_in_force
+from loam.session import ensure_checkpoint_dir
+
+_REQUEST, _PROBE_AFTER_SELF = 1, 2
+
+
+def next_pointers(requests: DataFrame, busy_col: str = "_busy_us", bucket_seconds: int = TIME_BUCKET_SECONDS) -> DataFrame:
+    """For each request, the seq of the first request of its sensor at or after its busy-until time.
+
+    ``requests`` has ``sensor_id``, ``seq``, ``ts`` and ``busy_col`` (busy-until
+    in epoch microseconds).  A request whose busy-until equals its own time
+    points to the next request in (ts, seq) order.  Returns ``sensor_id``,
+    ``seq`` and ``nxt`` (NULL at the end of a sensor's history).
+    """
+    ts_us = F.unix_micros("ts")
+    rows = requests.select(
+        "sensor_id",
+        "seq",
+        (-ts_us).alias("_t"),
+        (-F.col("seq")).alias("_s"),
+        F.lit(-_REQUEST).alias("_k"),
+        F.col("seq").alias("_target"),
+        F.lit(None).cast("bigint").alias("_probe_of"),
+    )
+    zero = F.col(busy_col) == ts_us
+    probes = requests.select(
+        "sensor_id",
+        "seq",
+        (-F.col(busy_col)).alias("_t"),
+        F.when(zero, -F.col("seq")).otherwise(F.lit(1)).alias("_s"),
+        F.when(zero, F.lit(-_PROBE_AFTER_SELF)).otherwise(F.lit(0)).alias("_k"),
+        F.lit(None).cast("bigint").alias("_target"),
+        F.col("seq").alias("_probe_of"),
+    )
+    # On the reversed timeline the "last value at or before" is the first request at or after.
+    timeline = rows.unionByName(probes)
+    bucket = floor_div("_t", bucket_seconds * 1_000_000)
+    found = last_in_force(timeline, ["sensor_id"], ["_t", "_s", "_k"], bucket, "_target", "_nxt")
+    return found.where(F.col("_probe_of").isNotNull()).select("sensor_id", F.col("_probe_of").alias("seq"), F.col("_nxt").alias("nxt"))
+
+
+def chain_members(heads: DataFrame, pointers: DataFrame, longest: int) -> DataFrame:
+    """All ``(sensor_id, seq)`` reachable from ``heads`` by following ``nxt`` pointers.
+
+    ``longest`` bounds the chain length (the largest number of requests of one
+    sensor); ``ceil(log2(longest))`` doubling rounds reach every member.
+    """
+    spark = pointers.sparkSession
+    ensure_checkpoint_dir(spark)
+    rounds = max(1, math.ceil(math.log2(max(longest, 2))))
+    jump = pointers.select("sensor_id", "seq", F.col("nxt").alias("to")).where(F.col("to").isNotNull()).checkpoint()
+    reached = heads.select("sensor_id", "seq").checkpoint()
+    for k in range(rounds + 1):
+        step = reached.join(jump, ["sensor_id", "seq"]).select("sensor_id", F.col("to").alias("seq"))
+        # Round k reaches distances [2**k, 2**(k+1)): disjoint from what was reached.
+        reached = reached.unionByName(step).checkpoint()
+        if k < rounds:
+            twice = jump.alias("a").join(jump.alias("b"), (F.col("a.sensor_id") == F.col("b.sensor_id")) & (F.col("a.to") == F.col("b.seq")))
+            jump = twice.select(F.col("a.sensor_id").alias("sensor_id"), F.col("a.seq").alias("seq"), F.col("b.to").alias("to")).checkpoint()
+    return reached
+
+
+def longest_history(requests: DataFrame, key: str = "sensor_id") -> int:
+    """The largest number of rows of one key (one small aggregate)."""
+    row = requests.groupBy(key).count().agg(F.max("count")).first()
+    return int(row[0]) if row and row[0] else 0
+
+
+def admit_by_chains(requests: DataFrame, longest: int | None = None) -> DataFrame:
+    """Valve decisions for every watering request, computed without gathering a sensor.
+
+    A request is accepted when the valve is idle or its ts is at or after the
+    busy-until of the last accepted request; acceptance sets busy-until to
+    ``ts + seconds``; rejected requests change nothing.
+    """
+    req = requests.select("sensor_id", "seq", "ts", "seconds").withColumn(
+        "_busy_us", F.unix_micros("ts") + F.col("seconds").cast("bigint") * F.lit(1_000_000)
+    )
+    req = req.checkpoint()
+    pointers = next_pointers(req)
+    first = req.groupBy("sensor_id").agg(F.min(F.struct("ts", "seq")).alias("_f")).select("sensor_id", F.col("_f.seq").alias("seq"))
+    longest = longest if longest is not None else longest_history(req)
+    accepted = chain_members(first, pointers, max(longest, 1)).withColumn("_acc", F.lit(True))
+    out = req.join(accepted, ["sensor_id", "seq"], "left")
+    acc = F.coalesce(F.col("_acc"), F.lit(False))
+    return out.select(
+        "sensor_id",
+        "seq",
+        "ts",
+        "seconds",
+        acc.alias("accepted"),
+        F.when(acc, F.timestamp_micros(F.col("_busy_us"))).alias("busy_until"),
+    )

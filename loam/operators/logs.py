@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loam.operators.chains import admit_by_chains, longest_history
 from loam.operators.joins import dimension
 from loam.operators.ordered import max_before, seq_bucket
 
@@ -138,14 +139,31 @@ def _admit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return decisions_frame(pdf, None)[0]
 
 
-def admit_waterings(requests: DataFrame) -> DataFrame:
+# Largest sensor history decided in a single pandas group.
+GROUP_LIMIT = 1_000_000
+
+
+def admit_waterings(requests: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Per sensor, accept a request when the valve is idle or its ts is at or after busy_until.
 
     Acceptance sets ``busy_until = ts + seconds``; rejected requests change
-    nothing.  Each decision depends on the previous accepted one, so a
-    sensor's requests are decided in one pandas group (sensors run in
-    parallel); only watering requests, four narrow columns, enter the group.
+    nothing.  The accepted requests form a chain of "next accepted" pointers,
+    marked with pointer doubling (see ``loam.operators.chains``), so no
+    sensor's history is gathered in one task.
+
+    When the longest sensor history is within ``group_limit`` requests (a
+    checked bound: four narrow columns, about 24 bytes a request), each
+    sensor is decided in one pandas group instead, which takes one pass.
     """
+    reqs = requests.select("sensor_id", "seq", "ts", "seconds")
+    longest = longest_history(reqs)
+    if longest <= group_limit:
+        return admit_waterings_grouped(reqs)
+    return admit_by_chains(reqs, longest)
+
+
+def admit_waterings_grouped(requests: DataFrame) -> DataFrame:
+    """The same decisions with one pandas group per sensor (for small request logs)."""
     return requests.select("sensor_id", "seq", "ts", "seconds").groupBy("sensor_id").applyInPandas(_admit_group, ADMIT_SCHEMA)
 
 

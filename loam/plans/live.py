@@ -2,9 +2,10 @@
 
 Each job reads its table with the file stream source, runs its streaming
 query until the available input is processed (resuming from its checkpoint
-if it has run before), and returns the published result read back.  The
-``start_*`` functions run the same queries continuously.  Checkpoints and
-outputs live under the shared checkpoint root (``spark.checkpoint.dir``).
+if it has run before), and returns the published result read back.
+``loam.streaming.runner.start`` runs the same queries continuously with a
+2-second trigger.  Checkpoints and outputs live under the shared
+checkpoint root (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -100,7 +101,9 @@ def start_archive(spark: SparkSession, folder: str, archive: str, quarantine: st
     """
     messages = feed_streams.once_per_offset(stream_table(spark, folder, "feed_messages", max_files_per_trigger))
     classified = feed_streams.classify_readings(messages)
-    good = feed_streams.archive_rows(classified).writeStream.format("parquet").option("path", archive).partitionBy("day").outputMode("append")
+    rows = feed_streams.archive_rows(classified)
+    feed_streams.check_archive_schema(spark, archive, rows.schema)
+    good = rows.writeStream.format("parquet").option("path", archive).partitionBy("day").outputMode("append")
     bad = feed_streams.quarantine_rows(classified).writeStream.format("parquet").option("path", quarantine).outputMode("append")
     drain(good, f"{checkpoint}/archive")
     drain(bad, f"{checkpoint}/quarantine")

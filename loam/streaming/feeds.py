@@ -78,6 +78,15 @@ def merged_archive_schema(existing: StructType, incoming: StructType) -> StructT
     return StructType(fields)
 
 
+def check_archive_schema(spark, archive: str, incoming: StructType) -> StructType:
+    """Validate appending rows of ``incoming`` to the archive at ``archive`` (if it exists)."""
+    try:
+        existing = spark.read.option("mergeSchema", "true").parquet(archive).schema
+    except Exception:
+        return incoming
+    return merged_archive_schema(existing, incoming)
+
+
 def moving_average_updates(messages: DataFrame, size: str = "4 seconds", slide: str = "2 seconds", watermark: str = ARRIVAL_WATERMARK) -> DataFrame:
     """Per source feed and arrival-time window: mean value (NaN as NULL) and largest body timestamp."""
     d = decode_messages(messages.withWatermark("timestamp", watermark))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loam.functions.calibration import low_moisture_message, moisture_percent
 from loam.functions.scalars import is_above, nan_to_null, round_even, trunc_int
 from loam.functions.timefmt import to_epoch_ms
+from loam.operators.joins import dimension
 
 # Readings may arrive up to 36 hours after they were sampled; state is kept
 # long enough to count them, and copies are recognised within this delay.
@@ -96,11 +97,11 @@ FEED_SUMMARY_SCHEMA = "feed_id string, received bigint, last_ts timestamp, last_
 def alert_updates(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per registered sensor the current low-moisture alert from its latest reading.
 
-    A stream-static join against the sensor registry (broadcast), then the
+    A stream-static join against the sensor registry (broadcast after a size check), then the
     latest reading per sensor; the alert is raised while the latest reading
     is below the limit and cleared otherwise.
     """
-    cal = F.broadcast(sensors.select("sensor_id", "raw_min", "raw_max", "notify_below", "notify"))
+    cal = dimension(sensors.select("sensor_id", "raw_min", "raw_max", "notify_below", "notify"))
     joined = readings.select("sensor_id", "seq", "ts", "moisture").join(cal, "sensor_id")
     latest = joined.groupBy("sensor_id").agg(F.max(F.struct("ts", "seq", "moisture", "raw_min", "raw_max", "notify_below", "notify")).alias("_l"))
     pct = moisture_percent("_l.moisture", "_l.raw_min", "_l.raw_max")

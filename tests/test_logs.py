@@ -6,6 +6,7 @@ import pytest
 from conftest import duck_rows, norm_rows, spark_rows, utc
 
 from loam.operators import logs as ops
+from loam.operators.chains import admit_by_chains
 from loam.plans import logs
 
 TABLES = ["probe_dumps", "device_commands", "feed_commands", "device_events", "event_types"]
@@ -54,6 +55,7 @@ def test_admit_waterings_hand_rows(spark):
     df = spark.createDataFrame(rows, "sensor_id bigint, seq bigint, ts timestamp, seconds int")
     got = norm_rows(spark_rows(ops.admit_waterings(df)))
     assert got == norm_rows(brute_admit(rows))
+    assert norm_rows(spark_rows(admit_by_chains(df))) == got
     first = {r[1]: r[4] for r in got if r[0] == 1}
     assert first == {1: True, 2: False, 3: True, 4: False}
 
@@ -65,6 +67,8 @@ def test_admit_waterings_matches_replay_on_tables(spark, data_root):
         rows = [tuple(r) for r in reqs.collect()]
         got = norm_rows(spark_rows(logs.admit_waterings(spark, folder)))
         assert got == norm_rows(brute_admit(rows))
+        assert norm_rows(spark_rows(admit_by_chains(reqs))) == got
+        assert norm_rows(spark_rows(ops.admit_waterings(reqs, group_limit=0))) == got
 
 
 def test_watering_event_ids_are_stable_and_unique(spark, data_root):
