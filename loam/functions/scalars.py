@@ -92,3 +92,8 @@ def clamp_threshold(c: ColumnOrName, lo: ColumnOrName, hi: ColumnOrName, places:
 def was_watered(count: ColumnOrName) -> Column:
     """A missing event count means none; true when positive."""
     return F.coalesce(col(count), F.lit(0)) > 0
+
+
+def json_row(*cols: ColumnOrName) -> Column:
+    """A row as JSON object text, NULL members written as ``null``, no white space."""
+    return F.to_json(F.struct(*[col(c) for c in cols]), {"ignoreNullFields": "false"})

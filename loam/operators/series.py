@@ -22,6 +22,28 @@ from loam.operators.ordered import max_before, row_numbers, seq_bucket
 POINT_COLUMNS = ["feed_id", "seq", "ts", "value"]
 
 
+def shape_readings(samples: DataFrame) -> DataFrame:
+    """The reading record as the device publishes it.
+
+    Millisecond sample time, moisture and temperature as doubles, and
+    ``value`` defaulting to -1 (most firmware sends no value).
+    """
+    value = F.coalesce(F.col("value").cast("double"), F.lit(-1.0)) if "value" in samples.columns else F.lit(-1.0)
+    return samples.select(
+        "sensor_id",
+        "seq",
+        F.timestamp_millis(F.unix_millis("ts")).alias("ts"),
+        value.alias("value"),
+        F.col("moisture").cast("double").alias("moisture"),
+        F.col("temperature").cast("double").alias("temperature"),
+    )
+
+
+def newest_first(report: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+    """A report ordered by key, newest bucket first (a final, global sort)."""
+    return report.orderBy(*keys, F.col(bucket).desc())
+
+
 def select_metric(readings: DataFrame, metrics: Sequence[str] = ("moisture", "temperature")) -> DataFrame:
     """Long (sensor, seq, metric, ts, value) rows; NULL and NaN values are left out."""
     metrics = list(metrics)

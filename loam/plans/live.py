@@ -12,14 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loam.session import run_folder
+from loam.session import run_folder, use_rocksdb_state
 from loam.sources import views
 from loam.sources.tables import read_table, stream_table
 from loam.streaming import feeds as feed_streams
 from loam.streaming import live, stateful
 from loam.operators import logs
 from loam.streaming.runner import drain, upsert_writer
-from loam.plans.common import prepare
+from loam.plans.common import prepare as prepare_batch
+
+
+def prepare(spark: SparkSession) -> None:
+    prepare_batch(spark)
+    use_rocksdb_state(spark)
 
 
 def _upsert_run(updates: DataFrame, folder: str) -> None:
