@@ -108,3 +108,19 @@ def test_archive_schema_evolution():
     assert merged.fieldNames() == ["sensor_id", "value", "ph"] and merged["ph"].nullable
     with pytest.raises(TypeError):
         merged_archive_schema(old, StructType([StructField("value", StringType())]))
+
+
+@pytest.mark.parametrize("name", ["sliding_mean", "sliding_sum", "sliding_mean_last"])
+def test_sliding_windows_stream_like_batch(spark, data_root, split_folder, name, tmp_path):
+    from loam.operators import windows as wops
+    from loam.sources import views as v
+    from loam.sources.tables import stream_table
+    from loam.streaming.runner import drain, upsert_writer
+
+    fn = getattr(wops, name)
+    run = str(tmp_path / name)
+    updates = fn(stream_table(spark, split_folder, "feed_points", 1))
+    drain(upsert_writer(updates, lambda df, b: v.upsert_batch(df, b, f"{run}/view")), f"{run}/checkpoint")
+    batch = fn(spark.read.parquet(f"{data_root}/sf0.01/feed_points.parquet"))
+    got = v.read_latest(spark, f"{run}/view", ["feed_id", "window_start"])
+    assert norm_rows(spark_rows(got.select(*batch.columns))) == norm_rows(spark_rows(batch))
