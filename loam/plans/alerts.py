@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loam.operators import alerts as ops
 from loam.operators import series
-from loam.plans.common import REPORT_AS_OF, prepare, sql_is_nan, sql_not_nan, table
+from loam.plans.common import REPORT_AS_OF, prepare, sql_is_nan, sql_not_nan, table, utc_wall
 from loam.plans.reports import PCT_SQL
 from loam.plans.series import FEED_EXTENTS_SQL, LIVE_TAIL
 
@@ -125,3 +125,14 @@ WITH p AS (
 SELECT sensor_id, seq, ts, percent, 'Moisture low: ' || CAST(percent AS VARCHAR) || '%' AS message
 FROM p WHERE notify AND percent < notify_below
 """
+
+
+# Zoned timestamps of the statements above, read as UTC wall-clock time like Spark's results.
+THRESHOLD_ALERT_SQL = utc_wall(THRESHOLD_ALERT_SQL, "ts")
+QUANTIZE_FEED_SQL = utc_wall(QUANTIZE_FEED_SQL, "ts")
+FEED_SUMMARY_SQL = utc_wall(FEED_SUMMARY_SQL, "last_ts")
+ALERTS_ASOF_SQL = utc_wall(ALERTS_ASOF_SQL, "ts")
+CLAMP_THRESHOLDS_SQL = utc_wall(CLAMP_THRESHOLDS_SQL, "ts")
+MOISTURE_PERCENT_SQL = utc_wall(MOISTURE_PERCENT_SQL, "ts")
+MIRROR_MOISTURE_SQL = utc_wall(MIRROR_MOISTURE_SQL, "ts")
+LOW_MOISTURE_ALERT_SQL = utc_wall(LOW_MOISTURE_ALERT_SQL, "ts")

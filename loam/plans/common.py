@@ -29,3 +29,13 @@ def sql_not_nan(x: str) -> str:
 
 def sql_is_nan(x: str) -> str:
     return f"(CAST({x} AS VARCHAR) IN ('nan', '-nan'))"
+
+
+def utc_wall(sql: str, *cols: str) -> str:
+    """Wrap a statement so its named zoned timestamp columns come out as UTC wall-clock time.
+
+    Spark returns TIMESTAMP values as session-zone (UTC) wall-clock time; this
+    makes the statement's result read the same in any DuckDB session zone.
+    """
+    replaced = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in cols)
+    return f"SELECT * REPLACE ({replaced}) FROM ({sql}) AS result"

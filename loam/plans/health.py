@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loam.operators import health as ops
 from loam.operators.status import status_changes
-from loam.plans.common import REPORT_AS_OF, prepare, table
+from loam.plans.common import REPORT_AS_OF, prepare, table, utc_wall
 
 SENSOR_TIMEOUT = "10 seconds"
 FEED_TIMEOUT = "3 seconds"
@@ -83,3 +83,10 @@ SELECT service,
        c.ts AS checked_at, c.l AS latency_ms
 FROM l
 """
+
+
+# Zoned timestamps of the statements above, read as UTC wall-clock time like Spark's results.
+LATEST_HEARTBEAT_SQL = utc_wall(LATEST_HEARTBEAT_SQL, "ts")
+SENSOR_STATUS_SQL = utc_wall(SENSOR_STATUS_SQL, "last_seen")
+FEED_FRESHNESS_SQL = utc_wall(FEED_FRESHNESS_SQL, "last_ts")
+SERVICE_STATUS_SQL = utc_wall(SERVICE_STATUS_SQL, "checked_at")

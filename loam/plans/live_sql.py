@@ -1,6 +1,6 @@
 """SQL statements (DuckDB dialect) of the live jobs' final results, used as test oracles."""
 
-from loam.plans.common import sql_is_nan, sql_not_nan
+from loam.plans.common import sql_is_nan, sql_not_nan, utc_wall
 
 _ONCE = f"""
 r AS (
@@ -58,3 +58,8 @@ SELECT sensor_id, ts, percent, coalesce(notify AND percent < notify_below, false
        CASE WHEN coalesce(notify AND percent < notify_below, false) THEN 'Moisture low: ' || CAST(percent AS VARCHAR) || '%' END AS message
 FROM p
 """
+
+
+# Zoned timestamps of the statements above, read as UTC wall-clock time like Spark's results.
+LIVE_FEED_SUMMARY_SQL = utc_wall(LIVE_FEED_SUMMARY_SQL, "last_ts")
+LIVE_ALERTS_SQL = utc_wall(LIVE_ALERTS_SQL, "ts")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loam.operators import logs as ops
-from loam.plans.common import prepare, table
+from loam.plans.common import prepare, table, utc_wall
 
 
 def probe_temperatures(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,3 +178,10 @@ def append_watering_events(spark: SparkSession, folder: str, event_table: str) -
     events.write.mode("append").parquet(event_table)
     events.unpersist()
     return n
+
+
+# Zoned timestamps of the statements above, read as UTC wall-clock time like Spark's results.
+PROBE_TEMPERATURES_SQL = utc_wall(PROBE_TEMPERATURES_SQL, "ts")
+CLASSIFY_DEVICE_COMMANDS_SQL = utc_wall(CLASSIFY_DEVICE_COMMANDS_SQL, "ts")
+CLASSIFY_FEED_COMMANDS_SQL = utc_wall(CLASSIFY_FEED_COMMANDS_SQL, "ts")
+EVENT_VALIDATION_SQL = utc_wall(EVENT_VALIDATION_SQL, "ts")

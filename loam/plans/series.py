@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loam.operators import series as ops
-from loam.plans.common import REPORT_AS_OF, prepare, sql_is_nan, table
+from loam.plans.common import REPORT_AS_OF, prepare, sql_is_nan, table, utc_wall
 
 # A live chart keeps this much history.
 LIVE_TAIL = "45 seconds"
@@ -153,3 +153,14 @@ def compact_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COMPACT_ARCHIVE_SQL = "SELECT DISTINCT ON (sensor_id, seq) sensor_id, seq, ts, value, moisture, temperature FROM readings"
+
+
+# Zoned timestamps of the statements above, read as UTC wall-clock time like Spark's results.
+SELECT_METRIC_SQL = utc_wall(SELECT_METRIC_SQL, "ts")
+MERGE_FEEDS_SQL = utc_wall(MERGE_FEEDS_SQL, "ts")
+LIVE_TAIL_SQL = utc_wall(LIVE_TAIL_SQL, "ts")
+RUNNING_COUNT_SQL = utc_wall(RUNNING_COUNT_SQL, "ts")
+ACCEPT_MONOTONIC_SQL = utc_wall(ACCEPT_MONOTONIC_SQL, "ts")
+LAST_N_POINTS_SQL = utc_wall(LAST_N_POINTS_SQL, "ts")
+REPLAY_HISTORY_SQL = utc_wall(REPLAY_HISTORY_SQL, "ts")
+COMPACT_ARCHIVE_SQL = utc_wall(COMPACT_ARCHIVE_SQL, "ts")

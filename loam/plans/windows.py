@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loam.operators import windows as ops
-from loam.plans.common import prepare, sql_not_nan, table
+from loam.plans.common import prepare, sql_not_nan, table, utc_wall
 
 # Bounded range for the gap-filled moving average: one hour of the sample.
 FILL_START = "2026-03-15 00:00:00"
@@ -93,3 +93,8 @@ SELECT a.window_start, a.window_start + INTERVAL 4 SECOND AS ts, a.seq AS a_seq,
 FROM w a JOIN w b ON a.window_start = b.window_start
 WHERE a.feed_id = 'canopy_main' AND b.feed_id = 'ridge_00_000'
 """
+
+
+# Zoned timestamps of the statements above, read as UTC wall-clock time like Spark's results.
+SLIDING_MEAN_SQL = utc_wall(SLIDING_MEAN_SQL, "ts")
+SLIDING_MEAN_LAST_SQL = utc_wall(SLIDING_MEAN_LAST_SQL, "ts")
