@@ -120,7 +120,7 @@ def _pending_to(df: pd.DataFrame) -> str:
     return json.dumps({"seq": df["seq"].astype("int64").tolist(), "ts_us": df["ts_us"].astype("int64").tolist(), "value": df["value"].astype("float64").tolist()})
 
 
-def _feed_alerts_fn(default: float):
+def _feed_alerts_fn(default: float, history_us: int):
     def run(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _concat(pdfs)
         if pdf is None:
@@ -148,26 +148,33 @@ def _feed_alerts_fn(default: float):
         keep = pd.concat([pending, pts[["seq", "ts_us", "value"]]], ignore_index=True).drop_duplicates("seq")
         keep = keep[keep["ts_us"] >= wm]
         if len(changes):
-            reach = np.searchsorted(changes[:, 0], wm, side="right") - 1
+            reach = np.searchsorted(changes[:, 0], wm - history_us, side="right") - 1
             changes = changes[max(reach, 0):]
         state.update((json.dumps(changes.tolist()), _pending_to(keep)))
 
     return run
 
 
-def feed_alerts_live(points: DataFrame, thresholds: DataFrame, default: float = 0.0, watermark: str = "48 hours") -> DataFrame:
+def feed_alerts_live(points: DataFrame, thresholds: DataFrame, default: float = 0.0, watermark: str = "1 hour", change_history_days: float = 7.0) -> DataFrame:
     """Judge streamed points against the threshold in force, whichever arrives first.
 
     Points and changes share one timeline per feed.  Judgments are emitted
     at once; a change arriving later re-judges the pending points it reaches
-    (an update keyed by (feed_id, seq)).  Points and changes older than the
-    watermark leave the state, except the last change still in force.
+    (an update keyed by (feed_id, seq)).  The query's watermark is the lower
+    of the two streams', so a point stays pending until the change stream
+    has moved past it; then it leaves the state.  Changes are kept for
+    ``change_history_days`` behind the watermark (plus the one in force
+    before that), so a late point is still judged by the change in force at
+    its own time.
     """
-    pts = points.select("feed_id", "seq", "ts", "value").withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["feed_id", "seq"])
+    # No de-duplication step: it would drop points older than the watermark,
+    # and a redelivered copy only repeats its point's judgment under the same key.
+    pts = points.select("feed_id", "seq", "ts", "value").withWatermark("ts", watermark)
     pts = pts.select("feed_id", "seq", "ts", F.lit(1).alias("kind"), "value", F.lit(None).cast("double").alias("change"))
     chg = thresholds.select("feed_id", "seq", "ts", F.lit(0).alias("kind"), F.lit(None).cast("double").alias("value"), F.col("threshold").alias("change"))
     timeline = pts.unionByName(chg.withWatermark("ts", watermark))
-    return timeline.groupBy("feed_id").applyInPandasWithState(_feed_alerts_fn(default), ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+    history_us = int(change_history_days * 86400 * 1_000_000)
+    return timeline.groupBy("feed_id").applyInPandasWithState(_feed_alerts_fn(default, history_us), ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 # --------------------------------------------------------------- sensor status
