@@ -9,7 +9,7 @@ from loam.functions.calibration import low_moisture_message, mirror_moisture, mo
 from loam.functions.scalars import alert_value, clamp_threshold, is_above, quantize
 from loam.operators.dedup import once_per_point, once_per_reading
 from loam.operators.joins import dimension
-from loam.operators.ordered import last_in_force, time_bucket
+from loam.operators.ordered import last_in_force, max_before, time_bucket
 
 
 def threshold_alert(points: DataFrame, threshold: float = 0.0) -> DataFrame:
@@ -40,7 +40,7 @@ def feed_summary(points: DataFrame, threshold: float = 0.0) -> DataFrame:
     )
 
 
-def alerts_asof(points: DataFrame, thresholds: DataFrame, default: float = 0.0, bucket_seconds: int = 3600) -> DataFrame:
+def alerts_asof(points: DataFrame, thresholds: DataFrame, default: float = 0.0, bucket_seconds: int = 3600, keep_value: bool = False) -> DataFrame:
     """Judge each point against the threshold in force for its feed at its time.
 
     The threshold in force is the feed's change with the greatest ``(ts, seq)``
@@ -64,6 +64,7 @@ def alerts_asof(points: DataFrame, thresholds: DataFrame, default: float = 0.0,
         "ts",
         F.coalesce(F.col("_in_force"), F.lit(default)).alias("threshold"),
         is_above("value", F.coalesce(F.col("_in_force"), F.lit(default))).alias("alert"),
+        *(["value"] if keep_value else []),
     )
 
 
@@ -101,3 +102,25 @@ def low_moisture_alert(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     cal = calibrated_readings(readings, sensors)
     active = cal.where(F.col("notify") & (F.col("percent") < F.col("notify_below")))
     return active.select("sensor_id", "seq", "ts", "percent", low_moisture_message("percent").alias("message"))
+
+
+def alert_episodes(judged: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Contiguous runs of alerting points per feed, in time order (raised ... cleared).
+
+    ``judged`` has ``feed_id``, ``seq``, ``ts``, ``alert`` and ``value``.  A run
+    starts at an alerting point whose predecessor (in (ts, seq) order) does
+    not alert; every alerting point belongs to the latest start at or before
+    it.  Both lookups are two-level ordered scans over time buckets, so a
+    busy feed is not sorted in one task.  One row per run: start and end
+    time, number of points and peak value (NaN ignored).
+    """
+    rows = judged.select("feed_id", "seq", "ts", "value", "alert").withColumn("_key", F.struct("ts", "seq", "alert"))
+    prev = max_before(rows, ["feed_id"], ["ts", "seq"], time_bucket("ts", bucket_seconds), "_key", "_prev")
+    starts = prev.withColumn("_start", F.when(F.col("alert") & ~F.coalesce(F.col("_prev.alert"), F.lit(False)), F.struct("ts", "seq")))
+    owned = last_in_force(starts, ["feed_id"], ["ts", "seq"], time_bucket("ts", bucket_seconds), "_start", "_run")
+    runs = owned.where("alert").groupBy("feed_id", F.col("_run.ts").alias("start_ts"), F.col("_run.seq").alias("start_seq"))
+    return runs.agg(
+        F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("points"),
+        F.max(F.when(~F.isnan("value"), F.col("value"))).alias("peak"),
+    )

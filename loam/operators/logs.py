@@ -282,3 +282,13 @@ def validate_events(events: DataFrame, event_types: DataFrame) -> DataFrame:
         .otherwise(F.lit("valid"))
     )
     return keyed.select(*EVENT_COLUMNS, verdict.alias("verdict")).unionByName(null_ids)
+
+
+def watering_history(decisions: DataFrame) -> DataFrame:
+    """Per sensor and UTC day of request: accepted waterings, total watering seconds, rejected requests."""
+    day = decisions.withColumn("day", F.to_date("ts"))
+    return day.groupBy("sensor_id", "day").agg(
+        F.count(F.when(F.col("accepted"), F.lit(1))).alias("accepted"),
+        F.coalesce(F.sum(F.when(F.col("accepted"), F.col("seconds").cast("bigint"))), F.lit(0)).alias("watering_seconds"),
+        F.count(F.when(~F.col("accepted"), F.lit(1))).alias("rejected"),
+    )

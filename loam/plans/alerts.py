@@ -35,6 +35,13 @@ def alerts_asof(spark: SparkSession, folder: str) -> DataFrame:
     return ops.alerts_asof(table(spark, folder, "feed_points"), table(spark, folder, "thresholds"))
 
 
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed each contiguous run of points above the threshold in force: start, end, points, peak."""
+    prepare(spark)
+    judged = ops.alerts_asof(table(spark, folder, "feed_points"), table(spark, folder, "thresholds"), keep_value=True)
+    return ops.alert_episodes(judged)
+
+
 def clamp_thresholds(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Every threshold change clamped to the chart's shared range at ``as_of``."""
     prepare(spark)
@@ -136,3 +143,26 @@ CLAMP_THRESHOLDS_SQL = utc_wall(CLAMP_THRESHOLDS_SQL, "ts")
 MOISTURE_PERCENT_SQL = utc_wall(MOISTURE_PERCENT_SQL, "ts")
 MIRROR_MOISTURE_SQL = utc_wall(MIRROR_MOISTURE_SQL, "ts")
 LOW_MOISTURE_ALERT_SQL = utc_wall(LOW_MOISTURE_ALERT_SQL, "ts")
+
+
+ALERT_EPISODES_SQL = f"""
+WITH {_POINTS_ONCE},
+j AS (
+  SELECT p.feed_id, p.seq, p.ts, p.value,
+         (SELECT arg_max(t.threshold, struct_pack(a := t.ts, b := t.seq)) FROM thresholds t
+          WHERE t.feed_id = p.feed_id AND t.ts <= p.ts) AS th
+  FROM points_once p
+),
+a AS (
+  SELECT feed_id, seq, timezone('UTC', ts) AS ts, value,
+         coalesce(value > coalesce(th, 0) AND NOT {sql_is_nan('value')}, false) AS alert
+  FROM j
+),
+m AS (SELECT *, coalesce(lag(alert) OVER (PARTITION BY feed_id ORDER BY ts, seq), false) AS prev_alert FROM a),
+s AS (
+  SELECT *, sum(CASE WHEN alert AND NOT prev_alert THEN 1 ELSE 0 END) OVER (PARTITION BY feed_id ORDER BY ts, seq) AS run FROM m
+)
+SELECT feed_id, min(ts) AS start_ts, arg_min(seq, struct_pack(a := ts, b := seq)) AS start_seq, max(ts) AS end_ts,
+       count(*) AS points, max({sql_not_nan('value')}) AS peak
+FROM s WHERE alert GROUP BY feed_id, run
+"""

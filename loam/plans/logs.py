@@ -32,6 +32,12 @@ def watering_event_log(spark: SparkSession, folder: str) -> DataFrame:
     return ops.watering_events(ops.admit_waterings(ops.watering_requests(table(spark, folder, "device_commands"))))
 
 
+def watering_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and day: accepted waterings, total watering seconds and rejected requests."""
+    prepare(spark)
+    return ops.watering_history(ops.admit_waterings(ops.watering_requests(table(spark, folder, "device_commands"))))
+
+
 def classify_feed_commands(spark: SparkSession, folder: str) -> DataFrame:
     """Feed-control messages classed as start, stop, unknown or invalid."""
     prepare(spark)

@@ -40,3 +40,22 @@ def test_job_matches_sql(spark, data_root, job, sql, which):
     want = norm_rows(duck_rows(sql, folder, TABLES))
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_alert_episodes_match_sql(spark, data_root, which):
+    folder = f"{data_root}/{which}"
+    got = norm_rows(spark_rows(alerts.alert_episodes(spark, folder)))
+    want = norm_rows(duck_rows(alerts.ALERT_EPISODES_SQL, folder, TABLES))
+    assert got == want and len(got) > 0
+
+
+def test_watering_history_sums_decisions(spark, data_root):
+    from loam.plans import logs
+
+    folder = f"{data_root}/sf0.01"
+    hist = logs.watering_history(spark, folder).collect()
+    dec = logs.admit_waterings(spark, folder).collect()
+    assert sum(r["accepted"] for r in hist) == sum(1 for r in dec if r["accepted"])
+    assert sum(r["rejected"] for r in hist) == sum(1 for r in dec if not r["accepted"])
+    assert sum(r["watering_seconds"] for r in hist) == sum(r["seconds"] for r in dec if r["accepted"])
