@@ -10,6 +10,7 @@ checkpoint root (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loam.session import run_folder, use_rocksdb_state
@@ -127,9 +128,10 @@ def _append_run(rows: DataFrame, folder: str, sink=None) -> None:
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written by the micro-batches of an append-mode job (none yet: empty)."""
     try:
         return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], schema)
 
 

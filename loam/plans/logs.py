@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loam.operators import logs as ops
@@ -177,8 +178,8 @@ def append_watering_events(spark: SparkSession, folder: str, event_table: str) -
     try:
         existing = spark.read.parquet(event_table).select("id")
         events = events.join(existing, "id", "left_anti")
-    except Exception:
-        pass
+    except AnalysisException:
+        pass  # no event table yet
     events = events.select("sensor_id", "id", "event_type_id", "ts", "outcome", "request_seq").cache()
     n = events.count()
     events.write.mode("append").parquet(event_table)

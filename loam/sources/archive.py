@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.functions.instants import instant, ts_lit
-from loam.operators.dedup import once_per_reading
 from loam.sources.views import publish_view, read_view
 
 READING_COLUMNS = ["sensor_id", "seq", "ts", "value", "moisture", "temperature"]
 
 
 def compact(readings: DataFrame) -> DataFrame:
-    """Each delivered reading once, all columns unchanged (NaN and NULL included), with its UTC day."""
-    return once_per_reading(readings.select(*READING_COLUMNS)).withColumn("day", F.to_date("ts"))
+    """Each delivered reading once, all columns unchanged (NaN and NULL included), with its UTC day.
+
+    One range shuffle on (day, sensor_id, seq) spreads every day over many
+    tasks and also serves the de-duplication (copies share day, sensor and
+    seq); rows are then sorted locally by sensor and time so Parquet row
+    groups prune well on sensor and time filters.
+    """
+    staged = readings.select(*READING_COLUMNS).withColumn("day", F.to_date("ts"))
+    spread = staged.repartitionByRange("day", "sensor_id", "seq")
+    return spread.dropDuplicates(["day", "sensor_id", "seq"]).sortWithinPartitions("day", "sensor_id", "ts")
 
 
 def publish_compacted(readings: DataFrame, path: str) -> int:
@@ -24,10 +31,9 @@ def publish_compacted(readings: DataFrame, path: str) -> int:
 
     The new version becomes visible only once every day is written, so a
     reader sees either the previous archive or the compacted one, never a
-    partial day.  Rows are clustered by day before the write so each day is
-    written by few tasks into few files.
+    partial day.
     """
-    return publish_view(compact(readings).repartition("day"), path, partition_by=["day"])
+    return publish_view(compact(readings), path, partition_by=["day"])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

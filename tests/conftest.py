@@ -86,3 +86,14 @@ def duck_rows(sql, folder, tables):
 
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
+
+
+def plan_text(df):
+    """The formatted physical plan, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()

@@ -3,14 +3,11 @@
 import re
 
 import pytest
+from conftest import plan_text
 
 from loam.plans import alerts, health, logs, reports, series, windows
 
 
-def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(
     "job",
     [reports.hourly_report, reports.daily_report, reports.thirst_status, series.live_tail, series.feed_extents, series.replay_history, health.latest_heartbeat],
@@ -49,5 +46,6 @@ def test_frame_decoding_stays_in_codegen(spark, sf001):
     from loam.plans import feeds
 
     plan = plan_text(feeds.decode_feed_messages(spark, sf001))
-    assert "WholeStageCodegen" in plan or "*(" in plan
+    # Formatted plans mark operators inside whole-stage code generation with "* ".
+    assert re.search(r"\* Project", plan) and not re.search(r"(?<!\* )Project \(", plan.split("\n\n")[0].replace("+- ", "").replace(":- ", ""))
     assert "Python" not in plan

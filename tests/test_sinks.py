@@ -1,6 +1,6 @@
 """Sinks: versioned views, archive compaction, event appends."""
 
-from conftest import duck_rows, norm_rows, spark_rows
+from conftest import duck_rows, norm_rows, plan_text, spark_rows
 
 from loam.plans import logs, reports, series
 from loam.sources import archive, views
@@ -25,7 +25,7 @@ def test_read_history_prunes_by_day(spark, data_root, tmp_path):
     path = str(tmp_path / "arch")
     archive.publish_compacted(spark.read.parquet(f"{data_root}/sf0.01/readings.parquet"), path)
     df = archive.read_history(spark, path, "2026-03-10 00:00:00", "2026-03-10 06:00:00")
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(df)
     assert "PartitionFilters" in plan and "PushedFilters" in plan
     rows = df.collect()
     assert rows and all(r["ts"].day == 10 and r["ts"].hour < 6 or (r["ts"].hour == 6 and r["ts"].minute == 0) for r in rows)
