@@ -23,6 +23,11 @@ from loam.streaming.runner import drain, upsert_writer
 from loam.plans.common import prepare as prepare_batch
 
 
+# Files taken per micro-batch: bounds each micro-batch, and with it each
+# key's rows handed to the stateful per-key functions.
+MAX_FILES_PER_TRIGGER = 64
+
+
 def prepare(spark: SparkSession) -> None:
     prepare_batch(spark)
     use_rocksdb_state(spark)
@@ -32,7 +37,7 @@ def _upsert_run(updates: DataFrame, folder: str) -> None:
     drain(upsert_writer(updates, lambda df, batch_id: views.upsert_batch(df, batch_id, f"{folder}/view")), f"{folder}/checkpoint")
 
 
-def live_snapshot(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def live_snapshot(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Per sensor and UTC day the live snapshot kept current from the reading stream."""
     prepare(spark)
     run = run_folder(spark, "live_snapshot")
@@ -40,7 +45,7 @@ def live_snapshot(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return views.read_latest(spark, f"{run}/view", ["sensor_id", "day"], live.SNAPSHOT_SCHEMA)
 
 
-def live_rollup(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def live_rollup(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Per sensor and UTC hour the moisture rollup kept current from the reading stream."""
     prepare(spark)
     run = run_folder(spark, "live_rollup")
@@ -48,7 +53,7 @@ def live_rollup(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     return views.read_latest(spark, f"{run}/view", ["sensor_id", "hour_start"], live.HOURLY_ROLLUP_SCHEMA)
 
 
-def live_daily_rollup(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def live_daily_rollup(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Per sensor and UTC date the moisture rollup kept current from the reading stream."""
     prepare(spark)
     run = run_folder(spark, "live_daily_rollup")
@@ -56,7 +61,7 @@ def live_daily_rollup(spark: SparkSession, folder: str, max_files_per_trigger: i
     return views.read_latest(spark, f"{run}/view", ["sensor_id", "day"], live.DAILY_ROLLUP_SCHEMA)
 
 
-def live_feed_summary(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def live_feed_summary(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Per feed the received count and last alert flag kept current from the feed stream."""
     prepare(spark)
     run = run_folder(spark, "live_feed_summary")
@@ -64,7 +69,7 @@ def live_feed_summary(spark: SparkSession, folder: str, max_files_per_trigger: i
     return views.read_latest(spark, f"{run}/view", ["feed_id"], live.FEED_SUMMARY_SCHEMA)
 
 
-def live_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def live_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Per registered sensor the current low-moisture alert from the reading stream."""
     prepare(spark)
     run = run_folder(spark, "live_alerts")
@@ -73,7 +78,7 @@ def live_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     return views.read_latest(spark, f"{run}/view", ["sensor_id"], live.ALERT_SCHEMA)
 
 
-def moving_average_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def moving_average_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Per source feed the 4 s / 2 s arrival-time moving average, also published as framed messages."""
     prepare(spark)
     run = run_folder(spark, "moving_average_feed")
@@ -90,7 +95,7 @@ def moving_average_feed(spark: SparkSession, folder: str, max_files_per_trigger:
     return views.read_latest(spark, f"{run}/view", ["feed_id", "window_start"], feed_streams.MOVING_AVERAGE_SCHEMA)
 
 
-def archive_readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def archive_readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The reading archive built from the broker stream, with bad frames quarantined."""
     prepare(spark)
     run = run_folder(spark, "archive_readings")
@@ -99,7 +104,7 @@ def archive_readings(spark: SparkSession, folder: str, max_files_per_trigger: in
     return spark.read.parquet(archive).select(*feed_streams.ARCHIVE_COLUMNS)
 
 
-def start_archive(spark: SparkSession, folder: str, archive: str, quarantine: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+def start_archive(spark: SparkSession, folder: str, archive: str, quarantine: str, checkpoint: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> None:
     """Drain the broker table into the day-partitioned archive and the quarantine.
 
     Both outputs are file sinks with their own checkpoints, so a restart
@@ -135,7 +140,7 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def live_monotonic_readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def live_monotonic_readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Per sensor the readings passed on because they are newer than all passed before."""
     prepare(spark)
     run = run_folder(spark, "live_monotonic_readings")
@@ -143,7 +148,7 @@ def live_monotonic_readings(spark: SparkSession, folder: str, max_files_per_trig
     return _read_batches(spark, f"{run}/out", stateful.MONOTONIC_SCHEMA)
 
 
-def live_admit_waterings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def live_admit_waterings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Valve decisions from the command stream, with completed waterings appended to the event log."""
     prepare(spark)
     run = run_folder(spark, "live_admit_waterings")
@@ -159,7 +164,7 @@ def live_admit_waterings(spark: SparkSession, folder: str, max_files_per_trigger
     return _read_batches(spark, f"{run}/decisions", stateful.DECISION_SCHEMA)
 
 
-def live_feed_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def live_feed_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Each streamed feed point judged against the threshold in force at its time."""
     prepare(spark)
     run = run_folder(spark, "live_feed_alerts")
@@ -171,7 +176,7 @@ def live_feed_alerts(spark: SparkSession, folder: str, max_files_per_trigger: in
     return views.read_latest(spark, f"{run}/out", ["feed_id", "seq"], stateful.ALERT_SCHEMA)
 
 
-def live_sensor_status(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, timeout_seconds: float = 10.0) -> DataFrame:
+def live_sensor_status(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, timeout_seconds: float = 10.0) -> DataFrame:
     """Every status change per sensor from the heartbeat stream, Offline after silence included."""
     prepare(spark)
     run = run_folder(spark, "live_sensor_status")
