@@ -91,6 +91,7 @@ def test_hour_key_collision_kept_apart(spark):
 
 
 def test_client_ip_and_replay_line(spark):
+    # Addresses made up for the test, from the documentation ranges.
     df = spark.createDataFrame([("192.0.2.1, 192.0.2.2", "198.51.100.1"), ("", "198.51.100.1"), (None, "198.51.100.1")], "f string, r string")
     assert [r[0] for r in df.select(scalars.client_ip("f", "r")).collect()] == ["192.0.2.1", "198.51.100.1", "198.51.100.1"]
     pts = spark.createDataFrame([(T0, 7.0), (T0 + timedelta(seconds=1.5), 7.9), (T0, float("nan"))], "ts timestamp, v double")
@@ -130,6 +131,7 @@ def test_global_extent(spark):
 
 
 def test_sensor_status_edges(spark):
+    # Heartbeats and addresses made up for the test.
     sensors = spark.createDataFrame([(1,), (2,), (3,)], "sensor_id bigint")
     hb = spark.createDataFrame(
         [(1, 1, T0 - timedelta(seconds=9.999), "OK", None, "198.51.100.1"), (2, 1, T0 - timedelta(seconds=10), "OK", "", "198.51.100.2")],
@@ -158,6 +160,7 @@ def test_status_changes_timeline(spark):
 
 
 def test_feed_states_lone_stop(spark):
+    # A control message made up for the test.
     df = spark.createDataFrame([(0, T0, '{"command": "stopProducer", "feedId": "x"}')], "seq bigint, ts timestamp, payload string")
     assert logs.feed_states(logs.classify_feed_commands(df)).count() == 0
 

@@ -95,7 +95,7 @@ def test_nan_encodes_canonically(spark):
     assert bytes(r["f"]) == b"\x00\x00\x00\x00\x0c" + bytes.fromhex("000000000000F87F") + b"\x0a"
 
 
-def test_reference_frame_bytes(spark):
+def test_known_frame_bytes(spark):
     # Schema id 1, value 1.0, timestamp 1000 in the public wire format.
     df = spark.createDataFrame([(1.0, 1000)], "d double, n bigint")
     r = frames.encode_frames(df, 1, ["d"], "n", "f").collect()[0]
