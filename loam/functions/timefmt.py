@@ -15,8 +15,28 @@ from loam.functions.scalars import ColumnOrName, col
 WEEKDAY_WIDTH = 9
 
 
-def hour_start(ts: ColumnOrName) -> Column:
-    return F.date_trunc("hour", col(ts))
+def local_time(ts: ColumnOrName, tz: str | None = None) -> Column:
+    """Wall-clock time of ``ts`` in ``tz`` (rendered in a UTC session); ``None`` keeps the session zone."""
+    return col(ts) if tz is None else F.from_utc_timestamp(col(ts), tz)
+
+
+def hour_start(ts: ColumnOrName, tz: str | None = None) -> Column:
+    """Start of the clock hour of ``ts`` in ``tz``, as an instant.
+
+    Computed by subtracting the local minutes, seconds and microseconds from
+    the instant itself, so the two occurrences of a repeated local hour (at a
+    daylight-saving change) stay distinct buckets.
+    """
+    if tz is None:
+        return F.date_trunc("hour", col(ts))
+    local = local_time(ts, tz)
+    into_hour = F.unix_micros(local) - F.unix_micros(F.date_trunc("hour", local))
+    return F.timestamp_micros(F.unix_micros(col(ts)) - into_hour)
+
+
+def local_date(ts: ColumnOrName, tz: str | None = None) -> Column:
+    """Calendar date of ``ts`` in ``tz``."""
+    return F.to_date(local_time(ts, tz))
 
 
 def hour_key(ts: ColumnOrName) -> Column:

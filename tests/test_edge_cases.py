@@ -171,3 +171,24 @@ def test_shape_readings_and_json_row(spark):
     assert r["value"] == -1.0 and r["ts"].microsecond == 1000 and r["moisture"] == 20000.0
     j = df.select(scalars.json_row(F.col("seq").alias("a"), F.lit(None).cast("string").alias("b"))).collect()[0][0]
     assert j == '{"a":1,"b":null}'
+
+
+def test_reports_single_series_and_time_zone(spark):
+    rd = readings(spark).unionByName(readings(spark).withColumn("sensor_id", F.lit(2).cast("bigint")).withColumn("moisture", F.col("moisture") + 2))
+    one = reports.hourly_report(rd, events(spark), "2018-07-10 00:30:00", keys=[])
+    rows = {r["hour"]: r["moisture"] for r in one.collect()}
+    assert rows == {"201871000": 24201.5, "20187923": 22002.5, "20187912": 21001.0}
+    snap = reports.realtime_snapshot(rd, "2018-07-10 00:30:00", keys=[]).collect()
+    assert len(snap) == 1 and (snap[0]["day_min"], snap[0]["day_max"]) == (24200, 24203)
+    berlin = reports.hourly_report(readings(spark), events(spark), "2018-07-10 00:30:00", tz="Europe/Berlin")
+    labels = {r["label"] for r in berlin.collect()}
+    assert labels == {"02 AM", "01 AM", "02 PM"}
+    daily = reports.daily_report(readings(spark), "2018-07-11 00:01:00", tz="America/New_York").collect()
+    assert {r["label"].strip() for r in daily} == {"monday"}
+
+
+def test_hour_buckets_keep_repeated_local_hour_apart(spark):
+    # 2018-10-28 01:30 and 02:30 local in Berlin both read 02:xx on the wall clock.
+    df = spark.createDataFrame([(utc(2018, 10, 28, 0, 30),), (utc(2018, 10, 28, 1, 30),)], "ts timestamp")
+    starts = {r[0] for r in df.select(timefmt.hour_start("ts", "Europe/Berlin")).collect()}
+    assert len(starts) == 2

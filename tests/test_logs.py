@@ -98,7 +98,7 @@ def test_probe_dump_edge_cases(spark):
 
 
 def test_device_command_edge_cases(spark):
-    # Command lines made up for the test, with a made-up fleet token.
+    # Command lines made up for the test.
     rows = [(1, i, utc(2018, 7, 10), raw) for i, raw in enumerate(["qv7RS\r\n", "qv7RW3", "qv7RW", "XW3", "qv7RW-1", "qv7RW 3", "qv7rS", "qv7RW99999999999", "qv7RW3\n\r\n"])]
     df = spark.createDataFrame(rows, "sensor_id bigint, seq bigint, ts timestamp, raw string")
     got = [(r["kind"], r["seconds"]) for r in ops.classify_device_commands(df).orderBy("seq").collect()]
