@@ -24,12 +24,10 @@ MAX_VARINT_BYTES = 10
 # Epoch milliseconds that still fit a Spark timestamp (microseconds in a long).
 MAX_EPOCH_MS = 9_000_000_000_000_000
 
+# The two schemas of the fleet: 11 is a reading (doubles value, moisture and
+# temperature), 12 a feed point (double value); an epoch-ms long follows both.
 READING_SCHEMA_ID = 11
 POINT_SCHEMA_ID = 12
-# Leading doubles of each known schema; an epoch-ms long always follows them.
-FRAME_DOUBLES = {READING_SCHEMA_ID: ("value", "moisture", "temperature"), POINT_SCHEMA_ID: ("value",)}
-
-DECODED_FIELDS = ["verdict", "schema_id", "value", "moisture", "temperature", "ts_ms", "ts"]
 
 
 # The high bit of each of the eight bytes of a word.

@@ -192,3 +192,9 @@ def test_hour_buckets_keep_repeated_local_hour_apart(spark):
     df = spark.createDataFrame([(utc(2018, 10, 28, 0, 30),), (utc(2018, 10, 28, 1, 30),)], "ts timestamp")
     starts = {r[0] for r in df.select(timefmt.hour_start("ts", "Europe/Berlin")).collect()}
     assert len(starts) == 2
+
+
+def test_newest_first_orders_buckets(spark):
+    rep = reports.hourly_report(readings(spark), events(spark), "2018-07-10 00:30:00")
+    hours = [r["hour_start"].hour for r in series.newest_first(rep, ["sensor_id"], "hour_start").collect()]
+    assert hours == [0, 23, 12]
