@@ -26,14 +26,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loam.functions.scalars import floor_div
-from loam.operators.ordered import TIME_BUCKET_SECONDS, last_in_force
+from loam.operators.ordered import TARGET_BUCKET_ROWS, last_in_force, with_time_buckets
 from loam.session import ensure_checkpoint_dir
 
 _REQUEST, _PROBE_AFTER_SELF = 1, 2
 
 
-def next_pointers(requests: DataFrame, busy_col: str = "_busy_us", bucket_seconds: int = TIME_BUCKET_SECONDS) -> DataFrame:
+def next_pointers(requests: DataFrame, busy_col: str = "_busy_us", bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
     """For each request, the seq of the first request of its sensor at or after its busy-until time.
 
     ``requests`` has ``sensor_id``, ``seq``, ``ts`` and ``busy_col`` (busy-until
@@ -62,9 +61,8 @@ def next_pointers(requests: DataFrame, busy_col: str = "_busy_us", bucket_second
         F.col("seq").alias("_probe_of"),
     )
     # On the reversed timeline the "last value at or before" is the first request at or after.
-    timeline = rows.unionByName(probes)
-    bucket = floor_div("_t", bucket_seconds * 1_000_000)
-    found = last_in_force(timeline, ["sensor_id"], ["_t", "_s", "_k"], bucket, "_target", "_nxt")
+    timeline = with_time_buckets(rows.unionByName(probes), ["sensor_id"], F.col("_t"), target_rows=bucket_rows)
+    found = last_in_force(timeline, ["sensor_id"], ["_t", "_s", "_k"], F.col("_tb"), "_target", "_nxt")
     return found.where(F.col("_probe_of").isNotNull()).select("sensor_id", F.col("_probe_of").alias("seq"), F.col("_nxt").alias("nxt"))
 
 
@@ -95,7 +93,7 @@ def longest_history(requests: DataFrame, key: str = "sensor_id") -> int:
     return int(row[0]) if row and row[0] else 0
 
 
-def admit_by_chains(requests: DataFrame, longest: int | None = None) -> DataFrame:
+def admit_by_chains(requests: DataFrame, longest: int | None = None, bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
     """Valve decisions for every watering request, computed without gathering a sensor.
 
     A request is accepted when the valve is idle or its ts is at or after the
@@ -106,7 +104,7 @@ def admit_by_chains(requests: DataFrame, longest: int | None = None) -> DataFram
         "_busy_us", F.unix_micros("ts") + F.col("seconds").cast("bigint") * F.lit(1_000_000)
     )
     req = req.checkpoint()
-    pointers = next_pointers(req)
+    pointers = next_pointers(req, bucket_rows=bucket_rows)
     first = req.groupBy("sensor_id").agg(F.min(F.struct("ts", "seq")).alias("_f")).select("sensor_id", F.col("_f.seq").alias("seq"))
     longest = longest if longest is not None else longest_history(req)
     accepted = chain_members(first, pointers, max(longest, 1)).withColumn("_acc", F.lit(True))

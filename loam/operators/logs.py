@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loam.operators.chains import admit_by_chains, longest_history
 from loam.operators.joins import dimension
-from loam.operators.ordered import max_before, seq_bucket
+from loam.operators.ordered import SEQ_BUCKET, TARGET_BUCKET_ROWS, max_before, seq_bucket
 
 # ---------------------------------------------------------------- probe dumps
 
@@ -143,7 +143,7 @@ def _admit_group(pdf: pd.DataFrame) -> pd.DataFrame:
 GROUP_LIMIT = 1_000_000
 
 
-def admit_waterings(requests: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
+def admit_waterings(requests: DataFrame, group_limit: int = GROUP_LIMIT, bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
     """Per sensor, accept a request when the valve is idle or its ts is at or after busy_until.
 
     Acceptance sets ``busy_until = ts + seconds``; rejected requests change
@@ -159,7 +159,7 @@ def admit_waterings(requests: DataFrame, group_limit: int = GROUP_LIMIT) -> Data
     longest = longest_history(reqs)
     if longest <= group_limit:
         return admit_waterings_grouped(reqs)
-    return admit_by_chains(reqs, longest)
+    return admit_by_chains(reqs, longest, bucket_rows)
 
 
 def admit_waterings_grouped(requests: DataFrame) -> DataFrame:
@@ -242,7 +242,7 @@ def feed_states(classified: DataFrame, external: Sequence[str] = EXTERNAL_FEEDS)
     )
 
 
-def feed_replies(classified: DataFrame, external: Sequence[str] = EXTERNAL_FEEDS) -> DataFrame:
+def feed_replies(classified: DataFrame, external: Sequence[str] = EXTERNAL_FEEDS, seq_width: int = SEQ_BUCKET) -> DataFrame:
     """One availability reply per command that starts or stops a feed, in the reply format.
 
     A start replies when the feed is not available, i.e. its previous start
@@ -251,8 +251,8 @@ def feed_replies(classified: DataFrame, external: Sequence[str] = EXTERNAL_FEEDS
     """
     ctl = _control_commands(classified, external).withColumn("_is_start", (F.col("kind") == "start").cast("int"))
     ctl = ctl.withColumn("_prev_key", F.struct("seq", "_is_start"))
-    marked = max_before(ctl, ["feed_id"], ["seq"], seq_bucket("seq"), "_prev_key", "_prev")
-    marked = max_before(marked, ["feed_id"], ["seq"], seq_bucket("seq"), "_is_start", "_started_before")
+    marked = max_before(ctl, ["feed_id"], ["seq"], seq_bucket("seq", seq_width), "_prev_key", "_prev")
+    marked = max_before(marked, ["feed_id"], ["seq"], seq_bucket("seq", seq_width), "_is_start", "_started_before")
     prev_start = F.coalesce(F.col("_prev._is_start") == 1, F.lit(False))
     started_before = F.coalesce(F.col("_started_before") == 1, F.lit(False))
     status = F.when((F.col("kind") == "start") & ~prev_start, F.lit("available")).when((F.col("kind") == "stop") & started_before, F.lit("unavailable"))

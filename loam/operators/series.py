@@ -17,7 +17,7 @@ from loam.functions.instants import instant, seconds, ts_lit
 from loam.functions.scalars import floor_div
 from loam.functions.timefmt import replay_line
 from loam.operators.dedup import once_per_message, once_per_point, once_per_reading
-from loam.operators.ordered import max_before, row_numbers, seq_bucket
+from loam.operators.ordered import SEQ_BUCKET, max_before, row_numbers, seq_bucket
 
 POINT_COLUMNS = ["feed_id", "seq", "ts", "value"]
 
@@ -86,16 +86,16 @@ def global_extent(extents: DataFrame, floor: float = -1.0, ceiling: float = 1.0)
     )
 
 
-def running_count(points: DataFrame, key: str = "feed_id") -> DataFrame:
+def running_count(points: DataFrame, key: str = "feed_id", seq_width: int = SEQ_BUCKET) -> DataFrame:
     """Receive counter per stored row: its 1-based position among the series' rows by ``seq``.
 
     Every stored row counts, copies included; two copies get consecutive numbers.
     """
     rows = points.select(key, "seq", "ts")
-    return row_numbers(rows, [key], ["seq"], seq_bucket("seq"), "received").select(key, "seq", "ts", "received")
+    return row_numbers(rows, [key], ["seq"], seq_bucket("seq", seq_width), "received").select(key, "seq", "ts", "received")
 
 
-def accept_monotonic(points: DataFrame, key: str = "feed_id", columns: Sequence[str] | None = None) -> DataFrame:
+def accept_monotonic(points: DataFrame, key: str = "feed_id", columns: Sequence[str] | None = None, seq_width: int = SEQ_BUCKET) -> DataFrame:
     """In arrival order keep only rows newer than every row kept before.
 
     A row is dropped exactly when some earlier row has a ts at or after its
@@ -105,7 +105,7 @@ def accept_monotonic(points: DataFrame, key: str = "feed_id", columns: Sequence[
     """
     columns = list(columns or [key, "seq", "ts", "value"])
     once = once_per_message(points.select(*columns), (key, "seq"))
-    marked = max_before(once, [key], ["seq"], seq_bucket("seq"), "ts", "_prev_max")
+    marked = max_before(once, [key], ["seq"], seq_bucket("seq", seq_width), "ts", "_prev_max")
     return marked.where(F.col("_prev_max").isNull() | (F.col("ts") > F.col("_prev_max"))).select(*columns)
 
 

@@ -5,26 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loam.operators.ordered import max_before, time_bucket
+from loam.operators.ordered import TARGET_BUCKET_ROWS, max_before, with_time_buckets
 from loam.operators.reports import latest_per_key
 
 OFFLINE = "Offline"
 
 
-def status_changes(heartbeats: DataFrame, timeout_seconds: float = 10.0, bucket_seconds: int = 3600) -> DataFrame:
+def status_changes(heartbeats: DataFrame, timeout_seconds: float = 10.0, bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
     """Every status change per sensor: heartbeat status changes and Offline after silence.
 
     After a heartbeat at t the sensor goes Offline at ``t + timeout`` unless
     the next heartbeat comes at or before then; a heartbeat after Offline
     always counts as a change.  Each heartbeat only needs its predecessor in
     (ts, seq) order, which is the greatest ``(ts, seq)`` before it: a running
-    maximum, computed in two levels over hourly buckets so that a busy
-    sensor is not sorted in one task.  The Offline after a sensor's last
+    maximum, computed in two levels over time buckets sized to each sensor's
+    density so that a busy sensor is not sorted in one task.  The Offline after a sensor's last
     heartbeat comes from the sensor's latest heartbeat.
     """
     timeout_us = int(timeout_seconds * 1_000_000)
     hb = heartbeats.select("sensor_id", "seq", "ts", "status").withColumn("_key", F.struct("ts", "seq", "status"))
-    t = max_before(hb, ["sensor_id"], ["ts", "seq"], time_bucket("ts", bucket_seconds), "_key", "_prev")
+    hb = with_time_buckets(hb, ["sensor_id"], F.unix_micros("ts"), target_rows=bucket_rows)
+    t = max_before(hb, ["sensor_id"], ["ts", "seq"], F.col("_tb"), "_key", "_prev")
     gap_before = F.unix_micros("ts") > F.unix_micros("_prev.ts") + F.lit(timeout_us)
     changed = F.col("_prev").isNull() | gap_before | (F.col("status") != F.col("_prev.status"))
     beats = t.where(changed).select("sensor_id", "seq", F.lit("heartbeat").alias("cause"), F.col("ts").alias("changed_at"), "status")
