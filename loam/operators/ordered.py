@@ -36,8 +36,6 @@ _B = "_bucket"
 
 # Rows aimed for in one time bucket of one series.
 TARGET_BUCKET_ROWS = 1 << 20
-# Series counts up to which the per-series bucket widths are broadcast.
-MAX_BROADCAST_SERIES = 1_000_000
 
 
 def with_time_buckets(df: DataFrame, keys: Sequence[str], micros: Column, out: str = "_tb", target_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
@@ -46,10 +44,12 @@ def with_time_buckets(df: DataFrame, keys: Sequence[str], micros: Column, out: s
     Each series gets buckets of ``span * target_rows / rows`` microseconds
     (at least a millisecond), so a bucket holds about ``target_rows`` rows
     whether the series is quiet or holds a third of all rows.  The widths
-    come from one small aggregate per series, broadcast after a size check;
-    with more series than that, fixed hourly buckets are used.  ``micros``
-    is the order's time in microseconds (it may be negated for a reversed
-    order: buckets only need to be contiguous and ordered).
+    come from one small aggregate per series (one row per series); the join
+    back is left to adaptive execution, which broadcasts the widths from
+    their measured size or, for very many series, keeps a shuffle join and
+    splits any oversized series partition.  ``micros`` is the order's time
+    in microseconds (it may be negated for a reversed order: buckets only
+    need to be contiguous and ordered).
     """
     keys = list(keys)
     staged = df.withColumn("_tmicros", micros)
@@ -59,9 +59,7 @@ def with_time_buckets(df: DataFrame, keys: Sequence[str], micros: Column, out: s
     )
     width = F.greatest(F.lit(1000), F.ceil(F.col("_span") * F.lit(float(target_rows)) / F.col("_n")).cast("bigint"))
     widths = stats.select(*keys, width.alias("_width"))
-    if widths.count() > MAX_BROADCAST_SERIES:
-        return staged.withColumn(out, floor_div("_tmicros", TIME_BUCKET_SECONDS * 1_000_000)).drop("_tmicros")
-    joined = staged.join(F.broadcast(widths), keys) if keys else staged.withColumn("_width", widths.select("_width").scalar())
+    joined = staged.join(widths, keys) if keys else staged.withColumn("_width", widths.select("_width").scalar())
     c = F.col("_tmicros")
     w = F.col("_width")
     return joined.withColumn(out, ((c - F.pmod(c, w)) / w).cast("bigint")).drop("_tmicros", "_width")
