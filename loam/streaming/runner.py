@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Micro-batch interval of the live jobs.
@@ -24,9 +24,28 @@ def start(writer: DataStreamWriter, checkpoint: str, drain: bool = False, interv
     return w.start()
 
 
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a query until the available input is processed, then stop; errors propagate."""
-    query = start(writer, checkpoint, drain=True)
+    """Run a query until the available input is processed, then stop; errors propagate.
+
+    A drain skips the trailing micro-batch without data that would only move
+    the watermark and evict state: the published results are already whole.
+    The session setting is restored once the query has started with it.
+    """
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get(_IDLE_BATCHES, None) if spark is not None else None
+    if spark is not None:
+        spark.conf.set(_IDLE_BATCHES, "false")
+    try:
+        query = start(writer, checkpoint, drain=True)
+    finally:
+        if spark is not None:
+            if previous is None:
+                spark.conf.unset(_IDLE_BATCHES)
+            else:
+                spark.conf.set(_IDLE_BATCHES, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
