@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loam.operators.dedup import once_per_message
 from loam.operators.ordered import TARGET_BUCKET_ROWS, max_before, with_time_buckets
 from loam.operators.reports import latest_per_key
 
@@ -39,3 +40,30 @@ def status_changes(heartbeats: DataFrame, timeout_seconds: float = 10.0, bucket_
         F.lit(OFFLINE).alias("status"),
     )
     return beats.unionByName(offs)
+
+
+def online_seconds(heartbeats: DataFrame, timeout_seconds: float = 10.0, bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
+    """Seconds online per sensor and UTC day, with the number of heartbeats.
+
+    A heartbeat keeps its sensor online until the next heartbeat or for
+    ``timeout`` seconds, whichever comes first.  The next heartbeat is the
+    least (ts, seq) after it: a running maximum over the reversed order,
+    done as a two-level scan.  A stretch that crosses midnight is split
+    between the two days.  Copies of a heartbeat count once.
+    """
+    timeout_us = int(timeout_seconds * 1_000_000)
+    hb = once_per_message(heartbeats.select("sensor_id", "seq", "ts"), ("sensor_id", "seq"))
+    rev = hb.select("sensor_id", "seq", "ts", (-F.unix_micros("ts")).alias("_rt"), (-F.col("seq")).alias("_rs"))
+    rev = rev.withColumn("_neg_next", F.col("_rt"))
+    rev = with_time_buckets(rev, ["sensor_id"], F.col("_rt"), target_rows=bucket_rows)
+    marked = max_before(rev, ["sensor_id"], ["_rt", "_rs"], F.col("_tb"), "_neg_next", "_after")
+    start = F.unix_micros("ts")
+    stay = F.least(F.lit(timeout_us), F.coalesce(-F.col("_after") - start, F.lit(timeout_us)))
+    spans = marked.select("sensor_id", start.alias("_s"), (start + stay).alias("_e"))
+    midnight = F.unix_micros(F.date_trunc("day", F.timestamp_micros("_s"))) + F.lit(86_400_000_000)
+    first = spans.select("sensor_id", F.to_date(F.timestamp_micros("_s")).alias("day"), (F.least("_e", midnight) - F.col("_s")).alias("_us"), F.lit(1).alias("_hb"))
+    rest = spans.where(F.col("_e") > midnight).select(
+        "sensor_id", F.to_date(F.timestamp_micros(midnight)).alias("day"), (F.col("_e") - midnight).alias("_us"), F.lit(0).alias("_hb")
+    )
+    per_day = first.unionByName(rest).groupBy("sensor_id", "day")
+    return per_day.agg((F.sum("_us") / F.lit(1_000_000.0)).alias("online_seconds"), F.sum("_hb").cast("bigint").alias("heartbeats"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loam.operators import health as ops
-from loam.operators.status import status_changes
+from loam.operators.status import online_seconds, status_changes
 from loam.plans.common import REPORT_AS_OF, prepare, table, utc_wall
 
 SENSOR_TIMEOUT = "10 seconds"
@@ -36,6 +36,12 @@ def sensor_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     return status_changes(table(spark, folder, "heartbeats"), 10.0)
 
 
+def sensor_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and UTC day the seconds online (heartbeats at most 10 s apart) and heartbeat count."""
+    prepare(spark)
+    return online_seconds(table(spark, folder, "heartbeats"), 10.0)
+
+
 def service_status(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Per backend service the health decided by its latest check."""
     prepare(spark)
@@ -85,6 +91,20 @@ FROM l
 """
 
 
+SENSOR_UPTIME_SQL = """
+WITH h AS (SELECT DISTINCT ON (sensor_id, seq) sensor_id, seq, epoch_us(ts) AS s FROM heartbeats),
+n AS (SELECT *, lead(s) OVER (PARTITION BY sensor_id ORDER BY s, seq) AS nxt FROM h),
+spans AS (SELECT sensor_id, s, s + least(10000000, coalesce(nxt - s, 10000000)) AS e FROM n),
+d AS (SELECT *, (CAST(floor(s / 86400000000) AS BIGINT) + 1) * 86400000000 AS midnight FROM spans),
+parts AS (
+  SELECT sensor_id, CAST(make_timestamp(s) AS DATE) AS day, least(e, midnight) - s AS us, 1 AS hb FROM d
+  UNION ALL
+  SELECT sensor_id, CAST(make_timestamp(midnight) AS DATE) AS day, e - midnight AS us, 0 AS hb FROM d WHERE e > midnight
+)
+SELECT sensor_id, day, sum(us) / 1000000.0 AS online_seconds, CAST(sum(hb) AS BIGINT) AS heartbeats FROM parts GROUP BY ALL
+"""
+
+
 # Zoned timestamps of the statements above, read as UTC wall-clock time like Spark's results.
 LATEST_HEARTBEAT_SQL = utc_wall(LATEST_HEARTBEAT_SQL, "ts")
 SENSOR_STATUS_SQL = utc_wall(SENSOR_STATUS_SQL, "last_seen")

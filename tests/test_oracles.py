@@ -59,3 +59,14 @@ def test_watering_history_sums_decisions(spark, data_root):
     assert sum(r["accepted"] for r in hist) == sum(1 for r in dec if r["accepted"])
     assert sum(r["rejected"] for r in hist) == sum(1 for r in dec if not r["accepted"])
     assert sum(r["watering_seconds"] for r in hist) == sum(r["seconds"] for r in dec if r["accepted"])
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_sensor_uptime_matches_sql(spark, data_root, which):
+    from loam.operators.status import online_seconds
+
+    folder = f"{data_root}/{which}"
+    want = norm_rows(duck_rows(health.SENSOR_UPTIME_SQL, folder, TABLES))
+    assert norm_rows(spark_rows(health.sensor_uptime(spark, folder))) == want
+    fine = online_seconds(spark.read.parquet(f"{folder}/heartbeats.parquet"), bucket_rows=5)
+    assert norm_rows(spark_rows(fine)) == want
