@@ -1,8 +1,10 @@
 """Live jobs: streaming queries over the stored tables read as streams.
 
 Each job reads its table with the file stream source, runs its streaming
-query until the available input is processed (resuming from its checkpoint
-if it has run before), and returns the published result read back.
+query until the available input is processed, and returns the published
+result read back.  Without ``run`` a job starts fresh in a new folder; with
+``run=PATH`` it keeps its checkpoint and views there, so calling it again
+resumes where it stopped and processes only what arrived since.
 ``loam.streaming.runner.start`` runs the same queries continuously with a
 2-second trigger.  Checkpoints and outputs live under the shared
 checkpoint root (``spark.checkpoint.dir``).
@@ -37,51 +39,51 @@ def _upsert_run(updates: DataFrame, folder: str) -> None:
     drain(upsert_writer(updates, lambda df, batch_id: views.upsert_batch(df, batch_id, f"{folder}/view")), f"{folder}/checkpoint")
 
 
-def live_snapshot(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def live_snapshot(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
     """Per sensor and UTC day the live snapshot kept current from the reading stream."""
     prepare(spark)
-    run = run_folder(spark, "live_snapshot")
+    run = run or run_folder(spark, "live_snapshot")
     _upsert_run(live.snapshot_updates(stream_table(spark, folder, "readings", max_files_per_trigger)), run)
     return views.read_latest(spark, f"{run}/view", ["sensor_id", "day"], live.SNAPSHOT_SCHEMA)
 
 
-def live_rollup(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def live_rollup(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
     """Per sensor and UTC hour the moisture rollup kept current from the reading stream."""
     prepare(spark)
-    run = run_folder(spark, "live_rollup")
+    run = run or run_folder(spark, "live_rollup")
     _upsert_run(live.hourly_rollup_updates(stream_table(spark, folder, "readings", max_files_per_trigger)), run)
     return views.read_latest(spark, f"{run}/view", ["sensor_id", "hour_start"], live.HOURLY_ROLLUP_SCHEMA)
 
 
-def live_daily_rollup(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def live_daily_rollup(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
     """Per sensor and UTC date the moisture rollup kept current from the reading stream."""
     prepare(spark)
-    run = run_folder(spark, "live_daily_rollup")
+    run = run or run_folder(spark, "live_daily_rollup")
     _upsert_run(live.daily_rollup_updates(stream_table(spark, folder, "readings", max_files_per_trigger)), run)
     return views.read_latest(spark, f"{run}/view", ["sensor_id", "day"], live.DAILY_ROLLUP_SCHEMA)
 
 
-def live_feed_summary(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def live_feed_summary(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
     """Per feed the received count and last alert flag kept current from the feed stream."""
     prepare(spark)
-    run = run_folder(spark, "live_feed_summary")
+    run = run or run_folder(spark, "live_feed_summary")
     _upsert_run(live.feed_summary_updates(stream_table(spark, folder, "feed_points", max_files_per_trigger)), run)
     return views.read_latest(spark, f"{run}/view", ["feed_id"], live.FEED_SUMMARY_SCHEMA)
 
 
-def live_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def live_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
     """Per registered sensor the current low-moisture alert from the reading stream."""
     prepare(spark)
-    run = run_folder(spark, "live_alerts")
+    run = run or run_folder(spark, "live_alerts")
     updates = live.alert_updates(stream_table(spark, folder, "readings", max_files_per_trigger), read_table(spark, folder, "sensors"))
     _upsert_run(updates, run)
     return views.read_latest(spark, f"{run}/view", ["sensor_id"], live.ALERT_SCHEMA)
 
 
-def moving_average_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def moving_average_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
     """Per source feed the 4 s / 2 s arrival-time moving average, also published as framed messages."""
     prepare(spark)
-    run = run_folder(spark, "moving_average_feed")
+    run = run or run_folder(spark, "moving_average_feed")
     updates = feed_streams.moving_average_updates(stream_table(spark, folder, "feed_messages", max_files_per_trigger))
 
     def sink(df: DataFrame, batch_id: int) -> None:
@@ -95,10 +97,10 @@ def moving_average_feed(spark: SparkSession, folder: str, max_files_per_trigger:
     return views.read_latest(spark, f"{run}/view", ["feed_id", "window_start"], feed_streams.MOVING_AVERAGE_SCHEMA)
 
 
-def archive_readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def archive_readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
     """The reading archive built from the broker stream, with bad frames quarantined."""
     prepare(spark)
-    run = run_folder(spark, "archive_readings")
+    run = run or run_folder(spark, "archive_readings")
     archive, quarantine = f"{run}/archive", f"{run}/quarantine"
     start_archive(spark, folder, archive, quarantine, f"{run}/checkpoint", max_files_per_trigger)
     return spark.read.parquet(archive).select(*feed_streams.ARCHIVE_COLUMNS)
@@ -140,18 +142,18 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def live_monotonic_readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def live_monotonic_readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
     """Per sensor the readings passed on because they are newer than all passed before."""
     prepare(spark)
-    run = run_folder(spark, "live_monotonic_readings")
+    run = run or run_folder(spark, "live_monotonic_readings")
     _append_run(stateful.monotonic_readings(stream_table(spark, folder, "readings", max_files_per_trigger)), run)
     return _read_batches(spark, f"{run}/out", stateful.MONOTONIC_SCHEMA)
 
 
-def live_admit_waterings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def live_admit_waterings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
     """Valve decisions from the command stream, with completed waterings appended to the event log."""
     prepare(spark)
-    run = run_folder(spark, "live_admit_waterings")
+    run = run or run_folder(spark, "live_admit_waterings")
     requests = logs.watering_requests(stream_table(spark, folder, "device_commands", max_files_per_trigger))
 
     def sink(df: DataFrame, batch_id: int) -> None:
@@ -164,10 +166,10 @@ def live_admit_waterings(spark: SparkSession, folder: str, max_files_per_trigger
     return _read_batches(spark, f"{run}/decisions", stateful.DECISION_SCHEMA)
 
 
-def live_feed_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def live_feed_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
     """Each streamed feed point judged against the threshold in force at its time."""
     prepare(spark)
-    run = run_folder(spark, "live_feed_alerts")
+    run = run or run_folder(spark, "live_feed_alerts")
     judged = stateful.feed_alerts_live(
         stream_table(spark, folder, "feed_points", max_files_per_trigger),
         stream_table(spark, folder, "thresholds", max_files_per_trigger),
@@ -176,10 +178,10 @@ def live_feed_alerts(spark: SparkSession, folder: str, max_files_per_trigger: in
     return views.read_latest(spark, f"{run}/out", ["feed_id", "seq"], stateful.ALERT_SCHEMA)
 
 
-def live_sensor_status(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, timeout_seconds: float = 10.0) -> DataFrame:
+def live_sensor_status(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None, timeout_seconds: float = 10.0) -> DataFrame:
     """Every status change per sensor from the heartbeat stream, Offline after silence included."""
     prepare(spark)
-    run = run_folder(spark, "live_sensor_status")
+    run = run or run_folder(spark, "live_sensor_status")
     rows = stateful.status_changes_live(stream_table(spark, folder, "heartbeats", max_files_per_trigger), timeout_seconds)
 
     def sink(df: DataFrame, batch_id: int) -> None:

@@ -66,3 +66,20 @@ def test_admission_state_survives_restart(spark, data_root, split_folder):  # no
     got = spark.read.parquet(f"{run}/out").drop("batch_id")
     batch = logs.admit_waterings(logs.watering_requests(spark.read.parquet(f"{data_root}/sf0.01/device_commands.parquet")))
     assert norm_rows(spark_rows(got)) == norm_rows(spark_rows(batch))
+
+
+def test_live_job_resumes_in_its_run_folder(spark, data_root, split_folder):  # noqa: F811
+    from loam.plans import live as live_jobs
+
+    work = tempfile.mkdtemp(prefix="loam-resume-")
+    src = os.path.join(split_folder, "feed_points.parquet")
+    dst = os.path.join(work, "tables", "feed_points.parquet")
+    parts = _parts(src)
+    run = os.path.join(work, "run")
+    _copy_parts(src, dst, parts[:2])
+    first = live_jobs.live_feed_summary(spark, os.path.join(work, "tables"), run=run).collect()
+    _copy_parts(src, dst, parts[2:])
+    final = live_jobs.live_feed_summary(spark, os.path.join(work, "tables"), run=run)
+    want = duck_rows(live_sql.LIVE_FEED_SUMMARY_SQL, f"{data_root}/sf0.01", ["feed_points"])
+    assert norm_rows(spark_rows(final)) == norm_rows(want)
+    assert sum(r["received"] for r in first) < sum(r[1] for r in want)
