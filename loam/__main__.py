@@ -2,12 +2,13 @@
 
     python -m loam nightly --folder TABLES --views VIEWS [--as-of TIME]
     python -m loam hourly  --folder TABLES [--as-of TIME]
-    python -m loam live    --folder TABLES --job live_snapshot
+    python -m loam live    --folder TABLES --job live_snapshot [--run PATH]
 
 ``nightly`` is meant for a daily schedule at 00:01: it publishes the daily
 report and its JSON form as new view versions.  ``hourly`` prints the hourly
 report of each sensor as JSON, newest hour first.  ``live`` drains one of
-the live jobs over what has arrived and shows its result.  Without ``--as-of`` the current time is used.
+the live jobs over what has arrived and shows its result; with ``--run`` it
+resumes from, and keeps, its checkpoint and views in that folder.  Without ``--as-of`` the current time is used.
 """
 
 from __future__ import annotations
@@ -51,6 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("live")
     run.add_argument("--folder", required=True)
     run.add_argument("--job", required=True, choices=sorted(LIVE_JOBS))
+    run.add_argument("--run", default=None)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"loam-{args.cmd}").getOrCreate()
@@ -61,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
         for row in reports.hourly_report_json(spark, args.folder, args.as_of or _now()).toLocalIterator():
             print(row["sensor_id"], row["report"])
     else:
-        LIVE_JOBS[args.job](spark, args.folder).show(20, truncate=False)
+        LIVE_JOBS[args.job](spark, args.folder, run=args.run).show(20, truncate=False)
 
 
 if __name__ == "__main__":
