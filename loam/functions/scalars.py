@@ -76,10 +76,13 @@ def clamp(c: ColumnOrName, lo: ColumnOrName, hi: ColumnOrName) -> Column:
 
 
 def round_half_away(c: ColumnOrName, places: int = 2) -> Column:
-    """Round to ``places`` decimals, exact halves of the stored binary value away from zero.
+    """Round to ``places`` decimals with halves going away from zero.
 
-    Spark's ``round`` on a double works on the exact binary value (via
-    BigDecimal) with HALF_UP, which is away from zero for negatives too.
+    Spark rounds a double through its shortest decimal text with HALF_UP.
+    That equals rounding the stored binary value except for a double whose
+    shortest text ends in 5 one place past ``places`` without being a binary
+    half (such as 1.005); values with at most ``places`` decimals, and binary
+    fractions such as multiples of 1/64, are unaffected.
     """
     return F.round(col(c), places)
 
