@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loam.session import run_folder, use_rocksdb_state
 from loam.sources import views
@@ -103,23 +104,36 @@ def archive_readings(spark: SparkSession, folder: str, max_files_per_trigger: in
     run = run or run_folder(spark, "archive_readings")
     archive, quarantine = f"{run}/archive", f"{run}/quarantine"
     start_archive(spark, folder, archive, quarantine, f"{run}/checkpoint", max_files_per_trigger)
-    return spark.read.parquet(archive).select(*feed_streams.ARCHIVE_COLUMNS)
+    return read_archive_rows(spark, archive)
 
 
-def start_archive(spark: SparkSession, folder: str, archive: str, quarantine: str, checkpoint: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> None:
+def read_archive_rows(spark: SparkSession, archive: str) -> DataFrame:
+    """The archived readings (``day`` partitions; the micro-batch level is dropped)."""
+    return spark.read.option("mergeSchema", "true").parquet(archive).select(*feed_streams.ARCHIVE_COLUMNS)
+
+
+def start_archive(spark: SparkSession, folder: str, archive: str, quarantine: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Drain the broker table into the day-partitioned archive and the quarantine.
 
-    Both outputs are file sinks with their own checkpoints, so a restart
-    neither loses nor repeats rows, and redeliveries are dropped by offset.
+    One query decodes each message once; each micro-batch writes its valid
+    rows under ``day=D/batch_id=N`` and its rejects under ``batch_id=N``, with
+    dynamic partition overwrite, so a micro-batch replayed after a restart
+    replaces exactly its own files: nothing is lost or repeated.
+    Redeliveries of the same (topic, partition, offset) are dropped first.
     """
     messages = feed_streams.once_per_offset(stream_table(spark, folder, "feed_messages", max_files_per_trigger))
     classified = feed_streams.classify_readings(messages)
-    rows = feed_streams.archive_rows(classified)
-    feed_streams.check_archive_schema(spark, archive, rows.schema)
-    good = rows.writeStream.format("parquet").option("path", archive).partitionBy("day").outputMode("append")
-    bad = feed_streams.quarantine_rows(classified).writeStream.format("parquet").option("path", quarantine).outputMode("append")
-    drain(good, f"{checkpoint}/archive")
-    drain(bad, f"{checkpoint}/quarantine")
+    rows_schema = feed_streams.archive_rows(classified).schema
+    feed_streams.check_archive_schema(spark, archive, rows_schema)
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        good = feed_streams.archive_rows(df).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(archive)
+        views.upsert_batch(feed_streams.quarantine_rows(df), batch_id, quarantine)
+        df.unpersist()
+
+    drain(classified.writeStream.outputMode("append").foreachBatch(sink), f"{checkpoint}/archive")
 
 
 def _append_run(rows: DataFrame, folder: str, sink=None) -> None:

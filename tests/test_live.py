@@ -76,9 +76,9 @@ def test_archive_readings_restart_adds_nothing(spark, data_root, tmp_path):
     folder = f"{data_root}/odd"
     archive, quarantine, ckpt = str(tmp_path / "a"), str(tmp_path / "q"), str(tmp_path / "c")
     live.start_archive(spark, folder, archive, quarantine, ckpt)
-    first = spark.read.parquet(archive).count()
+    first = live.read_archive_rows(spark, archive).count()
     live.start_archive(spark, folder, archive, quarantine, ckpt)
-    assert spark.read.parquet(archive).count() == first
+    assert live.read_archive_rows(spark, archive).count() == first
     msgs = spark.read.parquet(f"{folder}/feed_messages.parquet").where("topic = 'soil_readings'").collect()
     want, bad = [], 0
     seen = set()
@@ -92,7 +92,7 @@ def test_archive_readings_restart_adds_nothing(spark, data_root, tmp_path):
             want.append((int(key), m["offset"], v[5], v[2], v[3], v[4]))
         else:
             bad += 1
-    got = spark.read.parquet(archive).select("sensor_id", "seq", "ts", "value", "moisture", "temperature")
+    got = live.read_archive_rows(spark, archive).select("sensor_id", "seq", "ts", "value", "moisture", "temperature")
     assert norm_rows(spark_rows(got)) == norm_rows(want)
     assert spark.read.parquet(quarantine).count() == bad
 
@@ -124,3 +124,9 @@ def test_sliding_windows_stream_like_batch(spark, data_root, split_folder, name,
     batch = fn(spark.read.parquet(f"{data_root}/sf0.01/feed_points.parquet"))
     got = v.read_latest(spark, f"{run}/view", ["feed_id", "window_start"])
     assert norm_rows(spark_rows(got.select(*batch.columns))) == norm_rows(spark_rows(batch))
+
+
+def test_archive_same_over_several_micro_batches(spark, data_root, split_folder):
+    whole = live.archive_readings(spark, f"{data_root}/sf0.01")
+    parts = live.archive_readings(spark, split_folder, max_files_per_trigger=1)
+    assert norm_rows(spark_rows(parts)) == norm_rows(spark_rows(whole))
