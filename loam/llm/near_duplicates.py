@@ -171,6 +171,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are kept, one document of each component, with all their columns."""
+    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of all stored documents."""
     return near_duplicates(documents(spark, folder))
