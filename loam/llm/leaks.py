@@ -11,12 +11,12 @@ Windows begin at every word of a document, and benchmark items are embedded
 from each of their words, so an edited passage is found through any of its
 stretches.  A window is given up as soon as the part of its sample seen so far
 occurs in no item.  A true passage matches from many of its words and in many
-walks; places with at least ``LEAST_VOTES`` matches are verified: the passage
+walks, among them words with few strangers after them; places with at least ``LEAST_VOTES`` matches are verified: the passage
 counts if the item can be turned into it with word edits of at most
 ``1 - SIMILARITY`` of the item's length.
 
-Words are runs of letters and digits in lower case, so case, punctuation and
-line breaks do not hide a passage.  The items are a query set: they are taken in
+Words are runs of letters, digits and non-ASCII characters in lower case, so
+case, punctuation and line breaks do not hide a passage.  The items are a query set: they are taken in
 blocks of ``BLOCK_ITEMS``, each compared with all documents in one pass without a
 shuffle.
 
@@ -29,15 +29,15 @@ documents or items gives no row; other columns are ignored.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Callable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loam.llm import words
 from loam.llm.frames import documents
 from loam.llm.words import mix
 from loam.sources.tables import read_table
@@ -50,9 +50,9 @@ SAMPLED = 7
 DIAGONALS = 4
 LEAST_VOTES = 3
 BLOCK_ITEMS = 20_000
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 FILTER_BITS = 18
-WORD = re.compile(r"[^\W_]+")
+GAPS = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
 FOUND = "array<struct<item_id: long, similarity: double, first_word: int>>"
 
 
@@ -66,31 +66,46 @@ def edits(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
+def spell(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, and where each text's words begin."""
+    found = words.split(*words.utf8(pa.array([(x or "").lower() for x in texts], pa.string())), GAPS)
+    return found.hashes, found.first
+
+
 class Passages:
     """The embedded items of one block, ready to be looked for."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        spelled = [(item_id, WORD.findall((text or "").lower())) for item_id, text in items]
-        spelled = [x for x in spelled if len(x[1]) >= LEAST_WORDS]
-        self.ids = [x[0] for x in spelled]
-        self.symbols = {w: k for k, w in enumerate(dict.fromkeys(w for x in spelled for w in x[1]), 1)}
-        self.items = [np.array([self.symbols[w] for w in x[1]]) for x in spelled]
+        hashed, first = spell([text for _, text in items])
+        chosen = np.flatnonzero(np.diff(first) >= LEAST_WORDS)
+        self.ids = [items[k][0] for k in chosen]
+        self.vocabulary = np.unique(hashed)
+        self.slots = np.zeros(1 << FILTER_BITS, dtype=bool)
+        self.slots[(self.vocabulary >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
+        self.items = [self._symbols(hashed[first[k] : first[k + 1]]) for k in chosen]
         draw = np.random.default_rng(7)
-        self.moves = draw.integers(0, 2, (REPEATS, STEPS, len(self.symbols) + 1), dtype=np.uint8)
+        self.moves = draw.integers(0, 2, (REPEATS, STEPS, len(self.vocabulary) + 1), dtype=np.uint8)
         self.samples = [np.append(0, np.sort(draw.choice(np.arange(1, STEPS), SAMPLED - 1, replace=False))) for _ in range(REPEATS)]
-        self.stream = np.concatenate([np.append(x, np.zeros(STEPS, dtype=np.int64)) for x in self.items]) if spelled else np.zeros(0, dtype=np.int64)
+        self.stream = np.concatenate([np.append(x, np.zeros(STEPS, dtype=np.int64)) for x in self.items]) if self.items else np.zeros(0, dtype=np.int64)
         self.item_of = np.repeat(np.arange(len(self.items)), [len(x) + STEPS for x in self.items])
-        self.offset = np.concatenate([np.arange(len(x) + STEPS) for x in self.items]) if spelled else self.stream
+        self.offset = np.concatenate([np.arange(len(x) + STEPS) for x in self.items]) if self.items else self.stream
         self.filters = [[None] * SAMPLED for _ in range(REPEATS)]
         self.tables = []
         for walk in range(REPEATS):
-            at, values = self._walk(self.stream, walk, learn=True)
+            at, values = self._walk(self.stream, np.flatnonzero(self.stream), walk, learn=True)
             order = np.argsort(values, kind="stable")
             self.tables.append((values[order], at[order]))
 
-    def _walk(self, stream: np.ndarray, walk: int, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    def _symbols(self, hashed: np.ndarray) -> np.ndarray:
+        """The number of each word in the vocabulary, from 1, or 0."""
+        result = np.zeros(len(hashed), dtype=np.int64)
+        at = np.flatnonzero(self.slots[(hashed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+        place = np.minimum(np.searchsorted(self.vocabulary, hashed[at]), len(self.vocabulary) - 1)
+        result[at] = np.where(self.vocabulary[place] == hashed[at], place + 1, 0)
+        return result
+
+    def _walk(self, stream: np.ndarray, start: np.ndarray, walk: int, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The starts whose samples may occur in an item, and the sampled values."""
-        start = np.flatnonzero(stream[: max(0, len(stream) - STEPS)] if not learn else stream)
         place, value, taken = start.copy(), np.zeros(len(start), dtype=np.uint64), 0
         for step in range(self.samples[walk][-1] + 1):
             symbol = stream[place]
@@ -108,13 +123,15 @@ class Passages:
 
     def find(self, texts: list[str | None]) -> Iterator[tuple[int, int, float, int]]:
         """Verified passages as text number, item id, similarity and first word."""
-        found = [WORD.findall((x or "").lower()) for x in texts]
-        gap, zeros = np.zeros(STEPS, dtype=np.int64), repeat(0)
-        stream = np.concatenate([part for x in found for part in (np.fromiter(map(self.symbols.get, x, zeros), np.int64, len(x)), gap)])
-        first = np.cumsum([0] + [len(x) + STEPS for x in found])
+        hashed, bounds = spell(texts)
+        first = bounds + np.arange(len(bounds)) * STEPS
+        stream = np.zeros(first[-1], dtype=np.int64)
+        stream[np.arange(len(hashed)) + np.repeat(np.arange(len(texts)) * STEPS, np.diff(bounds))] = self._symbols(hashed)
+        known = np.concatenate([[0], np.cumsum(stream > 0)])
+        starts = np.flatnonzero((stream[:-LEAST_WORDS] > 0) & (known[LEAST_WORDS:-1] - known[: -LEAST_WORDS - 1] >= LEAST_WORDS * (1 - 2 * (1 - SIMILARITY))))
         seen = []
         for walk, (values, at) in enumerate(self.tables):
-            start, value = self._walk(stream, walk)
+            start, value = self._walk(stream, starts, walk)
             low, high = np.searchsorted(values, value, "left"), np.searchsorted(values, value, "right")
             hits = high - low
             doc_at = np.repeat(start, hits)
@@ -126,12 +143,12 @@ class Passages:
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for text, item, band in places[votes >= LEAST_VOTES].tolist():
             if best.get((text, item), (0.0, 0))[0] < 1:
-                words = self.items[item]
-                slack = math.ceil(len(words) * (1 - SIMILARITY)) + DIAGONALS
+                own = self.items[item]
+                slack = math.ceil(len(own) * (1 - SIMILARITY)) + DIAGONALS
                 low = max(0, band * DIAGONALS - slack)
-                window = stream[first[text] + low : min(first[text + 1] - STEPS, first[text] + band * DIAGONALS + len(words) + slack)]
-                if np.isin(words, window).mean() >= SIMILARITY:
-                    likeness = 1 - edits(words, window) / len(words)
+                window = stream[first[text] + low : min(first[text + 1] - STEPS, first[text] + band * DIAGONALS + len(own) + slack)]
+                if np.isin(own, window).mean() >= SIMILARITY:
+                    likeness = 1 - edits(own, window) / len(own)
                     if likeness >= SIMILARITY:
                         best[text, item] = max(best.get((text, item), (0.0, 0)), (likeness, max(0, band * DIAGONALS)))
         for (text, item), (likeness, word) in best.items():

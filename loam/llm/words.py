@@ -107,11 +107,11 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def split(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Find and hash the words of texts given as bytes and offsets."""
+def split(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> Words:
+    """Find and hash the words of texts given as bytes and offsets; ``gaps`` marks the bytes between words."""
     data = LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
-    np.logical_not(SPACE[data], out=inside[:-1])
+    np.logical_not(gaps[data], out=inside[:-1])
     begins = inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
