@@ -192,7 +192,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
 
     def rest(texts: pd.Series, stretches: pd.Series) -> pd.Series:
-        return pd.Series([None if a is None else _cut(a, b)[0].decode(errors="ignore") for a, b in zip(texts, stretches, strict=True)], dtype=object)
+        return pd.Series([None if a is None else _cut(a, [] if b is None else list(b))[0].decode(errors="ignore") for a, b in zip(texts, stretches, strict=True)], dtype=object)
 
     rest.__annotations__ = {"texts": pd.Series, "stretches": pd.Series, "return": pd.Series}
     cut = F.when(F.col("stretches").isNull(), F.col("text")).otherwise(F.pandas_udf(rest, "string")("text", "stretches"))
