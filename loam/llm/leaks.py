@@ -48,7 +48,7 @@ STEPS = 16
 REPEATS = 6
 SAMPLED = 7
 DIAGONALS = 4
-LEAST_VOTES = 3
+LEAST_VOTES = 2
 BLOCK_ITEMS = 20_000
 CHUNK_CHARS = 2_000_000
 FILTER_BITS = 18
