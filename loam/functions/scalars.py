@@ -88,8 +88,23 @@ def round_half_away(c: ColumnOrName, places: int = 2) -> Column:
 
 
 def clamp_threshold(c: ColumnOrName, lo: ColumnOrName, hi: ColumnOrName, places: int = 2) -> Column:
-    """A dragged threshold limited to the chart range and rounded."""
-    return round_half_away(clamp(c, lo, hi), places)
+    """A dragged threshold limited to the chart range and rounded, exact halves of the stored value away from zero."""
+    value = clamp(c, lo, hi)
+    return round_stored_value(value) if places == 2 else round_half_away(value, places)
+
+
+def round_stored_value(value: Column) -> Column:
+    """Round to two decimals by the binary value itself, so that 1.005, stored a little lower, gives 1.0.
+
+    The value is split into a multiple of 1/1024 and a rest; 100 times either
+    part is exact, and so is the comparison with a half.
+    """
+    size = F.abs(value)
+    coarse = F.floor(size * 1024) / F.lit(1024.0)
+    cents = F.floor(coarse * 100)
+    up = (size - coarse) * 100 >= F.lit(0.5) - (coarse * 100 - cents)
+    exact = F.signum(value) * (cents + up.cast("int")) / F.lit(100.0)
+    return F.when(size < float(1 << 40), exact).otherwise(F.round(value, 2))
 
 
 def was_watered(count: ColumnOrName) -> Column:

@@ -63,22 +63,24 @@ def sliding_mean_last(points: DataFrame, size: str = SIZE, slide: str = SLIDE, d
 def fill_empty_windows(points: DataFrame, start: str | datetime, end: str | datetime, size: str = SIZE, slide: str = SLIDE) -> DataFrame:
     """The moving average over ``[start, end)`` with every window of every feed present.
 
-    Empty windows emit value 0, ``ts_ms`` 0 and ``n`` 0.  The window grid is
+    Windows start at multiples of ``slide``; the first is the one at or after
+    ``start``.  Empty windows emit value 0, ``ts_ms`` 0 and ``n`` 0.  The window grid is
     generated per feed with ``sequence`` (bounded by the range, not by the
     data), then left-joined to the windows that hold points.
     """
     start_i, end_i = instant(start), instant(end)
     size_d, slide_d = seconds(size), seconds(slide)
-    n_windows = int((end_i - start_i) / slide_d)
     slide_us = int(slide_d / timedelta(microseconds=1))
+    first_us = -(-round(start_i.timestamp() * 1_000_000) // slide_us) * slide_us
+    n_windows = -(-(round(end_i.timestamp() * 1_000_000) - first_us) // slide_us)
     size_us = int(size_d / timedelta(microseconds=1))
     feeds = points.select("feed_id").distinct()
     grid = feeds.select(
         "feed_id",
-        F.explode(F.sequence(F.lit(0), F.lit(n_windows - 1))).alias("_k"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_windows - 1)) if n_windows > 0 else F.array().cast("array<int>")).alias("_k"),
     ).select(
         "feed_id",
-        F.timestamp_micros(F.lit(int(start_i.timestamp() * 1_000_000)) + F.col("_k").cast("bigint") * F.lit(slide_us)).alias("window_start"),
+        F.timestamp_micros(F.lit(first_us) + F.col("_k").cast("bigint") * F.lit(slide_us)).alias("window_start"),
     )
     grid = grid.withColumn("window_end", F.timestamp_micros(F.unix_micros("window_start") + F.lit(size_us)))
     lo, hi = ts_lit(start_i), ts_lit(end_i + size_d - slide_d)

@@ -31,7 +31,7 @@ def classify_readings(messages: DataFrame) -> DataFrame:
     """Reading-topic messages decoded, with ``reason`` NULL for archivable ones."""
     d = decode_messages(messages.where(F.col("topic") == READINGS_TOPIC))
     key_text = F.col("key").cast("string")
-    key_ok = F.coalesce(key_text.rlike(r"^[0-9]+$"), F.lit(False))
+    key_ok = F.coalesce(key_text.rlike(r"\A[0-9]+\z"), F.lit(False))
     sensor = F.when(key_ok, key_text.try_cast("bigint"))
     reason = (
         F.when(F.col("verdict") != "ok", F.col("verdict"))
