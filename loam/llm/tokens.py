@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from loam.llm import words
 
-CACHED_WORDS = 3_000_000
+CACHED_WORDS = 1_500_000
 
 
 class WordTokenizer:

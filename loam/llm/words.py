@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = (1 << 20) - 1
 """Texts are scanned in groups of about this size, so that memory stays bounded."""
 
 LOWER = np.arange(256, dtype=np.uint8)
