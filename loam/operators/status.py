@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loam.operators.dedup import once_per_message
@@ -28,7 +28,7 @@ def status_changes(heartbeats: DataFrame, timeout_seconds: float = 10.0, bucket_
     hb = with_time_buckets(hb, ["sensor_id"], F.unix_micros("ts"), target_rows=bucket_rows)
     t = max_before(hb, ["sensor_id"], ["ts", "seq"], F.col("_tb"), "_key", "_prev")
     gap_before = F.unix_micros("ts") > F.unix_micros("_prev.ts") + F.lit(timeout_us)
-    changed = F.col("_prev").isNull() | gap_before | (F.col("status") != F.col("_prev.status"))
+    changed = F.col("_prev").isNull() | gap_before | ~F.col("status").eqNullSafe(F.col("_prev.status"))
     beats = t.where(changed).select("sensor_id", "seq", F.lit("heartbeat").alias("cause"), F.col("ts").alias("changed_at"), "status")
     silences = t.where(F.col("_prev").isNotNull() & gap_before).select("sensor_id", F.col("_prev.seq").alias("seq"), F.col("_prev.ts").alias("ts"))
     last = latest_per_key(heartbeats, ["sensor_id"], ["ts", "seq"])
@@ -42,6 +42,46 @@ def status_changes(heartbeats: DataFrame, timeout_seconds: float = 10.0, bucket_
     return beats.unionByName(offs)
 
 
+def neighbourhoods(ts: str, timeout_us: int) -> Column:
+    """The stretches of time, six timeouts long each, that lie within the timeout of ``ts``."""
+    at = F.unix_micros(ts)
+    return F.array_distinct(F.array(*[F.floor((at + F.lit(offset)) / F.lit(6 * timeout_us)) for offset in (-timeout_us, 0, timeout_us)]))
+
+
+MARKS_SCHEMA = "sensor_id bigint, seq bigint, ts timestamp, status string, changed boolean, silent boolean"
+
+
+def heartbeat_marks(heartbeats: DataFrame, timeout_us: int) -> DataFrame:
+    """Whether each heartbeat changes the status, and whether silence follows it.
+
+    ``heartbeats`` come once per neighbourhood (``_near``) that they belong
+    to.  A neighbourhood holds every heartbeat within the timeout of its own
+    ones, which is all that their marks depend on, so no sensor's history is
+    ever sorted as a whole.  Copies of a heartbeat count once.
+    """
+    once = heartbeats.dropDuplicates(["sensor_id", "_near", "seq"])
+    order = Window.partitionBy("sensor_id", "_near").orderBy("ts", "seq")
+    t = once.withColumn("_prev", F.lag(F.struct("ts", "status")).over(order)).withColumn("_next", F.lead("ts").over(order))
+    at = F.unix_micros("ts")
+    changed = F.col("_prev").isNull() | (at > F.unix_micros("_prev.ts") + timeout_us) | ~F.col("status").eqNullSafe(F.col("_prev.status"))
+    silent = F.col("_next").isNull() | (F.unix_micros("_next") > at + timeout_us)
+    own = t.where(F.col("_near") == F.floor(at / F.lit(6 * timeout_us)))
+    return own.select("sensor_id", "seq", "ts", "status", changed.alias("changed"), silent.alias("silent"))
+
+
+def marked_changes(marks: DataFrame, timeout_us: int) -> DataFrame:
+    """The status changes that marked heartbeats stand for."""
+    beats = marks.where("changed").select("sensor_id", "seq", F.lit("heartbeat").alias("cause"), F.col("ts").alias("changed_at"), "status")
+    offs = marks.where("silent").select(
+        "sensor_id",
+        "seq",
+        F.lit("timeout").alias("cause"),
+        F.timestamp_micros(F.unix_micros("ts") + F.lit(timeout_us)).alias("changed_at"),
+        F.lit(OFFLINE).alias("status"),
+    )
+    return beats.unionByName(offs)
+
+
 def online_seconds(heartbeats: DataFrame, timeout_seconds: float = 10.0, bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
     """Seconds online per sensor and UTC day, with the number of heartbeats.
 

@@ -12,18 +12,23 @@ checkpoint root (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loam.operators import logs
+from loam.operators.status import MARKS_SCHEMA, marked_changes
+from loam.plans.common import prepare as prepare_batch
+from loam.plans.logs import append_events
 from loam.session import run_folder, use_rocksdb_state
 from loam.sources import views
+from loam.sources.daylog import append_once
 from loam.sources.tables import read_table, stream_table
 from loam.streaming import feeds as feed_streams
-from loam.streaming import live, stateful
-from loam.operators import logs
+from loam.streaming import live, refresh, stateful
 from loam.streaming.runner import drain, upsert_writer
-from loam.plans.common import prepare as prepare_batch
 
 
 # Files taken per micro-batch: bounds each micro-batch, and with it each
@@ -40,11 +45,26 @@ def _upsert_run(updates: DataFrame, folder: str) -> None:
     drain(upsert_writer(updates, lambda df, batch_id: views.upsert_batch(df, batch_id, f"{folder}/view")), f"{folder}/checkpoint")
 
 
+def _refresh_run(readings: DataFrame, folder: str, grain: str, compute: Callable[[DataFrame], DataFrame]) -> None:
+    _drain_batches(readings, lambda df, batch_id: refresh.refresh_sensor_periods(df, batch_id, folder, grain, compute), folder)
+
+
+def _drain_batches(rows: DataFrame, sink: Callable[[DataFrame, int], None], folder: str) -> None:
+    """Hand each micro-batch to ``sink``, computed once however often the sink reads it."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        sink(df, batch_id)
+        df.unpersist()
+
+    drain(rows.writeStream.outputMode("append").foreachBatch(write), f"{folder}/checkpoint")
+
+
 def live_snapshot(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
     """Per sensor and UTC day the live snapshot kept current from the reading stream."""
     prepare(spark)
     run = run or run_folder(spark, "live_snapshot")
-    _upsert_run(live.snapshot_updates(stream_table(spark, folder, "readings", max_files_per_trigger)), run)
+    _refresh_run(stream_table(spark, folder, "readings", max_files_per_trigger), run, "day", live.snapshot_updates)
     return views.read_latest(spark, f"{run}/view", ["sensor_id", "day"], live.SNAPSHOT_SCHEMA)
 
 
@@ -52,7 +72,7 @@ def live_rollup(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     """Per sensor and UTC hour the moisture rollup kept current from the reading stream."""
     prepare(spark)
     run = run or run_folder(spark, "live_rollup")
-    _upsert_run(live.hourly_rollup_updates(stream_table(spark, folder, "readings", max_files_per_trigger)), run)
+    _refresh_run(stream_table(spark, folder, "readings", max_files_per_trigger), run, "hour", live.hourly_rollup_updates)
     return views.read_latest(spark, f"{run}/view", ["sensor_id", "hour_start"], live.HOURLY_ROLLUP_SCHEMA)
 
 
@@ -60,7 +80,7 @@ def live_daily_rollup(spark: SparkSession, folder: str, max_files_per_trigger: i
     """Per sensor and UTC date the moisture rollup kept current from the reading stream."""
     prepare(spark)
     run = run or run_folder(spark, "live_daily_rollup")
-    _upsert_run(live.daily_rollup_updates(stream_table(spark, folder, "readings", max_files_per_trigger)), run)
+    _refresh_run(stream_table(spark, folder, "readings", max_files_per_trigger), run, "day", live.daily_rollup_updates)
     return views.read_latest(spark, f"{run}/view", ["sensor_id", "day"], live.DAILY_ROLLUP_SCHEMA)
 
 
@@ -82,20 +102,34 @@ def live_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | N
 
 
 def moving_average_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
-    """Per source feed the 4 s / 2 s arrival-time moving average, also published as framed messages."""
+    """Per source feed the 4 s / 2 s arrival-time moving average, also published as framed messages.
+
+    Each micro-batch stores what it adds to its windows; readers merge the
+    parts, so messages count in whatever order their files arrive.  The
+    framed message of a window goes to the outbox once, when the window has closed.
+    """
     prepare(spark)
     run = run or run_folder(spark, "moving_average_feed")
-    updates = feed_streams.moving_average_updates(stream_table(spark, folder, "feed_messages", max_files_per_trigger))
+    messages = stream_table(spark, folder, "feed_messages", max_files_per_trigger)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        # Both outputs come from one evaluation of the micro-batch.
-        df.persist()
-        views.upsert_batch(df, batch_id, f"{run}/view")
-        views.upsert_batch(feed_streams.derived_messages(df), batch_id, f"{run}/outbox")
-        df.unpersist()
+        views.upsert_batch(feed_streams.moving_average_parts(df), batch_id, f"{run}/parts")
 
-    drain(upsert_writer(updates, sink), f"{run}/checkpoint")
-    return views.read_latest(spark, f"{run}/view", ["feed_id", "window_start"], feed_streams.MOVING_AVERAGE_SCHEMA)
+    drain(messages.writeStream.outputMode("append").foreachBatch(sink), f"{run}/checkpoint")
+    averages = feed_streams.moving_average(_read_batches(spark, f"{run}/parts", feed_streams.AVERAGE_PARTS_SCHEMA))
+    publish_windows(averages, f"{run}/outbox")
+    return averages
+
+
+def publish_windows(averages: DataFrame, outbox: str) -> None:
+    """Add the framed messages of closed windows that the outbox does not hold yet."""
+    messages = feed_streams.derived_messages(feed_streams.closed_windows(averages))
+    try:
+        sent = averages.sparkSession.read.schema(messages.schema).parquet(outbox).select("topic", "window_start")
+        messages = messages.join(sent, ["topic", "window_start"], "left_anti").select(*messages.columns)
+    except AnalysisException:
+        pass  # nothing published yet
+    messages.write.mode("append").parquet(outbox)
 
 
 def archive_readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
@@ -115,37 +149,26 @@ def read_archive_rows(spark: SparkSession, archive: str) -> DataFrame:
 def start_archive(spark: SparkSession, folder: str, archive: str, quarantine: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Drain the broker table into the day-partitioned archive and the quarantine.
 
-    One query decodes each message once; each micro-batch writes its valid
-    rows under ``day=D/batch_id=N`` and its rejects under ``batch_id=N``, with
-    dynamic partition overwrite, so a micro-batch replayed after a restart
-    replaces exactly its own files: nothing is lost or repeated.
-    Redeliveries of the same (topic, partition, offset) are dropped first.
+    One query decodes each message once.  Valid rows and rejects go to day
+    logs, without those whose (partition, offset) is there already, however
+    late a redelivery comes; a micro-batch replayed after a restart replaces
+    exactly its own files.  Nothing is lost or repeated.
     """
-    messages = feed_streams.once_per_offset(stream_table(spark, folder, "feed_messages", max_files_per_trigger))
-    classified = feed_streams.classify_readings(messages)
-    rows_schema = feed_streams.archive_rows(classified).schema
-    feed_streams.check_archive_schema(spark, archive, rows_schema)
+    classified = feed_streams.classify_readings(stream_table(spark, folder, "feed_messages", max_files_per_trigger))
+    feed_streams.check_archive_schema(spark, archive, feed_streams.archive_rows(classified).schema)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         df.persist()
-        good = feed_streams.archive_rows(df).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(archive)
-        views.upsert_batch(feed_streams.quarantine_rows(df), batch_id, quarantine)
+        append_once(feed_streams.archive_rows(df), batch_id, archive, ["partition", "seq"])
+        append_once(feed_streams.quarantine_rows(df), batch_id, quarantine, ["partition", "offset"])
         df.unpersist()
 
     drain(classified.writeStream.outputMode("append").foreachBatch(sink), f"{checkpoint}/archive")
 
 
-def _append_run(rows: DataFrame, folder: str, sink=None) -> None:
+def _append_run(rows: DataFrame, folder: str) -> None:
     """Drain an append-mode stream; each micro-batch lands in its own folder (replays overwrite it)."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        if sink is not None:
-            sink(df, batch_id)
-        else:
-            views.upsert_batch(df, batch_id, f"{folder}/out")
-
-    drain(rows.writeStream.outputMode("append").foreachBatch(write), f"{folder}/checkpoint")
+    drain(rows.writeStream.outputMode("append").foreachBatch(lambda df, batch_id: views.upsert_batch(df, batch_id, f"{folder}/out")), f"{folder}/checkpoint")
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -169,15 +192,10 @@ def live_admit_waterings(spark: SparkSession, folder: str, max_files_per_trigger
     prepare(spark)
     run = run or run_folder(spark, "live_admit_waterings")
     requests = logs.watering_requests(stream_table(spark, folder, "device_commands", max_files_per_trigger))
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        views.upsert_batch(df, batch_id, f"{run}/decisions")
-        views.upsert_batch(logs.watering_events(df), batch_id, f"{run}/events")
-        df.unpersist()
-
-    _append_run(stateful.admit_live(requests), run, sink)
-    return _read_batches(spark, f"{run}/decisions", stateful.DECISION_SCHEMA)
+    _drain_batches(requests, lambda df, batch_id: refresh.refresh_decisions(df, batch_id, run), run)
+    decisions = refresh.read_decisions(spark, run)
+    append_events(logs.watering_events(decisions), f"{run}/events")
+    return decisions
 
 
 def live_feed_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
@@ -192,19 +210,23 @@ def live_feed_alerts(spark: SparkSession, folder: str, max_files_per_trigger: in
     return views.read_latest(spark, f"{run}/out", ["feed_id", "seq"], stateful.ALERT_SCHEMA)
 
 
-def live_sensor_status(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None, timeout_seconds: float = 10.0) -> DataFrame:
-    """Every status change per sensor from the heartbeat stream, Offline after silence included."""
+def live_sensor_status(
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    run: str | None = None,
+    timeout_seconds: float = 10.0,
+    as_of: str | None = None,
+) -> DataFrame:
+    """Every status change per sensor from the heartbeat stream, Offline after silence included.
+
+    ``as_of`` leaves out what has not happened by then, such as the Offline of
+    a sensor that is still sending; without it the stream counts as ended.
+    """
     prepare(spark)
     run = run or run_folder(spark, "live_sensor_status")
-    rows = stateful.status_changes_live(stream_table(spark, folder, "heartbeats", max_files_per_trigger), timeout_seconds)
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        views.upsert_batch(df.where("cause <> 'tail'"), batch_id, f"{run}/changes")
-        views.upsert_batch(df.where("cause = 'tail'"), batch_id, f"{run}/tails")
-        df.unpersist()
-
-    _append_run(rows, run, sink)
-    changes = _read_batches(spark, f"{run}/changes", stateful.STATUS_SCHEMA)
-    tails = views.read_latest(spark, f"{run}/tails", ["sensor_id"], stateful.STATUS_SCHEMA)
-    return stateful.status_timeline(changes, tails, timeout_seconds)
+    timeout_us = int(timeout_seconds * 1_000_000)
+    heartbeats = stream_table(spark, folder, "heartbeats", max_files_per_trigger).select("sensor_id", "seq", "ts", "status")
+    _drain_batches(heartbeats, lambda df, batch_id: refresh.refresh_heartbeat_marks(df, batch_id, run, timeout_us), run)
+    changes = marked_changes(views.read_latest(spark, f"{run}/marks", ["sensor_id", "seq"], MARKS_SCHEMA), timeout_us)
+    return changes if as_of is None else changes.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp"))

@@ -174,9 +174,13 @@ def write_event_validation(spark: SparkSession, folder: str, clean_path: str, qu
 def append_watering_events(spark: SparkSession, folder: str, event_table: str) -> int:
     """Append completed waterings to the event table; events already there (same id) are skipped."""
     prepare(spark)
-    events = ops.watering_events(ops.admit_waterings(ops.watering_requests(table(spark, folder, "device_commands"))))
+    return append_events(ops.watering_events(ops.admit_waterings(ops.watering_requests(table(spark, folder, "device_commands")))), event_table)
+
+
+def append_events(events: DataFrame, event_table: str) -> int:
+    """Append the events whose id the table does not hold yet, and return their number."""
     try:
-        existing = spark.read.parquet(event_table).select("id")
+        existing = events.sparkSession.read.parquet(event_table).select("id")
         events = events.join(existing, "id", "left_anti")
     except AnalysisException:
         pass  # no event table yet

@@ -67,8 +67,8 @@ def upsert_batch(df: DataFrame, batch_id: int, path: str) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """The newest row per key across all upserted micro-batches."""
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, before: int | None = None) -> DataFrame:
+    """The newest row per key across all upserted micro-batches, or those earlier than ``before``."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(f"{schema}, batch_id bigint")
@@ -78,6 +78,8 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
     cols = [c for c in rows.columns if c != "batch_id"]
     rest = [c for c in cols if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *rest)).alias("_l"))

@@ -14,17 +14,6 @@ from loam.operators.feeds import decode_messages
 READINGS_TOPIC = "soil_readings"
 DERIVED_SUFFIX = "_avg"
 DERIVED_KEY = "0"
-# Broker redeliveries are recognised within this delay of broker time.
-REDELIVERY_WINDOW = "1 hour"
-# Arrival-time windows: broker time only moves forward, so a small delay suffices.
-ARRIVAL_WATERMARK = "10 seconds"
-
-
-def once_per_offset(messages: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Broker messages with redeliveries of the same (topic, partition, offset) removed."""
-    marked = messages.withWatermark("timestamp", window)
-    keys = ["topic", "partition", "offset"]
-    return marked.dropDuplicatesWithinWatermark(keys) if messages.isStreaming else marked.dropDuplicates(keys)
 
 
 def classify_readings(messages: DataFrame) -> DataFrame:
@@ -52,11 +41,14 @@ def archive_rows(classified: DataFrame) -> DataFrame:
         "value",
         "moisture",
         "temperature",
+        "partition",
     )
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "timestamp", "reason")
+    """Rejected messages with their reason, partitioned by the UTC day of arrival."""
+    day = F.coalesce(F.to_date("timestamp"), F.lit("1970-01-01").cast("date"))
+    return classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "timestamp", "reason", day.alias("day"))
 
 
 ARCHIVE_COLUMNS = ["sensor_id", "seq", "ts", "day", "value", "moisture", "temperature"]
@@ -88,18 +80,29 @@ def check_archive_schema(spark, archive: str, incoming: StructType) -> StructTyp
     return merged_archive_schema(existing, incoming)
 
 
-def moving_average_updates(messages: DataFrame, size: str = "4 seconds", slide: str = "2 seconds", watermark: str = ARRIVAL_WATERMARK) -> DataFrame:
-    """Per source feed and arrival-time window: mean value (NaN as NULL) and largest body timestamp."""
-    d = decode_messages(messages.withWatermark("timestamp", watermark))
+AVERAGE_PARTS_SCHEMA = "feed_id string, window_start timestamp, window_end timestamp, total double, n bigint, ts_ms bigint"
+
+
+def moving_average_parts(messages: DataFrame, size: str = "4 seconds", slide: str = "2 seconds") -> DataFrame:
+    """What some messages add to each source feed's arrival-time windows: sum, count and largest body timestamp."""
+    d = decode_messages(messages)
     pts = d.where((F.col("verdict") == "ok") & (F.col("schema_id") == POINT_SCHEMA_ID) & ~F.col("topic").endswith(DERIVED_SUFFIX))
-    agg = pts.groupBy("topic", F.window("timestamp", size, slide).alias("w")).agg(
-        F.avg(nan_to_null("value")).alias("value"),
-        F.max("ts_ms").alias("ts_ms"),
-    )
-    return agg.select(F.col("topic").alias("feed_id"), F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "value", "ts_ms")
+    value = nan_to_null("value")
+    agg = pts.groupBy("topic", F.window("timestamp", size, slide).alias("w")).agg(F.sum(value).alias("total"), F.count(value).alias("n"), F.max("ts_ms").alias("ts_ms"))
+    return agg.select(F.col("topic").alias("feed_id"), F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total", "n", "ts_ms")
+
+
+def moving_average(parts: DataFrame) -> DataFrame:
+    """Per source feed and arrival-time window: mean value (NaN as NULL) and largest body timestamp."""
+    merged = parts.groupBy("feed_id", "window_start", "window_end").agg(F.sum("total").alias("total"), F.sum("n").alias("n"), F.max("ts_ms").alias("ts_ms"))
+    mean = F.when(F.col("n") > 0, F.col("total") / F.col("n"))
+    return merged.select("feed_id", "window_start", "window_end", mean.alias("value"), "ts_ms")
 
 
-MOVING_AVERAGE_SCHEMA = "feed_id string, window_start timestamp, window_end timestamp, value double, ts_ms bigint"
+def closed_windows(averages: DataFrame) -> DataFrame:
+    """Windows that no further message can reach: a later window has begun when they end."""
+    newest = averages.agg(F.max("window_start").alias("_newest"))
+    return averages.join(F.broadcast(newest), F.col("window_end") <= F.col("_newest")).drop("_newest")
 
 
 def derived_messages(windows: DataFrame) -> DataFrame:

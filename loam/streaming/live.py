@@ -1,11 +1,9 @@
 """Live aggregates over the reading and feed streams.
 
-Each ``*_updates`` function turns a streaming DataFrame into the rows that
-change per micro-batch (update output mode); the same function runs on a
-static DataFrame and then gives the final result directly.  Event-time
-windows with a watermark bound the state: a day or hour window is dropped
-from the state store once the watermark passes its end.  Redelivered copies
-are removed within the watermark before anything is counted.
+The reading aggregates (snapshot, rollups) are computed from the stored rows
+of the periods that a micro-batch touches (``loam.streaming.refresh``).  The
+feed summary and the alert view are streaming aggregates with one row of
+state per feed or sensor; they give the rows that change per micro-batch.
 """
 
 from __future__ import annotations
@@ -16,24 +14,13 @@ from pyspark.sql import functions as F
 from loam.functions.calibration import low_moisture_message, moisture_percent
 from loam.functions.scalars import is_above, nan_to_null, round_even, trunc_int
 from loam.functions.timefmt import to_epoch_ms
+from loam.operators.dedup import once_per_reading
 from loam.operators.joins import dimension
 
-# Readings may arrive up to 36 hours after they were sampled; state is kept
-# long enough to count them, and copies are recognised within this delay.
-LATE_READINGS = "48 hours"
 
-
-def _once(readings: DataFrame, watermark: str = LATE_READINGS) -> DataFrame:
-    """Watermarked readings with redelivered copies removed."""
-    marked = readings.withWatermark("ts", watermark)
-    if readings.isStreaming:
-        return marked.dropDuplicatesWithinWatermark(["sensor_id", "seq"])
-    return marked.dropDuplicates(["sensor_id", "seq"])
-
-
-def snapshot_updates(readings: DataFrame, watermark: str = LATE_READINGS) -> DataFrame:
+def snapshot_updates(readings: DataFrame) -> DataFrame:
     """Per sensor and UTC day: the latest reading with the day's min, max and rounded mean moisture."""
-    once = _once(readings.select("sensor_id", "seq", "ts", "moisture", "temperature"), watermark)
+    once = once_per_reading(readings.select("sensor_id", "seq", "ts", "moisture", "temperature"))
     m = nan_to_null("moisture")
     agg = once.groupBy("sensor_id", F.window("ts", "1 day").alias("w")).agg(
         F.max(F.struct("ts", "seq", "moisture", "temperature")).alias("_l"),
@@ -56,9 +43,9 @@ def snapshot_updates(readings: DataFrame, watermark: str = LATE_READINGS) -> Dat
 SNAPSHOT_SCHEMA = "sensor_id bigint, day date, moisture bigint, temperature bigint, ts_ms bigint, day_min bigint, day_max bigint, day_avg bigint"
 
 
-def rollup_updates(readings: DataFrame, grain: str = "1 hour", watermark: str = LATE_READINGS) -> DataFrame:
+def rollup_updates(readings: DataFrame, grain: str = "1 hour") -> DataFrame:
     """Per sensor and tumbling window of ``grain``: rows, non-NULL moisture count and sum."""
-    once = _once(readings.select("sensor_id", "seq", "ts", "moisture"), watermark)
+    once = once_per_reading(readings.select("sensor_id", "seq", "ts", "moisture"))
     m = nan_to_null("moisture")
     agg = once.groupBy("sensor_id", F.window("ts", grain).alias("w")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -68,16 +55,16 @@ def rollup_updates(readings: DataFrame, grain: str = "1 hour", watermark: str =
     return agg.select("sensor_id", F.col("w.start").alias("window_start"), "rows", "n", "moisture_sum")
 
 
-def hourly_rollup_updates(readings: DataFrame, watermark: str = LATE_READINGS) -> DataFrame:
-    r = rollup_updates(readings, "1 hour", watermark)
+def hourly_rollup_updates(readings: DataFrame) -> DataFrame:
+    r = rollup_updates(readings, "1 hour")
     return r.select("sensor_id", F.col("window_start").alias("hour_start"), "rows", "n", "moisture_sum")
 
 
 HOURLY_ROLLUP_SCHEMA = "sensor_id bigint, hour_start timestamp, rows bigint, n bigint, moisture_sum double"
 
 
-def daily_rollup_updates(readings: DataFrame, watermark: str = LATE_READINGS) -> DataFrame:
-    r = rollup_updates(readings, "1 day", watermark)
+def daily_rollup_updates(readings: DataFrame) -> DataFrame:
+    r = rollup_updates(readings, "1 day")
     value = F.when(F.col("n") > 0, trunc_int(F.col("moisture_sum") / F.col("n")))
     return r.select("sensor_id", F.to_date("window_start").alias("day"), "rows", "n", "moisture_sum", value.alias("value"))
 

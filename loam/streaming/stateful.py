@@ -2,8 +2,8 @@
 
 Each job groups a stream by its series key and runs a small vectorised
 pandas function per key and micro-batch with ``applyInPandasWithState``.
-The state holds only what the next micro-batch needs (a running maximum, a
-busy-until time, the last heartbeat, the thresholds still in reach), and a
+The state holds only what the next micro-batch needs (a running maximum,
+the thresholds still in reach), and a
 micro-batch's rows for a key are sorted before use, since rows within a
 micro-batch arrive in no particular order and in several chunks.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from loam.operators.logs import decisions_frame, from_micros, to_micros
+from loam.operators.logs import from_micros, to_micros
 
 _MS = 1000
 
@@ -66,28 +66,6 @@ def monotonic_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------- watering admission
-
-DECISION_SCHEMA = "sensor_id bigint, seq bigint, ts timestamp, seconds int, accepted boolean, busy_until timestamp"
-
-
-def _admit(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = _concat(pdfs)
-    if pdf is None:
-        return
-    busy0 = state.get[0] if state.exists else None
-    out, last = decisions_frame(pdf, busy0)
-    if last is not None:
-        state.update((int(last),))
-    yield out
-
-
-def admit_live(requests: DataFrame) -> DataFrame:
-    """Watering decisions with each sensor's busy_until carried across micro-batches."""
-    cols = requests.select("sensor_id", "seq", "ts", "seconds")
-    return cols.groupBy("sensor_id").applyInPandasWithState(_admit, DECISION_SCHEMA, "busy_until bigint", "append", GroupStateTimeout.NoTimeout)
-
-
 # ----------------------------------------------------------- feed alerts as-of
 
 ALERT_SCHEMA = "feed_id string, seq bigint, ts timestamp, threshold double, alert boolean"
@@ -175,83 +153,3 @@ def feed_alerts_live(points: DataFrame, thresholds: DataFrame, default: float =
     timeline = pts.unionByName(chg.withWatermark("ts", watermark))
     history_us = int(change_history_days * 86400 * 1_000_000)
     return timeline.groupBy("feed_id").applyInPandasWithState(_feed_alerts_fn(default, history_us), ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-# --------------------------------------------------------------- sensor status
-
-STATUS_SCHEMA = "sensor_id bigint, seq bigint, cause string, changed_at timestamp, status string"
-_STATUS_STATE = "last_ts bigint, last_seq bigint, status string, offline boolean"
-OFFLINE = "Offline"
-
-
-def _status_fn(timeout_us: int):
-    def run(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sensor = key[0]
-        if state.hasTimedOut:
-            last_ts, last_seq, status, offline = state.get
-            if not offline:
-                state.update((last_ts, last_seq, status, True))
-                yield pd.DataFrame({"sensor_id": [sensor], "seq": [last_seq], "cause": ["timeout"], "changed_at": from_micros(np.array([last_ts + timeout_us])), "status": [OFFLINE]})
-            return
-        pdf = _concat(pdfs)
-        if pdf is None:
-            return
-        pdf = pdf.sort_values(["ts", "seq"], kind="mergesort").reset_index(drop=True)
-        ts = to_micros(pdf["ts"])
-        seq = pdf["seq"].to_numpy().astype("int64")
-        st = pdf["status"].to_numpy(dtype=object)
-        if state.exists:
-            p_ts, p_seq, p_status, p_off = state.get
-            prev_ts = np.concatenate([[p_ts], ts[:-1]])
-            prev_seq = np.concatenate([[p_seq], seq[:-1]])
-            prev_status = np.concatenate([[p_status], st[:-1]]).astype(object)
-            gap = ts > prev_ts + timeout_us
-            first_off = bool(p_off)
-        else:
-            prev_ts = np.concatenate([[0], ts[:-1]])
-            prev_seq = np.concatenate([[0], seq[:-1]])
-            prev_status = np.concatenate([[None], st[:-1]]).astype(object)
-            gap = np.concatenate([[False], ts[1:] > ts[:-1] + timeout_us])
-            first_off = False
-        emitted_off = gap.copy()
-        if first_off:
-            emitted_off[0] = False
-        after_off = gap.copy()
-        after_off[0] = gap[0] or first_off
-        changed = after_off | (st != prev_status)
-        if not state.exists:
-            changed[0] = True
-        off = pd.DataFrame({"sensor_id": sensor, "seq": prev_seq[emitted_off], "cause": "timeout", "changed_at": from_micros(prev_ts[emitted_off] + timeout_us).to_numpy(), "status": OFFLINE})
-        hb = pd.DataFrame({"sensor_id": sensor, "seq": seq[changed], "cause": "heartbeat", "changed_at": pdf["ts"][changed].to_numpy(), "status": st[changed]})
-        # Mark the newest heartbeat so the reader can add its pending timeout.
-        tail = pd.DataFrame({"sensor_id": [sensor], "seq": [int(seq[-1])], "cause": ["tail"], "changed_at": from_micros(np.array([ts[-1]])), "status": [st[-1]]})
-        state.update((int(ts[-1]), int(seq[-1]), st[-1], False))
-        state.setTimeoutTimestamp(max(int((ts[-1] + timeout_us) // _MS) + 1, state.getCurrentWatermarkMs() + 1))
-        yield pd.concat([off, hb, tail], ignore_index=True)
-
-    return run
-
-
-def status_changes_live(heartbeats: DataFrame, timeout_seconds: float = 10.0, watermark: str = "1 minute") -> DataFrame:
-    """Status changes per sensor, with Offline emitted when the watermark passes a silence.
-
-    Rows with cause ``tail`` mark each sensor's newest heartbeat; readers
-    turn a tail whose timeout has passed, and that has no timeout row yet,
-    into the pending Offline (see ``status_timeline``).
-    """
-    timeout_us = int(timeout_seconds * 1_000_000)
-    hb = heartbeats.select("sensor_id", "seq", "ts", "status").withWatermark("ts", watermark)
-    return hb.groupBy("sensor_id").applyInPandasWithState(_status_fn(timeout_us), STATUS_SCHEMA, _STATUS_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def status_timeline(changes: DataFrame, tails: DataFrame, timeout_seconds: float = 10.0) -> DataFrame:
-    """Emitted changes plus the Offline each sensor reaches after its newest heartbeat."""
-    pending = tails.select(
-        "sensor_id",
-        "seq",
-        F.lit("timeout").alias("cause"),
-        F.timestamp_micros(F.unix_micros("changed_at") + F.lit(int(timeout_seconds * 1_000_000))).alias("changed_at"),
-        F.lit(OFFLINE).alias("status"),
-    )
-    missing = pending.join(changes.where(F.col("cause") == "timeout"), ["sensor_id", "seq", "cause"], "left_anti")
-    return changes.unionByName(missing)

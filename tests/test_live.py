@@ -60,7 +60,7 @@ def test_moving_average_matches_batch_and_publishes_frames(spark, data_root, spl
     from loam.streaming import feeds as fs
 
     folder = f"{data_root}/sf0.01"
-    batch = fs.moving_average_updates(spark.read.parquet(f"{folder}/feed_messages.parquet"))
+    batch = fs.moving_average(fs.moving_average_parts(spark.read.parquet(f"{folder}/feed_messages.parquet")))
     want = norm_rows(spark_rows(batch))
     assert norm_rows(spark_rows(live.moving_average_feed(spark, folder))) == want
     assert norm_rows(spark_rows(live.moving_average_feed(spark, split_folder, max_files_per_trigger=1))) == want

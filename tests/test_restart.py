@@ -8,11 +8,7 @@ from conftest import duck_rows, norm_rows, spark_rows
 from test_live import split_folder  # noqa: F401  (shared fixture)
 
 from loam.operators import logs
-from loam.plans import live_sql
-from loam.sources import views
-from loam.sources.tables import stream_table
-from loam.streaming import live, stateful
-from loam.streaming.runner import drain, upsert_writer
+from loam.plans import live, live_sql
 
 
 def _copy_parts(src_table, dst_table, names):
@@ -34,15 +30,13 @@ def test_snapshot_resumes_from_checkpoint(spark, data_root, split_folder):  # no
     run = os.path.join(work, "run")
 
     def once():
-        updates = live.snapshot_updates(stream_table(spark, os.path.join(work, "tables"), "readings", 1))
-        drain(upsert_writer(updates, lambda df, b: views.upsert_batch(df, b, f"{run}/view")), f"{run}/checkpoint")
+        return live.live_snapshot(spark, os.path.join(work, "tables"), 1, run)
 
     _copy_parts(src, dst, parts[:2])
     once()
     _copy_parts(src, dst, parts[2:])
     once()
-    once()
-    got = views.read_latest(spark, f"{run}/view", ["sensor_id", "day"], live.SNAPSHOT_SCHEMA)
+    got = once()
     want = duck_rows(live_sql.LIVE_SNAPSHOT_SQL, f"{data_root}/sf0.01", ["readings"])
     assert norm_rows(spark_rows(got)) == norm_rows(want)
 
@@ -55,31 +49,26 @@ def test_admission_state_survives_restart(spark, data_root, split_folder):  # no
     run = os.path.join(work, "run")
 
     def once():
-        reqs = logs.watering_requests(stream_table(spark, os.path.join(work, "tables"), "device_commands", 1))
-        rows = stateful.admit_live(reqs)
-        drain(rows.writeStream.outputMode("append").foreachBatch(lambda df, b: views.upsert_batch(df, b, f"{run}/out")), f"{run}/checkpoint")
+        return live.live_admit_waterings(spark, os.path.join(work, "tables"), 1, run)
 
     _copy_parts(src, dst, parts[:1])
     once()
     _copy_parts(src, dst, parts[1:])
-    once()
-    got = spark.read.parquet(f"{run}/out").drop("batch_id")
+    got = once()
     batch = logs.admit_waterings(logs.watering_requests(spark.read.parquet(f"{data_root}/sf0.01/device_commands.parquet")))
     assert norm_rows(spark_rows(got)) == norm_rows(spark_rows(batch))
 
 
 def test_live_job_resumes_in_its_run_folder(spark, data_root, split_folder):  # noqa: F811
-    from loam.plans import live as live_jobs
-
     work = tempfile.mkdtemp(prefix="loam-resume-")
     src = os.path.join(split_folder, "feed_points.parquet")
     dst = os.path.join(work, "tables", "feed_points.parquet")
     parts = _parts(src)
     run = os.path.join(work, "run")
     _copy_parts(src, dst, parts[:2])
-    first = live_jobs.live_feed_summary(spark, os.path.join(work, "tables"), run=run).collect()
+    first = live.live_feed_summary(spark, os.path.join(work, "tables"), run=run).collect()
     _copy_parts(src, dst, parts[2:])
-    final = live_jobs.live_feed_summary(spark, os.path.join(work, "tables"), run=run)
+    final = live.live_feed_summary(spark, os.path.join(work, "tables"), run=run)
     want = duck_rows(live_sql.LIVE_FEED_SUMMARY_SQL, f"{data_root}/sf0.01", ["feed_points"])
     assert norm_rows(spark_rows(final)) == norm_rows(want)
     assert sum(r["received"] for r in first) < sum(r[1] for r in want)
