@@ -68,7 +68,7 @@ def _sets(batch: pa.RecordBatch):
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id, n_shingles, set_key, signature``; the last two are null without shingles."""
+    """Per row: ``doc_id, text_key, n_shingles, set_key, signature``; the last two are null without shingles."""
 
     def work(batch: pa.RecordBatch):
         for rows, values, first in _sets(batch):
@@ -77,9 +77,9 @@ def sketches(docs: DataFrame) -> DataFrame:
             signed = _signatures(values, first)
             offsets = np.concatenate([[0], np.cumsum(~bare)]) * COORDINATES
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32(), mask=np.append(bare, False)), pa.array(signed.ravel()))
-            yield pa.record_batch([rows.column("doc_id"), pa.array(counts, pa.int64()), pa.array(_set_keys(values, first), mask=bare), lists], ["doc_id", "n_shingles", "set_key", "signature"])
+            yield pa.record_batch([rows.column("doc_id"), rows.column("text_key"), pa.array(counts, pa.int64()), pa.array(_set_keys(values, first), mask=bare), lists], ["doc_id", "text_key", "n_shingles", "set_key", "signature"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, n_shingles long, set_key long, signature array<int>")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text"), work, "doc_id long, text_key long, n_shingles long, set_key long, signature array<int>")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -147,13 +147,8 @@ def _families(candidates: DataFrame) -> DataFrame:
     return dealt.select("node", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id, kept``.
-
-    ``component_id`` is the smallest ``doc_id`` that can be reached over links
-    of at least 85 % similarity; ``kept`` marks the one document of each
-    component that has it.
-    """
+def _labelled(docs: DataFrame) -> DataFrame:
+    """Per row: ``doc_id, text_key, n_shingles, label, component_id``; the last two are null for rows that can't be linked."""
     rows = checkpoint(sketches(docs))
     sets = rows.where("set_key is not null and doc_id is not null").groupBy(F.col("set_key").alias("node")).agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     families = checkpoint(_families(checkpoint(_candidates(sets))))
@@ -162,19 +157,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labels = connected_components(linked)
     nodes = sets.select("node", "doc_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = nodes.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    found = nodes.join(smallest, "label").select(F.col("node").alias("set_key"), "component_id")
-    return (
-        rows.drop("signature")
-        .join(found, "set_key", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
-        .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
-    )
+    found = nodes.join(smallest, "label").select(F.col("node").alias("set_key"), "label", "component_id")
+    own = lambda name: F.when(F.col("doc_id").isNotNull(), F.col(name)).alias(name)
+    return rows.drop("signature").join(found, "set_key", "left").select("doc_id", "text_key", "n_shingles", own("label"), own("component_id"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id, kept``.
+
+    ``component_id`` is the smallest ``doc_id`` that can be reached over links
+    of at least 85 % similarity; ``kept`` marks the one document of each
+    component that has it.
+    """
+    return _labelled(docs).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are kept, one document of each component, with all their columns."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each component, with all its columns, and every row that is linked with nothing.
+
+    The row with the smallest ``doc_id`` stays, among several texts of that
+    document the one with the smallest hash, and one of its copies.
+    """
+    texts = _labelled(docs).where("label is not null").groupBy("label", "doc_id", "text_key").agg(F.count("*").alias("copies"))
+    chosen = texts.groupBy("label").agg(F.min(F.struct("doc_id", "text_key")).alias("chosen"))
+    stays = F.col("chosen") == F.struct("doc_id", "text_key")
+    surplus = checkpoint(texts.join(chosen, "label").select(F.col("doc_id").alias("id"), F.col("text_key").alias("hash"), "copies", stays.alias("stays")).where("copies > 1 or not stays"))
+    same = (docs["doc_id"].cast("long") == surplus["id"]) & (F.xxhash64(docs["text"]) == surplus["hash"])
+    single = docs.join(surplus, same, "left_anti")
+    copied = docs.join(surplus.where("stays"), same, "left_semi")
+    return single.union(copied.dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

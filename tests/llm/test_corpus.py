@@ -12,11 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from loam.llm.components import connected_components
 from loam.llm.interpolation import score_documents
 from loam.llm.languages import keep_identified, predict_languages
 from loam.llm.leaks import drop_leaks, find_leaks
-from loam.llm.near_duplicates import near_duplicates
+from loam.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from loam.llm.packing import pack_documents, read_definition
 from loam.llm.pages import extract_text
 from loam.llm.quality import score_quality
@@ -71,6 +72,23 @@ def test_near_duplicates_match_brute_force(docs):
     assert len({root[k] for k in range(120, 124)}) == 1
 
 
+def test_one_row_of_each_component_stays(spark):
+    draw = random.Random(8)
+    a, b, c = (" ".join("".join(draw.choice(ENDINGS["en"]) for _ in range(3)) for _ in range(80)) for _ in range(3))
+    rows = [(1, a), (1, a), (2, b), (3, b + " end"), (3, c), (4, a), (5, ""), (None, a)]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert collections.Counter(tuple(r) for r in left) == collections.Counter([(1, a), (2, b), (3, c), (5, ""), (None, a)])
+
+
+def test_pipeline_keeps_a_repeated_row_once(spark, tmp_path):
+    rows = [r for r in made_up_documents()[:60] if len(r[1]) > 300]
+    spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).where(F.col("doc_id") == rows[0][0]).agg(F.sum("length")).first()[0]
+    assert packed == len(encoder.encode(rows[0][1], add_special_tokens=False).ids) + 1
+
+
 def test_repeats_match_brute_force(docs):
     data = {r[0]: (r[1] or "").encode() for r in made_up_documents()}
     windows = collections.Counter(x[k : k + 200] for i, x in data.items() if i is not None for k in range(len(x) - 199))
