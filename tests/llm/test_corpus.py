@@ -19,7 +19,7 @@ from loam.llm.languages import keep_identified, predict_languages
 from loam.llm.leaks import drop_leaks, find_leaks
 from loam.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from loam.llm.packing import pack_documents, read_definition
-from loam.llm.pages import extract_text
+from loam.llm.pages import blocks, extract_text
 from loam.llm.quality import score_quality
 from loam.llm.repeats import measure_repeats, remove_repeats
 from loam.llm.shards import assign_shards, pack
@@ -181,6 +181,21 @@ def test_pages(spark):
     assert found == {**{k: f"Only page {k} says {k} things like this" for k in range(3)}, 10: "A & B\n\none two three", 11: ""}
 
 
+@pytest.mark.parametrize("wrapper", ['div class="overflow-hidden"', 'div style="overflow:hidden"', 'div class="has-sidebar no-header"', 'div class="sidebar"', "form", 'div style="display: none"', 'div data-state="hidden"'])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_keep_their_article(wrapper, inner):
+    page = f'<body><{wrapper}><{inner}><header class="entry-header"><h1>Title</h1></header><h2 id="related-work">Related work</h2><p>Text</p></{inner}></{wrapper.split()[0]}>'
+    whole = inner != "div" or any(x in wrapper for x in ("overflow", "has-", "data-"))
+    expected = ["Title", "Related work", "Text"] if inner != "div" else ["Related work", "Text"]
+    assert [text for _, text in blocks(page)][-len(expected) :] == (expected if whole else [])
+
+
+@pytest.mark.parametrize("element", ["div hidden", 'div style="color:red;display:none"', 'div class="cookie-banner"', 'ul class="x social-links"', 'div id="comments"', 'nav class="menu"'])
+def test_boilerplate_in_articles_is_dropped(element):
+    page = f"<article><p>Text</p><{element}>more</{element.split()[0]}></article>"
+    assert blocks(page) == [(True, "Text")]
+
+
 def test_quality_learns_from_labels(spark):
     draw = random.Random(1)
     word = lambda: "".join(draw.choice("abcdefgh") for _ in range(7))
