@@ -12,7 +12,9 @@ aligns all candidates without sorting suffixes:
    that occur once are dropped.
 2. Occurrences of a core whose whole neighbourhood is equal are repeated
    throughout.  However many there are, one of them stands for all.
-3. Different neighbourhoods of a core are compared window by window.
+3. Different neighbourhoods of a core are compared window by window, all of a core
+   in one place.  A core with more than ``HOT_ROWS`` places is taken apart into its
+   windows first, which are dealt by their content and compared as a stream.
 
 Defined results: a null text is an empty one; texts shorter than ``LENGTH`` lose
 nothing; of exact copies every byte goes; rows that share a ``doc_id`` are cleaned
@@ -28,6 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +43,7 @@ STARTS = LENGTH - GRAM + 1
 SIDE = (LENGTH - GRAM) // 2
 CORE = LENGTH - SIDE
 GROUP_ROWS = 20_000
+HOT_ROWS = 20_000
 SLICE = 17
 CORES = "key long, around long, doc_id long, core int, low int, high int"
 """A core's content, its neighbourhood's, its place, and how far before it its windows start."""
@@ -81,11 +85,25 @@ def _find_cores(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbourhoods(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The bytes on both sides of each wanted core, padded at the ends of the text."""
+    """The bytes on both sides of each wanted core, padded at the ends of the text.
+
+    A hot core gives a row without sides for each of its windows instead, whose
+    key is the window's content and whose ``low`` and ``high`` are its place.
+    """
     keys, ids, cores, lows, highs, knowns, sides = [], [], [], [], [], [], []
     for doc_id, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), batch.column("wanted").to_pylist(), strict=True):
         data = bytes(SIDE) + (text or "").encode() + bytes(SIDE)
         for x in wanted:
+            if x["hot"]:
+                shifts = range(x["low"], x["high"] + 1)
+                own = x["key"].to_bytes(8, "little", signed=True)
+                begins = [x["core"] + SIDE - shift for shift in shifts]
+                keys += [int.from_bytes(hashlib.blake2b(data[a : a + LENGTH], digest_size=8, key=own + bytes([shift])).digest(), "little", signed=True) for a, shift in zip(begins, shifts, strict=True)]
+                lows += shifts
+                highs += shifts
+                for column, value in ((ids, doc_id), (cores, x["core"]), (knowns, x["known"]), (sides, None)):
+                    column += [value] * len(shifts)
+                continue
             keys.append(x["key"])
             ids.append(doc_id)
             cores.append(x["core"])
@@ -121,10 +139,30 @@ def _compare(rows: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([rows["doc_id"].combine_chunks().take(pa.array(row)), pa.array((core[row] - stop + 1).astype(np.int32)), pa.array((core[row] - first + LENGTH).astype(np.int32))], ["doc_id", "start", "stop"])
 
 
+def _compare_windows(rows: pa.Table) -> pa.RecordBatch:
+    """Stretches of single windows whose key the row before or after has too."""
+    key = rows["key"].to_numpy()
+    same = np.concatenate([[False], key[1:] == key[:-1], [False]])
+    hit = rows.filter(pa.array((same[1:] | same[:-1]) & ~rows["known"].to_numpy())).combine_chunks()
+    start = hit["core"].to_numpy() - hit["low"].to_numpy()
+    return pa.record_batch([pa.array(hit["doc_id"].to_numpy(), pa.int64()), pa.array(start, pa.int32()), pa.array(start + LENGTH, pa.int32())], ["doc_id", "start", "stop"])
+
+
 def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare rows that arrive sorted by key, some thousand at a time and never parting a key."""
+    """Compare rows that arrive sorted by key, some thousand at a time.
+
+    Rows with sides never part a key; of single windows only the last one is held.
+    """
     held: list[pa.RecordBatch] = []
+    last: list[pa.RecordBatch] = []
     for batch in batches:
+        single = batch.column("sides").is_null()
+        windows, batch = batch.filter(single), batch.filter(pc.invert(single))
+        if windows.num_rows:
+            yield _compare_windows(pa.Table.from_batches([*last, windows]))
+            last = [windows.slice(windows.num_rows - 1)]
+        if not batch.num_rows:
+            continue
         held.append(batch)
         if sum(x.num_rows for x in held) >= GROUP_ROWS:
             rows = pa.Table.from_batches(held).combine_chunks()
@@ -137,8 +175,8 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _compare(pa.Table.from_batches(held).combine_chunks())
 
 
-def repeated_stretches(docs: DataFrame) -> DataFrame:
-    """Stretches of ``docs(doc_id, text)`` covered by repeated windows: ``doc_id, start, stop`` in bytes; they may overlap."""
+def _candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stretches that are repeated throughout, and the neighbourhoods that are left to compare."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     cores = map_batches(texts, _find_cores, CORES)
     same = Window.partitionBy("key", "around")
@@ -149,8 +187,13 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         .where(F.col("all") > 1)
     )
     full = counted.where("copies > 1").select("doc_id", (F.col("core") - F.col("high")).alias("start"), (F.col("core") - F.col("low") + LENGTH).alias("stop"))
-    wanted = counted.where("all > copies and number = 1").groupBy("doc_id").agg(F.collect_list(F.struct("key", "core", "low", "high", (F.col("copies") > 1).alias("known"))).alias("wanted"))
-    sides = map_batches(texts.join(wanted, "doc_id"), _neighbourhoods, "key long, doc_id long, core int, low int, high int, known boolean, sides binary")
+    wanted = counted.where("all > copies and number = 1").groupBy("doc_id").agg(F.collect_list(F.struct("key", "core", "low", "high", (F.col("copies") > 1).alias("known"), (F.col("all") > HOT_ROWS).alias("hot"))).alias("wanted"))
+    return full, map_batches(texts.join(wanted, "doc_id"), _neighbourhoods, "key long, doc_id long, core int, low int, high int, known boolean, sides binary")
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches of ``docs(doc_id, text)`` covered by repeated windows: ``doc_id, start, stop`` in bytes; they may overlap."""
+    full, sides = _candidates(docs)
     found = sides.repartition("key").sortWithinPartitions("key").mapInArrow(_compare_groups, "doc_id long, start int, stop int")
     return full.union(found)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from loam.llm import repeats
 from loam.llm.components import connected_components
 from loam.llm.interpolation import score_documents
 from loam.llm.languages import keep_identified, predict_languages
@@ -89,7 +90,9 @@ def test_pipeline_keeps_a_repeated_row_once(spark, tmp_path):
     assert packed == len(encoder.encode(rows[0][1], add_special_tokens=False).ids) + 1
 
 
-def test_repeats_match_brute_force(docs):
+@pytest.mark.parametrize("hot_rows", [repeats.HOT_ROWS, 2])
+def test_repeats_match_brute_force(docs, monkeypatch, hot_rows):
+    monkeypatch.setattr(repeats, "HOT_ROWS", hot_rows)
     data = {r[0]: (r[1] or "").encode() for r in made_up_documents()}
     windows = collections.Counter(x[k : k + 200] for i, x in data.items() if i is not None for k in range(len(x) - 199))
     for row in measure_repeats(docs).collect():
@@ -103,6 +106,17 @@ def test_repeats_match_brute_force(docs):
     assert remove_repeats(docs).columns == docs.columns
 
 
+def test_neighbourhoods_of_a_common_core_are_not_gathered(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT_ROWS", 10)
+    draw = random.Random(3)
+    text = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    passage = text(230)
+    docs = spark.createDataFrame([(k, text(300) + passage + text(300)) for k in range(40)], "doc_id long, text string")
+    _, sides = repeats._candidates(docs)
+    assert sides.where("sides is not null").groupBy("key").count().where("count > 10").count() == 0
+    assert {(r.n_removed >= 230, r.n_spans) for r in measure_repeats(docs).collect()} == {(True, 1)}
+
+
 def test_packing_round_trip(docs):
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces = sorted(pack_documents(docs, read_definition()).collect(), key=lambda r: (r.sequence_id, r.offset))
