@@ -15,8 +15,8 @@ walks, among them words with few strangers after them; places with at least ``LE
 counts if the item can be turned into it with word edits of at most
 ``1 - SIMILARITY`` of the item's length.
 
-Words are runs of letters, digits and non-ASCII characters in lower case, so
-case, punctuation and line breaks do not hide a passage.  The items are a query set: they are taken in
+Words are runs of letters, digits and marks in lower case, so case, punctuation
+of any script, special spaces and line breaks do not hide a passage.  The items are a query set: they are taken in
 blocks of ``BLOCK_ITEMS``, each compared with all documents in one pass without a
 shuffle.
 
@@ -29,6 +29,8 @@ documents or items gives no row; other columns are ignored.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -53,6 +55,10 @@ BLOCK_ITEMS = 20_000
 CHUNK_CHARS = 2_000_000
 FILTER_BITS = 18
 GAPS = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
+# Characters beyond ASCII that stand between words, and invisible ones within words, such as soft hyphens.
+WIDE = [(chr(k), unicodedata.category(chr(k))) for k in (*range(128, 0x10000), *range(0x1F000, 0x20000))]
+WIDE_GAPS = re.compile("[" + "".join(x for x, kind in WIDE if kind[0] in "PZS" or kind == "Cc" or x == "\u200b") + "]+")
+INVISIBLE = re.compile("[" + "".join(x for x, kind in WIDE if kind == "Cf" and x != "\u200b") + "]+")
 FOUND = "array<struct<item_id: long, similarity: double, first_word: int>>"
 
 
@@ -66,9 +72,15 @@ def edits(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
+def _plain(text: str | None) -> str:
+    """The text in lower case, with plain spaces for all gaps beyond ASCII."""
+    text = (text or "").lower()
+    return text if text.isascii() else WIDE_GAPS.sub(" ", INVISIBLE.sub("", text))
+
+
 def spell(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, and where each text's words begin."""
-    found = words.split(*words.utf8(pa.array([(x or "").lower() for x in texts], pa.string())), GAPS)
+    found = words.split(*words.utf8(pa.array([_plain(x) for x in texts], pa.string())), GAPS)
     return found.hashes, found.first
 
 

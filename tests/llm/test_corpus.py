@@ -162,6 +162,14 @@ def test_leaks_survive_edits(spark, docs):
     assert {r.doc_id for r in find_leaks(docs, items).collect()} == {source[0]}
 
 
+@pytest.mark.parametrize("gap", ["\u00a0", "\u2014", "\u201d \u201c", "\u2019", "\u2026\u3000", "\u00ad \u200b"])
+def test_typography_does_not_hide_leaks(spark, gap):
+    words = "seven grey herons waited by the frozen canal until somebody opened the old lock gate".split()
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    copy = spark.createDataFrame([(1, "Before: \u201c" + gap.join(words) + "\u201d after")], "doc_id long, text string")
+    assert [(r.item_id, r.similarity) for r in find_leaks(copy, items).collect()] == [(7, 1.0)]
+
+
 def test_scores_match_counted_words(docs):
     texts = [(r[0], [*tokens(r[1]), 0]) for r in made_up_documents()]
     held_out = lambda k: k is not None and zlib.crc32(str(k).encode()) % 7 == 2
