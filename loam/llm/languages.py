@@ -10,6 +10,9 @@ The dictionaries come from a bounded sample: per language at most
 ``EXCERPT_CHARS`` characters from the middle of each.  Every text is then
 classified as a whole.
 
+A dictionary saves a bounded number of bytes, so long texts are encoded in
+pieces of ``PIECE_BYTES``, all of them, and the sizes are summed.
+
 ``score`` is the relative margin between the two smallest encodings, 0 to 1.
 A text is rejected if it is null or has no letter (the answer is then ``und``,
 with score 0), or if it has at least ``JUDGED_BYTES`` bytes and its margin is
@@ -37,6 +40,7 @@ from loam.llm.frames import documents
 SAMPLE_ROWS = 500
 EXCERPT_CHARS = 240
 LEVEL = 5
+PIECE_BYTES = 20_000
 JUDGED_BYTES = 256
 MIN_MARGIN = 0.002
 UNKNOWN = "und"
@@ -77,7 +81,8 @@ def identify(dictionaries: dict[str, bytes]) -> Callable[[Column], Column]:
         if text is None or not LETTER.search(text):
             return UNKNOWN, 0.0, True
         data = text.lower().encode()
-        sizes = sorted((len(c.compress(data)), k, lang) for k, (lang, c) in enumerate(compressors().items()))
+        pieces = [data[k : k + PIECE_BYTES] for k in range(0, len(data), PIECE_BYTES)]
+        sizes = sorted((sum(len(c.compress(x)) for x in pieces), k, lang) for k, (lang, c) in enumerate(compressors().items()))
         if not sizes:
             return UNKNOWN, 0.0, False
         margin = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0

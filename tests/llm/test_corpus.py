@@ -151,6 +151,15 @@ def test_languages(docs):
     assert keep_identified(docs).columns == docs.columns
 
 
+def test_long_texts_are_not_rejected_for_their_length(spark):
+    draw = random.Random(4)
+    known = {lang: ["".join(draw.choice(letters) for _ in range(draw.randint(2, 9))) for _ in range(1500)] for lang, letters in (("en", "abcdefghijklm"), ("de", "hijklmnopqrst"))}
+    text = lambda lang, n: " ".join(draw.choices(known[lang], k=n))
+    rows = [(k, text(lang, 60), lang) for k in range(200) for lang in [("en", "de")[k % 2]]] + [(1000, text("de", 700_000), None)]
+    found = predict_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("doc_id = 1000").first()
+    assert (found.lang_pred, found.rejected) == ("de", False)
+
+
 def test_leaks_survive_edits(spark, docs):
     source = max(made_up_documents()[:60], key=lambda r: len(r[1]))
     items = spark.createDataFrame([(7, source[1][:300]), (8, "too short"), (9, None), (None, "x")], "item_id long, text string")
