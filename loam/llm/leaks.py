@@ -16,12 +16,15 @@ counts if the item can be turned into it with word edits of at most
 ``1 - SIMILARITY`` of the item's length.
 
 Words are runs of letters, digits and marks in lower case, so case, punctuation
-of any script, special spaces and line breaks do not hide a passage.  The items are a query set: they are taken in
+of any script, special spaces and line breaks do not hide a passage.  In scripts
+without spaces every character is a word.  Items of fewer than ``LEAST_WORDS``
+words are too short for a walk; hashes of their whole word sequence, and of the
+sequences that the allowed edits leave, are looked up at every word.  The items are a query set: they are taken in
 blocks of ``BLOCK_ITEMS``, each compared with all documents in one pass without a
 shuffle.
 
-Defined results: null and empty texts hold no passage; items of fewer than
-``LEAST_WORDS`` words can't identify a passage and match nothing; of equal items
+Defined results: null and empty texts hold no passage; items without a word match
+nothing; an item of one common word is found wherever that word stands; of equal items
 each is reported; repeated documents are each reported; an empty table of
 documents or items gives no row; other columns are ignored.
 """
@@ -29,7 +32,6 @@ documents or items gives no row; other columns are ignored.
 from __future__ import annotations
 
 import math
-import re
 import unicodedata
 from collections.abc import Callable, Iterator
 
@@ -55,10 +57,9 @@ BLOCK_ITEMS = 20_000
 CHUNK_CHARS = 2_000_000
 FILTER_BITS = 18
 GAPS = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
-# Characters beyond ASCII that stand between words, and invisible ones within words, such as soft hyphens.
-WIDE = [(chr(k), unicodedata.category(chr(k))) for k in (*range(128, 0x10000), *range(0x1F000, 0x20000))]
-WIDE_GAPS = re.compile("[" + "".join(x for x, kind in WIDE if kind[0] in "PZS" or kind == "Cc" or x == "\u200b") + "]+")
-INVISIBLE = re.compile("[" + "".join(x for x, kind in WIDE if kind == "Cf" and x != "\u200b") + "]+")
+# Thai, Lao, Burmese, Khmer, Tai, Javanese, Japanese and Chinese.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA980, 0xA9FF), (0xAA60, 0xAA7F), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)]
+GAP, INVISIBLE, ALONE = 1, 2, 3
 FOUND = "array<struct<item_id: long, similarity: double, first_word: int>>"
 
 
@@ -72,10 +73,50 @@ def edits(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
+def _kinds() -> np.ndarray:
+    """For each character beyond ASCII whether it stands between words, is invisible within one (soft hyphens), or is a word."""
+    kinds = np.zeros(0x110000, dtype=np.uint8)
+    for low, high in UNSPACED:
+        kinds[low : high + 1] = ALONE
+    for k in (*range(128, 0x10000), *range(0x1F000, 0x20000)):
+        category = unicodedata.category(chr(k))
+        if category[0] in "PZS" or category == "Cc" or k == 0x200B:
+            kinds[k] = GAP
+        elif category == "Cf":
+            kinds[k] = INVISIBLE
+    return kinds
+
+
+KINDS = _kinds()
+
+
 def _plain(text: str | None) -> str:
-    """The text in lower case, with plain spaces for all gaps beyond ASCII."""
+    """The text in lower case, with plain spaces for all gaps beyond ASCII and around characters that are words."""
     text = (text or "").lower()
-    return text if text.isascii() else WIDE_GAPS.sub(" ", INVISIBLE.sub("", text))
+    if text.isascii():
+        return text
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+    kinds = KINDS[codes]
+    codes = np.where(kinds == GAP, np.uint32(32), codes)
+    if kinds.max() > GAP:
+        copies = np.array([1, 1, 0, 3])[kinds]
+        codes, ends = np.repeat(codes, copies), np.cumsum(copies)[kinds == ALONE]
+        codes[ends - 1] = codes[ends - 3] = 32
+    return codes.astype("<u4").tobytes().decode("utf-32-le")
+
+
+def _forms(size: int) -> Iterator[tuple[list[int], list[int], int]]:
+    """The ways in which a short item may stand in a text: places in the text, places in the item, and edits."""
+    whole = list(range(size))
+    yield whole, whole, 0
+    if 1 - 1 / size >= SIMILARITY:
+        for k in whole:
+            rest = whole[:k] + whole[k + 1 :]
+            yield whole[:-1], rest, 1
+            if 0 < k < size - 1:
+                yield rest, rest, 1
+            if k:
+                yield whole[:k] + [x + 1 for x in whole[k:]], whole, 1
 
 
 def spell(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,10 +132,12 @@ class Passages:
         hashed, first = spell([text for _, text in items])
         chosen = np.flatnonzero(np.diff(first) >= LEAST_WORDS)
         self.ids = [items[k][0] for k in chosen]
+        self.short_ids = np.array([item_id for item_id, _ in items], dtype=np.int64)
         self.vocabulary = np.unique(hashed)
         self.slots = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.slots[(self.vocabulary >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
         self.items = [self._symbols(hashed[first[k] : first[k + 1]]) for k in chosen]
+        self._learn_short(hashed, first)
         draw = np.random.default_rng(7)
         self.moves = draw.integers(0, 2, (REPEATS, STEPS, len(self.vocabulary) + 1), dtype=np.uint8)
         self.samples = [np.append(0, np.sort(draw.choice(np.arange(1, STEPS), SAMPLED - 1, replace=False))) for _ in range(REPEATS)]
@@ -108,6 +151,44 @@ class Passages:
             order = np.argsort(values, kind="stable")
             self.tables.append((values[order], at[order]))
 
+    def _learn_short(self, hashed: np.ndarray, first: np.ndarray) -> None:
+        """Sequences of the items that are too short for a walk, each form with its sorted hashes and their items."""
+        self.in_short = np.zeros(len(self.vocabulary) + 1, dtype=bool)
+        self.forms = []
+        for size in range(1, LEAST_WORDS):
+            owner = np.flatnonzero(np.diff(first) == size)
+            if len(owner):
+                table = self._symbols(hashed[(first[owner][:, None] + np.arange(size)).ravel()]).reshape(-1, size)
+                self.in_short[table] = True
+                for text_places, item_places, changed in _forms(size):
+                    value = np.zeros(len(owner), dtype=np.uint64)
+                    for k in item_places:
+                        value = mix(value + table[:, k].astype(np.uint64))
+                    order = np.argsort(value)
+                    self.forms.append((text_places, 1 - changed / size, value[order], owner[order]))
+
+    def _find_short(self, stream: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
+        """The short items in some texts, each once a text with its best similarity."""
+        starts = np.flatnonzero(self.in_short[stream]) if self.forms else []
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for places, likeness, values, owner in self.forms:
+            at, value = starts, np.zeros(len(starts), dtype=np.uint64)
+            for place in places:
+                symbol = stream[at + place - places[0]]
+                keep = self.in_short[symbol]
+                at, value = at[keep], mix(value[keep] + symbol[keep].astype(np.uint64))
+            low = np.searchsorted(values, value, "left")
+            hits = np.searchsorted(values, value, "right") - low
+            item = owner[np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())]
+            at = np.repeat(at, hits)
+            text = np.searchsorted(first, at, "right") - 1
+            _, once = np.unique(text * len(self.short_ids) + item, return_index=True)
+            for key in zip(text[once].tolist(), item[once].tolist(), (at - first[text])[once].tolist(), strict=True):
+                if best.get(key[:2], (0.0, 0))[0] < likeness:
+                    best[key[:2]] = likeness, key[2]
+        for (text, item), (likeness, word) in best.items():
+            yield text, int(self.short_ids[item]), likeness, word
+
     def _symbols(self, hashed: np.ndarray) -> np.ndarray:
         """The number of each word in the vocabulary, from 1, or 0."""
         result = np.zeros(len(hashed), dtype=np.int64)
@@ -139,6 +220,7 @@ class Passages:
         first = bounds + np.arange(len(bounds)) * STEPS
         stream = np.zeros(first[-1], dtype=np.int64)
         stream[np.arange(len(hashed)) + np.repeat(np.arange(len(texts)) * STEPS, np.diff(bounds))] = self._symbols(hashed)
+        yield from self._find_short(stream, first)
         known = np.concatenate([[0], np.cumsum(stream > 0)])
         starts = np.flatnonzero((stream[:-LEAST_WORDS] > 0) & (known[LEAST_WORDS:-1] - known[: -LEAST_WORDS - 1] >= LEAST_WORDS * (1 - 2 * (1 - SIMILARITY))))
         seen = []

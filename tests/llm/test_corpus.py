@@ -17,7 +17,7 @@ from loam.llm import repeats
 from loam.llm.components import connected_components
 from loam.llm.interpolation import score_documents
 from loam.llm.languages import keep_identified, predict_languages
-from loam.llm.leaks import drop_leaks, find_leaks
+from loam.llm.leaks import Passages, drop_leaks, edits, find_leaks
 from loam.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from loam.llm.packing import pack_documents, read_definition
 from loam.llm.pages import blocks, extract_text
@@ -179,6 +179,23 @@ def test_typography_does_not_hide_leaks(spark, gap):
     assert [(r.item_id, r.similarity) for r in find_leaks(copy, items).collect()] == [(7, 1.0)]
 
 
+def test_short_items_match_brute_force():
+    draw = random.Random(9)
+    line = lambda n: draw.choices("abcdef", k=n)
+    items = [(k, " ".join(line(1 + k % 7))) for k in range(70)]
+    texts = [" ".join(line(draw.randint(0, 25))) for _ in range(60)]
+    found = {(text, item): likeness for text, item, likeness, _ in Passages(items).find(texts)}
+    symbols = lambda x: np.array([ord(c) for c in x.split()], dtype=np.int64)
+    expected = {(t, k): 1 - edits(symbols(item), symbols(text)) / len(item.split()) for t, text in enumerate(texts) for k, item in items}
+    assert found == {pair: pytest.approx(likeness) for pair, likeness in expected.items() if likeness >= 0.8}
+
+
+def test_items_without_spaces_are_found(spark):
+    items = spark.createDataFrame([(1, "\u4e2d\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc\uff1f"), (2, "\u5929\u7a7a"), (3, "?!")], "item_id long, text string")
+    copy = spark.createDataFrame([(1, "\u8bf7\u95ee\u4e2d\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc\u5462"), (2, "\u84dd\u5929\u7a7a\u6c14"), (3, "?!")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(copy, items).collect()} == {(1, 1), (2, 2)}
+
+
 def test_scores_match_counted_words(docs):
     texts = [(r[0], [*tokens(r[1]), 0]) for r in made_up_documents()]
     held_out = lambda k: k is not None and zlib.crc32(str(k).encode()) % 7 == 2
