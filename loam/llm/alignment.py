@@ -7,7 +7,7 @@ are treated alike; an interval without a shared cut is a group.
 
 Neither tokenizer joins anything across a space that follows a word, so such
 spaces are shared cuts from the start.  Each distinct stretch between them is
-encoded and divided once per worker and then looked up.
+encoded and divided once per block of documents.
 
 Two tokens are linked where their bytes overlap.  A link's count tells how many
 links of the whole corpus join the same two ids, which ranks the partners of an
@@ -23,11 +23,11 @@ an empty table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
 import zlib
-from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -44,8 +44,9 @@ from loam.llm import words
 from loam.llm.frames import documents
 from loam.session import run_folder
 
-BLOCK_BYTES = 8 << 20
-CACHED_STRETCHES = 300_000
+BLOCK_BYTES = 4 << 20
+# How the byte-level tokenizer splits a text before it joins bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 # Rows of documents, and one row per block with the codes of its id pairs and how often each is linked.
 # A document's `places` point into the codes of its block.
@@ -55,103 +56,123 @@ B_IDS = (1 << 32) - 1
 
 
 class Tokenizers(NamedTuple):
-    """The definitions of a byte-level BPE tokenizer (A) and a sentencepiece model (B)."""
+    """The definitions of a byte-level BPE tokenizer (A), as ranked tokens, and a sentencepiece model (B)."""
 
-    a: str
+    a: bytes
     b: bytes
 
 
-def read_tokenizers(folder: str | None = None, a: str = "byte_bpe_50k.json", b: str = "piece_bpe_32k.model") -> Tokenizers:
+def read_tokenizers(folder: str | None = None, a: str = "byte_bpe_50k.tiktoken", b: str = "piece_bpe_32k.model") -> Tokenizers:
     """Read both from ``folder``, by default the one that TOKENIZER_DIR names."""
     folder = folder or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, a), encoding="utf-8") as first, open(os.path.join(folder, b), "rb") as second:
+    with open(os.path.join(folder, a), "rb") as first, open(os.path.join(folder, b), "rb") as second:
         return Tokenizers(first.read(), second.read())
 
 
-def shared_cuts(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """Divide two tokenizations, given as ascending token ends with the same last end, into groups.
+def shared_cuts(a: np.ndarray, b: np.ndarray, a_first: np.ndarray, b_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of A and of B whether a group ends with it.
 
-    Yields the groups in order, each as a range of A's tokens and one of B's.
+    ``a`` and ``b`` are the ascending ends of tokens, ``a_first`` and ``b_first``
+    where the tokens of each stretch begin.  All intervals are divided at once:
+    each looks for a common end from its middle outwards, until it has one or
+    is searched through and so is a group.
     """
-    open_intervals = [(0, len(a), 0, len(b))]
-    while open_intervals:
-        a_low, a_high, b_low, b_high = open_intervals.pop()
-        middle = (a_low + a_high - 1) // 2
-        for k in chain.from_iterable((middle - step, middle + 1 + step) for step in range(a_high - a_low)):
-            if a_low <= k < a_high - 1:
-                at = bisect_left(b, a[k], b_low, b_high)
-                if b[at] == a[k]:
-                    open_intervals += [(k + 1, a_high, at + 1, b_high), (a_low, k + 1, b_low, at + 1)]
-                    break
-        else:
-            yield a_low, a_high, b_low, b_high
-
-
-def overlaps(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
-    """The pairs of places whose tokens overlap, from ascending token ends with the same last end."""
-    i = j = 0
-    while i < len(a):
-        yield i, j
-        end = min(a[i], b[j])
-        i, j = i + (a[i] == end), j + (b[j] == end)
-
-
-class Stretch(NamedTuple):
-    """An aligned stretch of text; its tokens count only if they spell it."""
-
-    spelled: bool
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    codes: list[int]
-
-
-def byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves, the other bytes in order for the characters from U+0100 on.
-    """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    return {chr(x): x for x in plain} | {chr(0x100 + k): x for k, x in enumerate(sorted(set(range(256)) - set(plain)))}
+    cut_a, cut_b = np.zeros(len(a), dtype=bool), np.zeros(len(b), dtype=bool)
+    cut_a[a_first[1:] - 1] = cut_b[b_first[1:] - 1] = True
+    low, high = a_first[:-1], a_first[1:] - 1
+    while len(low):
+        middle, step = (low + high) // 2, 0
+        found = np.full(len(low), -1)
+        looking = np.flatnonzero(low < high)
+        while len(looking):
+            for place in (middle[looking] - step, middle[looking] + 1 + step):
+                inside = (place >= low[looking]) & (place < high[looking]) & (found[looking] < 0)
+                own, place = looking[inside], place[inside]
+                at = np.searchsorted(b, a[place])
+                common = b[at] == a[place]
+                found[own[common]], cut_b[at[common]] = place[common], True
+            step += 1
+            looking = looking[(found[looking] < 0) & ((middle[looking] - step >= low[looking]) | (middle[looking] + 1 + step < high[looking]))]
+        split = found >= 0
+        cut_a[found[split]] = True
+        low, high = np.concatenate([low[split], found[split] + 1]), np.concatenate([found[split], high[split]])
+    return cut_a, cut_b
+
+
+class Stretches(NamedTuple):
+    """Aligned stretches of text: numbers of tokens and groups, the groups in writing, and the codes of the linked ids."""
+
+    spelled: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    groups: list[str]
+    codes: np.ndarray
+
+
+class Vocabulary:
+    """The bytes of every token."""
+
+    def __init__(self, tokens: list[bytes]) -> None:
+        self.length = np.array([len(x) for x in tokens], dtype=np.int64)
+        self._first = np.cumsum(self.length) - self.length
+        self._data = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+
+    def spells(self, ids: np.ndarray, first: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether each stretch's ids (from ``first`` on) spell its bytes (from ``offsets`` on)."""
+        spelled = np.append(0, np.cumsum(self.length[ids]))[first]
+        same = np.diff(spelled) == np.diff(offsets)
+        written = self._data[ragged(self._first[ids], self.length[ids])]
+        at = ragged(spelled[:-1][same], np.diff(spelled)[same])
+        wrong = written[at] != data[ragged(offsets[:-1][same], np.diff(offsets)[same])]
+        wrong = np.append(0, np.cumsum(wrong))[np.append(0, np.cumsum(np.diff(offsets)[same]))]
+        same[same] = np.diff(wrong) == 0
+        return same
 
 
 class Aligner:
-    """Aligns stretches of text, keeping what it has aligned until ``CACHED_STRETCHES`` are reached."""
+    """Aligns stretches of text between two vocabularies."""
 
     def __init__(self, tokenizers: Tokenizers) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self._a = Tokenizer.from_str(tokenizers.a)
-        self._a.encode_special_tokens = True
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, tokenizers.a.splitlines())}
+        self._a = Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._b = SentencePieceProcessor(model_proto=tokenizers.b)
-        letters = byte_letters()
-        self._bytes_a = {k: bytes(letters.get(x, 0) for x in token) for token, k in self._a.get_vocab(with_added_tokens=False).items()}
+        self._spelled_a = Vocabulary(sorted(ranks, key=ranks.__getitem__))
         pieces = (self._b.id_to_piece(k) for k in range(self._b.get_piece_size()))
-        self._bytes_b = [bytes([int(x[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", x) else x.replace("▁", " ").encode() for x in pieces]
-        self._known: dict[int, Stretch] = {}
-
-    def _align(self, stretch: str, a: list[int]) -> Stretch:
-        b = self._b.encode(stretch[1:])
-        spelled_a, spelled_b = [self._bytes_a[x] for x in a], [self._bytes_b[x] for x in b]
-        if not b"".join(spelled_a) == b"".join(spelled_b) == stretch.encode():
-            return Stretch(False, 0, 0, 0, "", [])
-        ends_a, ends_b = (np.cumsum([len(x) for x in own]).tolist() for own in (spelled_a, spelled_b))
-        groups = [f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:l]))}" for i, j, k, l in shared_cuts(ends_a, ends_b)]
-        return Stretch(True, len(a), len(b), len(groups), ";".join(groups), [(a[i] << 32) + b[j] for i, j in overlaps(ends_a, ends_b)])
-
-    def __call__(self, hashes: np.ndarray, stretches: list[bytes]) -> list[Stretch]:
-        """Align stretches that begin with a space; ``hashes`` tells them apart."""
-        keys = hashes.tolist()
-        if len(self._known) > CACHED_STRETCHES:
-            self._known.clear()
-        new = [k for k, key in enumerate(keys) if key not in self._known]
-        texts = [stretches[k].decode() for k in new]
-        for k, text, encoded in zip(new, texts, self._a.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self._known[keys[k]] = self._align(text, encoded.ids)
-        return [self._known[key] for key in keys]
+        self._spelled_b = Vocabulary([bytes([int(x[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", x) else x.replace("▁", " ").encode() for x in pieces])
+        most = max(len(self._spelled_a.length), len(self._spelled_b.length))
+        self._written = [f"{k}{mark}" for k in range(most) for mark in ",|;"]
+
+    def __call__(self, stretches: list[bytes]) -> Stretches:
+        """Align distinct stretches, each of which begins with a space."""
+        texts = [x.decode() for x in stretches]
+        a, a_first = flat([self._a.encode_ordinary(x) for x in texts])
+        b, b_first = flat(self._b.encode([x[1:] for x in texts], num_threads=1))
+        data, offsets = np.frombuffer(b"".join(stretches), dtype=np.uint8), np.append(0, np.cumsum([len(x) for x in stretches], dtype=np.int64))
+        spelled = self._spelled_a.spells(a, a_first, data, offsets) & self._spelled_b.spells(b, b_first, data, offsets)
+        a, b = a[np.repeat(spelled, np.diff(a_first))], b[np.repeat(spelled, np.diff(b_first))]
+        n_a, n_b = np.diff(a_first) * spelled, np.diff(b_first) * spelled
+        kept_a, kept_b = np.append(0, np.cumsum(n_a[spelled])), np.append(0, np.cumsum(n_b[spelled]))
+
+        ends_a, ends_b = np.cumsum(self._spelled_a.length[a]), np.cumsum(self._spelled_b.length[b])
+        cut_a, cut_b = shared_cuts(ends_a, ends_b, kept_a, kept_b)
+        # Each end of a token closes one stretch of bytes that a single pair of tokens covers.
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        ends = ends[np.append(ends[1:] != ends[:-1], True)[: len(ends)]]
+        codes = (a[np.searchsorted(ends_a, ends)] << 32) + b[np.searchsorted(ends_b, ends)]
+        bounds = np.append(0, np.cumsum(np.diff(offsets) * spelled))
+        n_links, n_groups = np.diff(np.searchsorted(ends, bounds, side="right")), np.diff(np.searchsorted(ends_a[cut_a], bounds, side="right"))
+
+        group_a, group_b = np.cumsum(cut_a) - cut_a, np.cumsum(cut_b) - cut_b
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        marked = np.concatenate([3 * a + cut_a, 3 * b + 2 * cut_b])[order]
+        written = list(map(self._written.__getitem__, marked.tolist()))
+        stops = np.append(0, np.cumsum(n_a + n_b)).tolist()
+        return Stretches(spelled, n_a, n_b, n_groups, n_links, ["".join(written[i:j]) for i, j in zip(stops[:-1], stops[1:], strict=True)], codes)
 
 
 _loaded: dict[int, Aligner] = {}
@@ -159,7 +180,7 @@ _loaded: dict[int, Aligner] = {}
 
 def aligner(tokenizers: Tokenizers) -> Aligner:
     """This worker's aligner, loaded once."""
-    key = zlib.crc32(tokenizers.b, zlib.crc32(tokenizers.a.encode()))
+    key = zlib.crc32(tokenizers.b, zlib.crc32(tokenizers.a))
     if key not in _loaded:
         _loaded[key] = Aligner(tokenizers)
     return _loaded[key]
@@ -185,37 +206,41 @@ def ragged(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(stop[-1] if len(stop) else 0) + np.repeat(first - stop + lengths, lengths)
 
 
+def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists end to end, and where each begins."""
+    first = np.append(0, np.cumsum([len(x) for x in lists], dtype=np.int64))
+    return np.fromiter(chain.from_iterable(lists), dtype=np.int64, count=int(first[-1])), first
+
+
 def align_block(doc_ids: pa.Array, data: np.ndarray, offsets: np.ndarray, align: Aligner) -> Iterator[dict[str, pa.Array]]:
     """The columns of ``ALIGNED`` for a group of texts that begin with an added space, then those of its block row."""
     starts = stretch_starts(data, offsets)
     ends = np.append(starts[1:], len(data))[: len(starts)]
-    hashes, sample, kind = np.unique(words.RangeHash(data)(starts, ends), return_index=True, return_inverse=True)
+    _, sample, kind = np.unique(words.RangeHash(data)(starts, ends), return_index=True, return_inverse=True)
     raw = data.tobytes()
-    found = align(hashes, [raw[a:b] for a, b in zip(starts[sample].tolist(), ends[sample].tolist(), strict=True)])
-    number = lambda values: np.array(values, dtype=np.int64)
+    found = align([raw[a:b] for a, b in zip(starts[sample].tolist(), ends[sample].tolist(), strict=True)])
 
     # A text with a stretch that its tokens don't spell has none at all.
     doc = np.repeat(np.arange(len(doc_ids)), np.diff(np.searchsorted(starts, offsets)))
-    broken = np.isin(np.arange(len(doc_ids)), doc[number([not x.spelled for x in found])[kind] > 0])
-    kind, doc = kind[~broken[doc]], doc[~broken[doc]]
+    whole = np.ones(len(doc_ids), dtype=bool)
+    whole[doc[~found.spelled[kind]]] = False
+    kind, doc = kind[whole[doc]], doc[whole[doc]]
     first = np.searchsorted(doc, np.arange(len(doc_ids) + 1))
-    total = lambda values: np.diff(np.append(0, np.cumsum(number(values)[kind]))[first])
+    total = lambda values: np.diff(np.append(0, np.cumsum(values[kind]))[first])
 
     # The block's distinct id pairs, and which of them each text links how often.
-    lengths = number([len(x.codes) for x in found])
-    codes, place = np.unique(np.fromiter(chain.from_iterable(x.codes for x in found), dtype=np.int64), return_inverse=True)
-    links = place[ragged((np.cumsum(lengths) - lengths)[kind], lengths[kind])]
-    pairs, times = np.unique(np.repeat(doc, lengths[kind]) * (len(codes) + 1) + links, return_counts=True)
+    codes, place = np.unique(found.codes, return_inverse=True)
+    links = place[ragged((np.cumsum(found.n_links) - found.n_links)[kind], found.n_links[kind])]
+    pairs, times = np.unique(np.repeat(doc, found.n_links[kind]) * (len(codes) + 1) + links, return_counts=True)
     bounds = pa.array(np.searchsorted(pairs, np.arange(len(doc_ids) + 1) * (len(codes) + 1)), pa.int32())
-    groups = [x.groups for x in found]
-    spelled = (";".join(map(groups.__getitem__, kind[a:b].tolist())) for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True))
+    written = ("".join(map(found.groups.__getitem__, kind[a:b].tolist()))[:-1] for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True))
     yield {
         "doc_id": doc_ids,
-        "n_a": total([x.n_a for x in found]),
-        "n_b": total([x.n_b for x in found]),
-        "n_groups": total([x.n_groups for x in found]),
-        "n_links": total(lengths),
-        "groups_sha256": pa.array([hashlib.sha256(x.encode()).hexdigest() if x else "" for x in spelled]),
+        "n_a": total(found.n_a),
+        "n_b": total(found.n_b),
+        "n_groups": total(found.n_groups),
+        "n_links": total(found.n_links),
+        "groups_sha256": pa.array([hashlib.sha256(x.encode()).hexdigest() if x else "" for x in written]),
         "places": pa.ListArray.from_arrays(bounds, pa.array(pairs % (len(codes) + 1), pa.int32())),
         "times": pa.ListArray.from_arrays(bounds, pa.array(times, pa.int64())),
     }
