@@ -24,41 +24,60 @@ the texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loam.llm.frames import checkpoint, documents
+from loam.llm import words
+from loam.llm.frames import checkpoint, documents, map_batches
+from loam.session import run_folder
 
 MIN_DOCS = 10
 MOST_TERMS = (1 << 31) - 1
 TOP_TERMS = 10
-# Runs of letters: ASCII letters and every character beyond ASCII.
-GAPS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# A term is a run of ASCII letters and bytes of characters beyond ASCII.
+GAPS = np.ones(256, dtype=bool)
+GAPS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 # A mark that every document gets, so that a vocabulary is never empty. No term holds a space.
 MARK = " "
 COUNTS = "lang string, source string, term string, n long"
 
 
-def terms(text: str) -> Column:
-    """The terms of a text in order, and the mark."""
-    words = F.split(F.translate(text, CAPITALS, SMALL), GAPS)
-    return F.concat(F.filter(words, lambda word: word != ""), F.array(F.lit(MARK)))
+def split_terms(docs: DataFrame, langs: list[str]) -> DataFrame:
+    """The terms of each text of ``langs`` in order and the mark, stored by language, so that each is read alone."""
+    spark = docs.sparkSession
+
+    def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in words.chunks(batch["text"]):
+            found = words.split(data, offsets, GAPS)
+            letters = pa.py_buffer(np.ascontiguousarray(found.data[~GAPS[found.data]]))
+            ends = np.append(0, np.cumsum(found.ends - found.starts)).astype(np.int32)
+            terms = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), letters)
+            lists = pa.ListArray.from_arrays(pa.array(found.first, pa.int32()), terms)
+            yield pa.RecordBatch.from_pydict({"number": batch["number"][rows], "source": batch["source"][rows], "terms": lists})
+
+    path = run_folder(spark, "source_terms")
+    number = F.array_position(F.array(*map(F.lit, langs)), F.col("lang")).cast("int") - 1
+    split = map_batches(docs.select(number.alias("number"), "source", "text").where("number >= 0"), work, "number int, source string, terms array<string>")
+    split.write.partitionBy("number").parquet(path)
+    return spark.read.schema("source string, terms array<string>, number int").parquet(path).withColumn("terms", F.array_append("terms", F.lit(MARK)))
 
 
-def count_terms(docs: DataFrame, lang: str, min_docs: int) -> DataFrame:
+def count_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     """How often each source of one language has each kept term."""
-    own = docs.where(F.col("lang") == lang).select("source", terms("text").alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_docs), vocabSize=MOST_TERMS).fit(own)
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_docs), vocabSize=MOST_TERMS)
+    # Which terms are kept depends on the documents that have them, not on how often.
+    model = vectorizer.fit(docs.select(F.array_distinct("terms").alias("terms")))
     counts = F.unwrap_udt("counts")
     entries = F.explode(F.arrays_zip(counts["indices"].alias("place"), counts["values"].alias("n")))
-    sums = model.transform(own).select("source", entries.alias("entry")).groupBy("source", "entry.place").agg(F.sum("entry.n").cast("long").alias("n"))
+    sums = model.transform(docs).select("source", entries.alias("entry")).groupBy("source", "entry.place").agg(F.sum("entry.n").cast("long").alias("n"))
     vocabulary = docs.sparkSession.createDataFrame(pa.table({"place": range(len(model.vocabulary)), "term": model.vocabulary}))
-    return sums.join(vocabulary.where(F.col("term") != MARK), "place").select(F.lit(lang).alias("lang"), "source", "term", "n")
+    return sums.join(vocabulary.where(F.col("term") != MARK), "place").select("source", "term", "n")
 
 
 def probability(count: Column, total: Column, kept: Column) -> Column:
@@ -82,7 +101,9 @@ def compare_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int =
     docs = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")))
     sizes = docs.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("docs"))
     langs = [row["lang"] for row in sizes.groupBy("lang").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).orderBy("lang").collect()]
-    counts = checkpoint(reduce(DataFrame.unionByName, [count_terms(docs, lang, min_docs) for lang in langs], spark.createDataFrame([], COUNTS)))
+    split = split_terms(docs, langs) if langs else None
+    by_lang = [count_terms(split.where(F.col("number") == number), min_docs).withColumn("lang", F.lit(lang)) for number, lang in enumerate(langs)]
+    counts = checkpoint(reduce(DataFrame.unionByName, by_lang, spark.createDataFrame([], COUNTS)))
 
     whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
     langs = whole.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count(F.lit(1)).alias("kept"))
