@@ -27,7 +27,7 @@ from loam.sources import views
 from loam.sources.daylog import append_once
 from loam.sources.tables import read_table, stream_table
 from loam.streaming import feeds as feed_streams
-from loam.streaming import live, refresh, stateful
+from loam.streaming import live, plants, refresh, stateful
 from loam.streaming.runner import drain, upsert_writer
 
 
@@ -230,3 +230,11 @@ def live_sensor_status(
     _drain_batches(heartbeats, lambda df, batch_id: refresh.refresh_heartbeat_marks(df, batch_id, run, timeout_us), run)
     changes = marked_changes(views.read_latest(spark, f"{run}/marks", ["sensor_id", "seq"], MARKS_SCHEMA), timeout_us)
     return changes if as_of is None else changes.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp"))
+
+
+def live_plant_state(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
+    """Each registered plant's current state from the broker's messages, with archive, quarantine and alerts beside it."""
+    prepare(spark)
+    run = run or run_folder(spark, "live_plant_state")
+    plants.watch_plants(stream_table(spark, folder, "feed_messages", max_files_per_trigger), lambda: read_table(spark, folder, "sensors"), run, once=True)
+    return plants.plant_states(spark, run, read_table(spark, folder, "sensors"))

@@ -1,5 +1,6 @@
 """Live jobs on tables whose files arrive out of time order, with a restart between them."""
 
+import math
 import os
 import shutil
 
@@ -8,10 +9,11 @@ from conftest import norm_rows, spark_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loam.functions.calibration import moisture_percent
 from loam.operators import logs
 from loam.operators.status import status_changes
 from loam.plans import live
-from loam.streaming import feeds, live as aggregates
+from loam.streaming import feeds, live as aggregates, plants
 
 FILES = 5
 ORDERS = {"newest first": [5, 4, 3, 2, 1], "mixed": [3, 5, 1, 4, 2]}
@@ -69,6 +71,38 @@ def test_no_row_is_too_late(spark, data_root, timed_files, tmp_path, name, order
     assert norm_rows(spark_rows(got.select(*want.columns))) == norm_rows(spark_rows(want))
 
 
+@pytest.mark.parametrize("order", ORDERS)
+def test_plant_states_do_not_depend_on_arrival(spark, data_root, timed_files, tmp_path, order):
+    folder, run = str(tmp_path / "tables"), str(tmp_path / "run")
+    table = f"{folder}/feed_messages.parquet"
+    shutil.copytree(f"{data_root}/sf0.001", folder, ignore=lambda _, names: [x for x in names if x != "sensors.parquet"])
+    arrive(timed_files / "feed_messages", table, ORDERS[order][:3], 0)
+    live.live_plant_state(spark, folder, 1, run)
+    arrive(timed_files / "feed_messages", table, ORDERS[order][3:], 3)
+    found = {row.sensor_id: row for row in live.live_plant_state(spark, folder, 1, run).collect()}
+
+    messages = archived(spark.read.parquet(f"{data_root}/sf0.001/feed_messages.parquet"))
+    # The partition is the last tie-break; the sample has none that needs it.
+    readings = messages.collect()
+    sensors = {row.sensor_id: row for row in spark.read.parquet(f"{folder}/sensors.parquet").collect()}
+    assert set(found) == {row.sensor_id for row in readings} & set(sensors) and found
+    for sensor_id, state in found.items():
+        own = [row for row in readings if row.sensor_id == sensor_id]
+        latest = max(own, key=lambda row: (row.ts, row.seq))
+        moisture = [row.moisture for row in own if row.day == latest.day and not math.isnan(row.moisture)]
+        percent = spark.range(1).select(moisture_percent(F.lit(latest.moisture), F.lit(sensors[sensor_id].raw_min), F.lit(sensors[sensor_id].raw_max))).first()[0]
+        alert = sensors[sensor_id].notify and percent is not None and percent < sensors[sensor_id].notify_below
+        assert tuple(state)[1:] == (latest.ts, None if math.isnan(latest.temperature) else latest.temperature, percent, min(moisture, default=None), max(moisture, default=None), alert)
+    assert spark.read.parquet(f"{run}/archive").count() == len(readings)
+
+    # Published alerts alternate between raised and cleared, and the last one agrees with the state.
+    published = {}
+    for row in plants.plant_alerts(spark, run).orderBy("batch_id").collect():
+        assert row.active != published.get(row.sensor_id, False)
+        published[row.sensor_id] = row.active
+    assert {k for k, active in published.items() if active and k in found} == {k for k, state in found.items() if state.alert}
+
+
 def test_each_closed_window_is_published_once(spark, timed_files, tmp_path):
     folder, run = str(tmp_path / "tables"), str(tmp_path / "run")
     table = f"{folder}/feed_messages.parquet"
