@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loam.operators import logs
+from loam.operators import alerts, logs, series
 from loam.operators.status import MARKS_SCHEMA, marked_changes
 from loam.plans.common import prepare as prepare_batch
 from loam.plans.logs import append_events
@@ -27,12 +27,11 @@ from loam.sources import views
 from loam.sources.daylog import append_once
 from loam.sources.tables import read_table, stream_table
 from loam.streaming import feeds as feed_streams
-from loam.streaming import live, plants, refresh, stateful
+from loam.streaming import live, plants, refresh
 from loam.streaming.runner import drain, upsert_writer
 
 
-# Files taken per micro-batch: bounds each micro-batch, and with it each
-# key's rows handed to the stateful per-key functions.
+# Files taken per micro-batch: bounds each micro-batch.
 MAX_FILES_PER_TRIGGER = 64
 
 
@@ -41,12 +40,16 @@ def prepare(spark: SparkSession) -> None:
     use_rocksdb_state(spark)
 
 
-def _upsert_run(updates: DataFrame, folder: str) -> None:
-    drain(upsert_writer(updates, lambda df, batch_id: views.upsert_batch(df, batch_id, f"{folder}/view")), f"{folder}/checkpoint")
+def _upsert_run(updates: DataFrame, folder: str, keys: list[str], schema: str) -> DataFrame:
+    """Drain changed rows into a view, and return the newest row per key."""
+    drain(upsert_writer(updates, lambda df, batch_id: views.upsert_batch(df, batch_id, f"{folder}/view", keys, schema)), f"{folder}/checkpoint")
+    return views.read_latest(updates.sparkSession, f"{folder}/view", keys, schema)
 
 
-def _refresh_run(readings: DataFrame, folder: str, grain: str, compute: Callable[[DataFrame], DataFrame]) -> None:
-    _drain_batches(readings, lambda df, batch_id: refresh.refresh_sensor_periods(df, batch_id, folder, grain, compute), folder)
+def _refresh_run(readings: DataFrame, folder: str, grain: str, compute: Callable[[DataFrame], DataFrame], keys: list[str], schema: str) -> DataFrame:
+    """Drain readings into the view of what ``compute`` makes of each sensor's periods, and return the newest row per key."""
+    _drain_batches(readings, lambda df, batch_id: refresh.refresh_sensor_periods(df, batch_id, folder, grain, compute, keys, schema), folder)
+    return views.read_latest(readings.sparkSession, f"{folder}/view", keys, schema)
 
 
 def _drain_batches(rows: DataFrame, sink: Callable[[DataFrame, int], None], folder: str) -> None:
@@ -64,32 +67,28 @@ def live_snapshot(spark: SparkSession, folder: str, max_files_per_trigger: int |
     """Per sensor and UTC day the live snapshot kept current from the reading stream."""
     prepare(spark)
     run = run or run_folder(spark, "live_snapshot")
-    _refresh_run(stream_table(spark, folder, "readings", max_files_per_trigger), run, "day", live.snapshot_updates)
-    return views.read_latest(spark, f"{run}/view", ["sensor_id", "day"], live.SNAPSHOT_SCHEMA)
+    return _refresh_run(stream_table(spark, folder, "readings", max_files_per_trigger), run, "day", live.snapshot_updates, ["sensor_id", "day"], live.SNAPSHOT_SCHEMA)
 
 
 def live_rollup(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
     """Per sensor and UTC hour the moisture rollup kept current from the reading stream."""
     prepare(spark)
     run = run or run_folder(spark, "live_rollup")
-    _refresh_run(stream_table(spark, folder, "readings", max_files_per_trigger), run, "hour", live.hourly_rollup_updates)
-    return views.read_latest(spark, f"{run}/view", ["sensor_id", "hour_start"], live.HOURLY_ROLLUP_SCHEMA)
+    return _refresh_run(stream_table(spark, folder, "readings", max_files_per_trigger), run, "hour", live.hourly_rollup_updates, ["sensor_id", "hour_start"], live.HOURLY_ROLLUP_SCHEMA)
 
 
 def live_daily_rollup(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
     """Per sensor and UTC date the moisture rollup kept current from the reading stream."""
     prepare(spark)
     run = run or run_folder(spark, "live_daily_rollup")
-    _refresh_run(stream_table(spark, folder, "readings", max_files_per_trigger), run, "day", live.daily_rollup_updates)
-    return views.read_latest(spark, f"{run}/view", ["sensor_id", "day"], live.DAILY_ROLLUP_SCHEMA)
+    return _refresh_run(stream_table(spark, folder, "readings", max_files_per_trigger), run, "day", live.daily_rollup_updates, ["sensor_id", "day"], live.DAILY_ROLLUP_SCHEMA)
 
 
 def live_feed_summary(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
     """Per feed the received count and last alert flag kept current from the feed stream."""
     prepare(spark)
     run = run or run_folder(spark, "live_feed_summary")
-    _upsert_run(live.feed_summary_updates(stream_table(spark, folder, "feed_points", max_files_per_trigger)), run)
-    return views.read_latest(spark, f"{run}/view", ["feed_id"], live.FEED_SUMMARY_SCHEMA)
+    return _upsert_run(live.feed_summary_updates(stream_table(spark, folder, "feed_points", max_files_per_trigger)), run, ["feed_id"], live.FEED_SUMMARY_SCHEMA)
 
 
 def live_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
@@ -97,8 +96,7 @@ def live_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     prepare(spark)
     run = run or run_folder(spark, "live_alerts")
     updates = live.alert_updates(stream_table(spark, folder, "readings", max_files_per_trigger), read_table(spark, folder, "sensors"))
-    _upsert_run(updates, run)
-    return views.read_latest(spark, f"{run}/view", ["sensor_id"], live.ALERT_SCHEMA)
+    return _upsert_run(updates, run, ["sensor_id"], live.ALERT_SCHEMA)
 
 
 def moving_average_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
@@ -179,12 +177,21 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+PASSED_SCHEMA = "sensor_id bigint, seq bigint, ts timestamp, moisture double, temperature double"
+
+
 def live_monotonic_readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
-    """Per sensor the readings passed on because they are newer than all passed before."""
+    """Per sensor the readings passed on because they are newer than all passed before.
+
+    A file that comes late can hold readings that were sent early, and these
+    decide about later ones.  So the stream only gathers the readings, and
+    which of them pass is worked out, in sending order, when the result is read.
+    """
     prepare(spark)
     run = run or run_folder(spark, "live_monotonic_readings")
-    _append_run(stateful.monotonic_readings(stream_table(spark, folder, "readings", max_files_per_trigger)), run)
-    return _read_batches(spark, f"{run}/out", stateful.MONOTONIC_SCHEMA)
+    columns = [column.split()[0] for column in PASSED_SCHEMA.split(", ")]
+    _append_run(stream_table(spark, folder, "readings", max_files_per_trigger).select(*columns), run)
+    return series.accept_monotonic(_read_batches(spark, f"{run}/out", PASSED_SCHEMA), "sensor_id", columns)
 
 
 def live_admit_waterings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
@@ -198,16 +205,22 @@ def live_admit_waterings(spark: SparkSession, folder: str, max_files_per_trigger
     return decisions
 
 
+TIMELINE_SCHEMA = "feed_id string, seq bigint, ts timestamp, value double, threshold double"
+
+
 def live_feed_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
-    """Each streamed feed point judged against the threshold in force at its time."""
+    """Each streamed feed point judged against the threshold in force at its time.
+
+    Points and threshold changes are gathered by one query, whichever comes
+    first, and judged when the result is read, so no change is ever too late.
+    """
     prepare(spark)
     run = run or run_folder(spark, "live_feed_alerts")
-    judged = stateful.feed_alerts_live(
-        stream_table(spark, folder, "feed_points", max_files_per_trigger),
-        stream_table(spark, folder, "thresholds", max_files_per_trigger),
-    )
-    _append_run(judged, run)
-    return views.read_latest(spark, f"{run}/out", ["feed_id", "seq"], stateful.ALERT_SCHEMA)
+    points, changes = (stream_table(spark, folder, name, max_files_per_trigger) for name in ("feed_points", "thresholds"))
+    _append_run(points.select("feed_id", "seq", "ts", "value").unionByName(changes.select("feed_id", "seq", "ts", "threshold"), allowMissingColumns=True), run)
+    timeline = _read_batches(spark, f"{run}/out", TIMELINE_SCHEMA)
+    is_change = F.col("threshold").isNotNull()
+    return alerts.alerts_asof(timeline.where(~is_change), timeline.where(is_change))
 
 
 def live_sensor_status(

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loam.operators.logs import ADMIT_SCHEMA, admit_waterings
-from loam.operators.status import heartbeat_marks, neighbourhoods
+from loam.operators.status import MARKS_SCHEMA, heartbeat_marks, neighbourhoods
 from loam.sources import views
 from loam.sources.daylog import append_day_batch, read_day_log, touched_days
 
 
-def refresh_sensor_periods(batch: DataFrame, batch_id: int, run: str, grain: str, compute: Callable[[DataFrame], DataFrame]) -> None:
+def refresh_sensor_periods(batch: DataFrame, batch_id: int, run: str, grain: str, compute: Callable[[DataFrame], DataFrame], keys: list[str], schema: str) -> None:
     """Compute the periods (``grain``: hour or day) of each sensor that the new readings fall into again."""
     spark = batch.sparkSession
     readings = batch.select("sensor_id", "seq", "ts", "moisture", "temperature", F.to_date("ts").alias("day"))
@@ -30,7 +30,7 @@ def refresh_sensor_periods(batch: DataFrame, batch_id: int, run: str, grain: str
     touched = batch.select("sensor_id", period).distinct()
     log = read_day_log(spark, f"{run}/rows", readings.schema, touched_days(readings, F.array("day")))
     again = log.select("*", period).join(touched, ["sensor_id", "_period"], "left_semi")
-    views.upsert_batch(compute(again), batch_id, f"{run}/view")
+    views.upsert_batch(compute(again), batch_id, f"{run}/view", keys, schema)
 
 
 def refresh_heartbeat_marks(batch: DataFrame, batch_id: int, run: str, timeout_us: int) -> None:
@@ -44,7 +44,7 @@ def refresh_heartbeat_marks(batch: DataFrame, batch_id: int, run: str, timeout_u
     first, last = (F.to_date(F.timestamp_micros(F.unix_micros("ts") + F.lit(offset))) for offset in (-8 * timeout_us, 8 * timeout_us))
     log = read_day_log(spark, f"{run}/rows", beats.schema, touched_days(beats, F.sequence(first, last)))
     again = log.select("*", F.explode(near).alias("_near")).join(touched, ["sensor_id", "_near"], "left_semi")
-    views.upsert_batch(heartbeat_marks(again, timeout_us), batch_id, f"{run}/marks")
+    views.upsert_batch(heartbeat_marks(again, timeout_us), batch_id, f"{run}/marks", ["sensor_id", "seq"], MARKS_SCHEMA)
 
 
 def refresh_decisions(requests: DataFrame, batch_id: int, run: str) -> None:
@@ -63,7 +63,7 @@ def refresh_decisions(requests: DataFrame, batch_id: int, run: str) -> None:
     log = spark.read.schema(requests.schema).parquet(f"{run}/requests").dropDuplicates(["sensor_id", "seq"])
     later = F.col("_start").isNull() | (F.struct("ts", "seq") >= F.col("_start"))
     again = log.join(start, "sensor_id").where(later).select("sensor_id", "seq", "ts", "seconds")
-    views.upsert_batch(admit_waterings(again), batch_id, f"{run}/decisions")
+    views.upsert_batch(admit_waterings(again), batch_id, f"{run}/decisions", ["sensor_id", "seq"], ADMIT_SCHEMA)
 
 
 def read_decisions(spark, run: str, before: int | None = None) -> DataFrame:

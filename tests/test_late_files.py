@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loam.functions.calibration import moisture_percent
-from loam.operators import logs
+from loam.operators import alerts, logs, series
 from loam.operators.status import status_changes
 from loam.plans import live
 from loam.streaming import feeds, live as aggregates, plants
@@ -31,6 +31,7 @@ JOBS = {
     "archive": (live.archive_readings, "feed_messages", "timestamp", archived),
     "moving average": (live.moving_average_feed, "feed_messages", "timestamp", lambda m: feeds.moving_average(feeds.moving_average_parts(m))),
     "sensor status": (live.live_sensor_status, "heartbeats", "ts", status_changes),
+    "monotonic readings": (live.live_monotonic_readings, "readings", "ts", lambda r: series.accept_monotonic(r, "sensor_id", ["sensor_id", "seq", "ts", "moisture", "temperature"])),
     "waterings": (live.live_admit_waterings, "device_commands", "ts", lambda c: logs.admit_waterings(logs.watering_requests(c))),
 }
 
@@ -71,6 +72,18 @@ def test_no_row_is_too_late(spark, data_root, timed_files, tmp_path, name, order
     assert norm_rows(spark_rows(got.select(*want.columns))) == norm_rows(spark_rows(want))
 
 
+@pytest.mark.parametrize("late", ["feed_points", "thresholds"])
+def test_points_and_thresholds_may_come_in_any_order(spark, data_root, tmp_path, late):
+    folder, run, sample = str(tmp_path / "tables"), str(tmp_path / "run"), f"{data_root}/sf0.001"
+    tables = {name: spark.read.parquet(f"{sample}/{name}.parquet") for name in ("feed_points", "thresholds")}
+    for after, half in ((True, "ts >= '2026-03-09'"), (False, "ts < '2026-03-09'")):
+        for name, table in tables.items():
+            if name == late or after:
+                (table.where(half) if name == late else table).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        found = live.live_feed_alerts(spark, folder, 1, run)
+    assert norm_rows(spark_rows(found)) == norm_rows(spark_rows(alerts.alerts_asof(*tables.values())))
+
+
 @pytest.mark.parametrize("order", ORDERS)
 def test_plant_states_do_not_depend_on_arrival(spark, data_root, timed_files, tmp_path, order):
     folder, run = str(tmp_path / "tables"), str(tmp_path / "run")
