@@ -142,14 +142,15 @@ FROM k
 
 
 def compact_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The reading archive rewritten with each delivered message once, published as a new version."""
+    """The reading archive with each delivered message once: every day's files are replaced by compacted ones."""
     from loam.session import run_folder
     from loam.sources import archive
 
     prepare(spark)
     path = run_folder(spark, "compact_archive")
-    archive.publish_compacted(table(spark, folder, "readings"), path)
-    return archive.read_archive(spark, path).select(*archive.READING_COLUMNS)
+    archive.append_delivery(table(spark, folder, "readings").select(*archive.READING_COLUMNS), path)
+    archive.compact_days(spark, path)
+    return archive.read_archive(spark, path)
 
 
 COMPACT_ARCHIVE_SQL = "SELECT DISTINCT ON (sensor_id, seq) sensor_id, seq, ts, value, moisture, temperature FROM readings"
