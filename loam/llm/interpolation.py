@@ -28,10 +28,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.llm import words
-from loam.llm.frames import checkpoint, documents
+from loam.llm.frames import documents
+from loam.session import run_folder
 
 PARTS, HELD_OUT, TUNED = 7, 2, 3
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 CONTEXTS = 40
 ITERATIONS = 60
 END, START = np.uint64(1), np.uint64(2)
@@ -139,7 +140,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     bits = min(20, math.ceil(math.log2(blocks * PARTS)))
     rows = docs.select(doc_id.cast("long"), "text").withColumn("block", _block(doc_id, blocks))
     asked = rows.groupBy("block").applyInArrow(_ask(bits), COUNTS)
-    replies = checkpoint(asked.groupBy("bucket").applyInArrow(_answer, REPLIES))
+    # Most counts are small: compressed files take a fraction of a checkpoint's space.
+    path = run_folder(docs.sparkSession, "word_counts")
+    asked.groupBy("bucket").applyInArrow(_answer, REPLIES).write.option("compression", "zstd").parquet(path)
+    replies = docs.sparkSession.read.parquet(path)
     known = replies.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
     tokens, types = known["tokens"] or 0, known["types"] or 0
 
