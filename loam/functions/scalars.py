@@ -115,3 +115,16 @@ def was_watered(count: ColumnOrName) -> Column:
 def json_row(*cols: ColumnOrName) -> Column:
     """A row as JSON object text, NULL members written as ``null``, no white space."""
     return F.to_json(F.struct(*[col(c) for c in cols]), {"ignoreNullFields": "false"})
+
+
+def json_value(text: ColumnOrName) -> Column:
+    """The JSON value that ``text`` is, as a variant; NULL if it isn't exactly one.
+
+    The parser stops after the first value and would overlook what follows.  So
+    the text is parsed as the only element of an array and as the only member of
+    an object: no text but a single value fits into both.
+    """
+    t = col(text)
+    element = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"value":'), t, F.lit("}")))
+    return F.when(element.isNotNull() & member.isNotNull(), F.try_variant_get(element, "$[0]", "variant"))

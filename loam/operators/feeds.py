@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loam.functions.frames import POINT_SCHEMA_ID, decode_frames, safe_timestamp_millis
+from loam.functions.scalars import json_value
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -41,13 +42,12 @@ def relay_json(messages: DataFrame) -> DataFrame:
 def json_points(messages: DataFrame) -> DataFrame:
     """Points sent as JSON text: objects with a numeric ``value`` and an integer ``timestamp``."""
     text = F.col("value").cast("string")
-    v = F.try_parse_json(text)
-    whole = F.regexp_replace(text, r"^\s+|\s+$", "").rlike(r"(?s)^\{.*\}$")
+    v = json_value(text)
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     vtype = F.schema_of_variant(F.try_variant_get(v, "$.value", "variant"))
     ttype = F.schema_of_variant(F.try_variant_get(v, "$.timestamp", "variant"))
     numeric = vtype.isin(*_INTEGRAL, "FLOAT", "DOUBLE") | vtype.startswith("DECIMAL")
-    usable = F.coalesce(whole & is_obj & numeric & ttype.isin(*_INTEGRAL), F.lit(False))
+    usable = F.coalesce(is_obj & numeric & ttype.isin(*_INTEGRAL), F.lit(False))
     parsed = messages.select("topic", "partition", "offset", usable.alias("_ok"), v.alias("_v")).where("_ok")
     ms = F.try_variant_get(F.col("_v"), "$.timestamp", "bigint")
     return parsed.select(

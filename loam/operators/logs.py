@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loam.functions.scalars import json_value
 from loam.operators.chains import admit_by_chains, longest_history
 from loam.operators.joins import dimension
 from loam.operators.ordered import SEQ_BUCKET, TARGET_BUCKET_ROWS, max_before, seq_bucket
@@ -203,12 +204,11 @@ def classify_feed_commands(commands: DataFrame) -> DataFrame:
     are both JSON strings.  Parsing goes through Spark's variant type, which
     keeps the JSON type of each member.
     """
-    v = F.try_parse_json(F.col("payload"))
-    whole_object = _strip_ws(F.col("payload")).rlike(r"(?s)^\{.*\}$")
+    v = json_value("payload")
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     cmd_is_str = F.schema_of_variant(F.try_variant_get(v, "$.command", "variant")) == "STRING"
     feed_is_str = F.schema_of_variant(F.try_variant_get(v, "$.feedId", "variant")) == "STRING"
-    usable = F.coalesce(whole_object & is_obj & cmd_is_str & feed_is_str, F.lit(False))
+    usable = F.coalesce(is_obj & cmd_is_str & feed_is_str, F.lit(False))
     command = F.try_variant_get(v, "$.command", "string")
     kind = (
         F.when(~usable, F.lit("invalid"))

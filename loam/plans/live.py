@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from loam.operators import alerts, logs, series
 from loam.operators.status import MARKS_SCHEMA, marked_changes
 from loam.plans.common import prepare as prepare_batch
-from loam.plans.logs import append_events
 from loam.session import run_folder, use_rocksdb_state
 from loam.sources import views
 from loam.sources.daylog import append_once
@@ -104,7 +103,8 @@ def moving_average_feed(spark: SparkSession, folder: str, max_files_per_trigger:
 
     Each micro-batch stores what it adds to its windows; readers merge the
     parts, so messages count in whatever order their files arrive.  The
-    framed message of a window goes to the outbox once, when the window has closed.
+    framed message of a window goes to the outbox when the window has ended,
+    and once more if a late message changes it.
     """
     prepare(spark)
     run = run or run_folder(spark, "moving_average_feed")
@@ -120,14 +120,16 @@ def moving_average_feed(spark: SparkSession, folder: str, max_files_per_trigger:
 
 
 def publish_windows(averages: DataFrame, outbox: str) -> None:
-    """Add the framed messages of closed windows that the outbox does not hold yet."""
+    """Publish the framed messages of ended windows that are new, and again those that late messages have changed.
+
+    Each publication is one ``batch_id`` of the outbox; a window's newest message counts.
+    """
+    spark = averages.sparkSession
     messages = feed_streams.derived_messages(feed_streams.closed_windows(averages))
-    try:
-        sent = averages.sparkSession.read.schema(messages.schema).parquet(outbox).select("topic", "window_start")
-        messages = messages.join(sent, ["topic", "window_start"], "left_anti").select(*messages.columns)
-    except AnalysisException:
-        pass  # nothing published yet
-    messages.write.mode("append").parquet(outbox)
+    keys, schema = ["topic", "window_start"], "topic string, key binary, value binary, window_start timestamp"
+    sent = views.read_latest(spark, outbox, keys, schema)
+    changed = messages.join(sent.select(*keys, "value"), [*keys, "value"], "left_anti").select(*messages.columns)
+    views.upsert_batch(changed, max(views.numbered_folders(spark, outbox, "batch_id"), default=-1) + 1, outbox, keys, schema)
 
 
 def archive_readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
@@ -195,13 +197,17 @@ def live_monotonic_readings(spark: SparkSession, folder: str, max_files_per_trig
 
 
 def live_admit_waterings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, run: str | None = None) -> DataFrame:
-    """Valve decisions from the command stream, with completed waterings appended to the event log."""
+    """Valve decisions from the command stream, with the completed waterings published beside them.
+
+    A late request can turn an acceptance into a rejection, so the event log is
+    published as a new version, without the waterings that were withdrawn.
+    """
     prepare(spark)
     run = run or run_folder(spark, "live_admit_waterings")
     requests = logs.watering_requests(stream_table(spark, folder, "device_commands", max_files_per_trigger))
     _drain_batches(requests, lambda df, batch_id: refresh.refresh_decisions(df, batch_id, run), run)
     decisions = refresh.read_decisions(spark, run)
-    append_events(logs.watering_events(decisions), f"{run}/events")
+    views.publish_view(logs.watering_events(decisions), f"{run}/events")
     return decisions
 
 

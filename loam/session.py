@@ -17,7 +17,7 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def tune(spark: SparkSession) -> None:
-    """Turn on adaptive execution (skew splitting, partition coalescing).
+    """Turn on adaptive execution (skew splitting, partition coalescing) and lenient JSON.
 
     These are session settings a job may rely on; they are safe defaults on a
     cluster as well as in local mode.
@@ -25,6 +25,8 @@ def tune(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Devices may repeat a member of a JSON message; the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -100,9 +100,8 @@ def moving_average(parts: DataFrame) -> DataFrame:
 
 
 def closed_windows(averages: DataFrame) -> DataFrame:
-    """Windows that no further message can reach: a later window has begun when they end."""
-    newest = averages.agg(F.max("window_start").alias("_newest"))
-    return averages.join(F.broadcast(newest), F.col("window_end") <= F.col("_newest")).drop("_newest")
+    """Windows that have ended by now."""
+    return averages.where(F.col("window_end") <= F.current_timestamp())
 
 
 def derived_messages(windows: DataFrame) -> DataFrame:

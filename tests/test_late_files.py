@@ -13,6 +13,7 @@ from loam.functions.calibration import moisture_percent
 from loam.operators import alerts, logs, series
 from loam.operators.status import status_changes
 from loam.plans import live
+from loam.sources import views
 from loam.streaming import feeds, live as aggregates, plants
 
 FILES = 5
@@ -116,16 +117,35 @@ def test_plant_states_do_not_depend_on_arrival(spark, data_root, timed_files, tm
     assert {k for k, active in published.items() if active and k in found} == {k for k, state in found.items() if state.alert}
 
 
-def test_each_closed_window_is_published_once(spark, timed_files, tmp_path):
+def test_published_windows_stay_true_after_late_messages(spark, timed_files, tmp_path):
     folder, run = str(tmp_path / "tables"), str(tmp_path / "run")
     table = f"{folder}/feed_messages.parquet"
-    arrive(timed_files / "feed_messages", table, [2, 1, 3], 0)
-    live.moving_average_feed(spark, folder, 1, run)
-    arrive(timed_files / "feed_messages", table, [5, 4], 3)
-    averages = live.moving_average_feed(spark, folder, 1, run)
-    sent = [tuple(row) for row in spark.read.parquet(f"{run}/outbox").select("topic", "window_start").collect()]
-    closed = feeds.closed_windows(averages).select(F.concat("feed_id", F.lit("_avg")), "window_start")
-    assert sorted(sent) == sorted(tuple(row) for row in closed.collect())
+    messages = spark.read.parquet(*(str(timed_files / "feed_messages" / str(number)) for number in range(1, FILES + 1)))
+    # Made up: a late second message in each window, with the body of the topic's message before it.
+    body = F.lag("value").over(Window.partitionBy("topic").orderBy("offset"))
+    for sent in (messages, messages.withColumn("value", body).withColumn("offset", F.col("offset") + 1_000_000)):
+        sent.write.mode("append").parquet(table)
+        averages = live.moving_average_feed(spark, folder, 1, run)
+    outbox = spark.read.parquet(f"{run}/outbox")
+    keys = ["topic", "window_start"]
+    newest = outbox.groupBy(*keys).agg(F.max_by("value", "batch_id").alias("value"))
+    expected = feeds.derived_messages(averages)
+    assert norm_rows(spark_rows(newest)) == norm_rows(spark_rows(expected.select(*keys, "value")))
+    assert outbox.groupBy(*keys).count().where("count > 1").count() > 0
+    assert outbox.groupBy(*keys, "value").count().where("count > 1").count() == 0
+
+
+def test_withdrawn_waterings_leave_the_event_log(spark, tmp_path):
+    folder, run = str(tmp_path / "tables"), str(tmp_path / "run")
+
+    def request(seq, second):
+        rows = spark.sql(f"SELECT 1L AS sensor_id, {seq}L AS seq, timestamp'2026-03-02 00:00:{second}' AS ts, 'qv7RW30' AS raw")
+        rows.write.mode("append").parquet(f"{folder}/device_commands.parquet")
+        live.live_admit_waterings(spark, folder, run=run)
+        return [row.request_seq for row in views.read_view(spark, f"{run}/events").collect()]
+
+    assert request(2, "20") == [2]
+    assert request(1, "10") == [1]
 
 
 def test_status_as_of_leaves_out_what_has_not_happened(spark, tmp_path):

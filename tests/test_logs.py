@@ -7,7 +7,9 @@ from conftest import duck_rows, norm_rows, spark_rows, utc
 
 from loam.operators import logs as ops
 from loam.operators.chains import admit_by_chains
+from loam.operators.feeds import json_points
 from loam.plans import logs
+from loam.session import tune
 
 TABLES = ["probe_dumps", "device_commands", "feed_commands", "device_events", "event_types"]
 
@@ -30,6 +32,30 @@ def test_log_job_matches_sql(spark, data_root, job, sql, which):
     assert got == want
 
 
+# Made-up payloads: text after the object, brackets that close the parser's own, and repeated members.
+PAYLOADS = [
+    ('{"command": "startProducer", "feedId": "a"}', "start"),
+    (' {"command": "startProducer", "feedId": "a", "x": 1, "x": 2}\n', "start"),
+    ('{"command": "startProducer", "feedId": "a"} {"x": 1}', "invalid"),
+    ('{"command": "startProducer", "feedId": "a"}, {"x": 1}', "invalid"),
+    ('{"command": "startProducer", "feedId": "a"}] [{"x": 1}', "invalid"),
+    ('{"command": "startProducer", "feedId": "a"}} {"x": {"y": 1}', "invalid"),
+    ('[{"command": "startProducer", "feedId": "a"}]', "invalid"),
+    ("", "invalid"),
+    (None, "invalid"),
+]
+
+
+def test_payloads_are_exactly_one_object(spark):
+    tune(spark)
+    commands = spark.createDataFrame([(k, None, payload) for k, (payload, _) in enumerate(PAYLOADS)], "seq long, ts timestamp, payload string")
+    assert [row.kind for row in ops.classify_feed_commands(commands).orderBy("seq").collect()] == [kind for _, kind in PAYLOADS]
+    points = [('{"value": 1.5, "timestamp": 7, "x": 1, "x": 2}', 1), ('{"value": 1.5, "timestamp": 7} {}', 0)]
+    for text, n in points:
+        message = spark.createDataFrame([("f", 0, 0, text.encode())], "topic string, partition int, offset long, value binary")
+        assert json_points(message).count() == n
+
+
 def brute_admit(rows):
     """Reference replay of the valve: one request at a time per sensor."""
     out = []
