@@ -3,12 +3,15 @@
     python -m loam nightly --folder TABLES --views VIEWS [--as-of TIME]
     python -m loam hourly  --folder TABLES [--as-of TIME]
     python -m loam live    --folder TABLES --job live_snapshot [--run PATH]
+    python -m loam watch   --folder TABLES --run PATH [--servers BROKERS]
 
 ``nightly`` is meant for a daily schedule at 00:01: it publishes the daily
 report and its JSON form as new view versions.  ``hourly`` prints the hourly
 report of each sensor as JSON, newest hour first.  ``live`` drains one of
 the live jobs over what has arrived and shows its result; with ``--run`` it
-resumes from, and keeps, its checkpoint and views in that folder.  Without ``--as-of`` the current time is used.
+resumes from, and keeps, its checkpoint and views in that folder.  ``watch``
+keeps archive, plant states and alerts current until it is stopped, from the
+message brokers if given and otherwise from the stored messages.  Without ``--as-of`` the current time is used.
 """
 
 from __future__ import annotations
@@ -19,6 +22,10 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from loam.plans import live, reports
+from loam.sources.broker import read_broker
+from loam.sources.tables import read_table, stream_table
+from loam.streaming.feeds import READINGS_TOPIC
+from loam.streaming.plants import watch_plants
 
 LIVE_JOBS = {
     "live_snapshot": live.live_snapshot,
@@ -32,6 +39,7 @@ LIVE_JOBS = {
     "live_sensor_status": live.live_sensor_status,
     "moving_average_feed": live.moving_average_feed,
     "archive_readings": live.archive_readings,
+    "live_plant_state": live.live_plant_state,
 }
 
 
@@ -53,6 +61,10 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--folder", required=True)
     run.add_argument("--job", required=True, choices=sorted(LIVE_JOBS))
     run.add_argument("--run", default=None)
+    watch = sub.add_parser("watch")
+    watch.add_argument("--folder", required=True)
+    watch.add_argument("--run", required=True)
+    watch.add_argument("--servers", default=None)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"loam-{args.cmd}").getOrCreate()
@@ -62,6 +74,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.cmd == "hourly":
         for row in reports.hourly_report_json(spark, args.folder, args.as_of or _now()).toLocalIterator():
             print(row["sensor_id"], row["report"])
+    elif args.cmd == "watch":
+        live.prepare(spark)
+        messages = read_broker(spark, args.servers, [READINGS_TOPIC]) if args.servers else stream_table(spark, args.folder, "feed_messages")
+        watch_plants(messages, lambda: read_table(spark, args.folder, "sensors"), args.run).awaitTermination()
     else:
         LIVE_JOBS[args.job](spark, args.folder, run=args.run).show(20, truncate=False)
 
