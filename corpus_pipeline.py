@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loam.llm.frames import documents
+from loam.llm.frames import documents, use_small_batches
 from loam.llm.languages import keep_identified
 from loam.llm.leaks import drop_leaks
 from loam.llm.near_duplicates import drop_near_duplicates
@@ -23,26 +23,31 @@ from loam.sources.tables import read_table
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised."""
+    use_small_batches(spark)
     return keep_identified(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long strings that they share with others."""
+    use_small_batches(spark)
     return remove_repeats(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
+    use_small_batches(spark)
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the training sequences."""
+    use_small_batches(spark)
     return pack_documents(docs, read_definition())
 
 

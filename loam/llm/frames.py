@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -22,6 +23,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 1,000 rows instead of 10,000, as one text may be very long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers live on after their task, while others need it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_batches(frame: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch] | pa.RecordBatch], schema: str) -> DataFrame:
     """Run ``work`` on every Arrow batch of ``frame``; it returns one batch or yields several."""
 
@@ -30,5 +44,6 @@ def map_batches(frame: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.R
             if batch.num_rows:
                 done = work(batch)
                 yield from [done] if isinstance(done, pa.RecordBatch) else done
+        release_memory()
 
     return frame.mapInArrow(run, schema)

@@ -35,7 +35,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loam.llm.frames import documents
+from loam.llm.frames import documents, release_memory
 
 SAMPLE_ROWS = 500
 EXCERPT_CHARS = 240
@@ -44,6 +44,7 @@ PIECE_BYTES = 20_000
 JUDGED_BYTES = 256
 MIN_MARGIN = 0.002
 UNKNOWN = "und"
+# Letters, and numerals such as fractions, which str.isalpha tells apart.
 LETTER = re.compile(r"[^\W\d_]")
 HELD_OUT_OF, HELD_OUT = 4, 2
 
@@ -78,7 +79,7 @@ def identify(dictionaries: dict[str, bytes]) -> Callable[[Column], Column]:
         return loaded
 
     def classify(text: str | None) -> tuple[str, float, bool]:
-        if text is None or not LETTER.search(text):
+        if text is None or not any(x.group().isalpha() for x in LETTER.finditer(text)):
             return UNKNOWN, 0.0, True
         data = text.lower().encode()
         pieces = [data[k : k + PIECE_BYTES] for k in range(0, len(data), PIECE_BYTES)]
@@ -89,7 +90,9 @@ def identify(dictionaries: dict[str, bytes]) -> Callable[[Column], Column]:
         return sizes[0][2], margin, len(data) >= JUDGED_BYTES and margin < MIN_MARGIN
 
     def answers(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([classify(x) for x in texts], columns=["lang_pred", "score", "rejected"])
+        found = pd.DataFrame([classify(x) for x in texts], columns=["lang_pred", "score", "rejected"])
+        release_memory()
+        return found
 
     answers.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
     return F.pandas_udf(answers, "lang_pred string, score double, rejected boolean")

@@ -42,7 +42,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.llm import words
-from loam.llm.frames import documents
+from loam.llm.frames import documents, release_memory
 from loam.llm.words import mix
 from loam.sources.tables import read_table
 
@@ -262,6 +262,7 @@ def _finder(items: list[tuple[int, str]]) -> Callable[[Column], Column]:
             rows = np.flatnonzero(chars == chunk)
             for row, item_id, likeness, word in built[0].find([texts.iloc[k] for k in rows]):
                 result[rows[row]].append({"item_id": item_id, "similarity": likeness, "first_word": word})
+        release_memory()
         return pd.Series(result)
 
     find.__annotations__ = {"texts": pd.Series, "return": pd.Series}

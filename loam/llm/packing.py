@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from loam.llm.frames import documents
+from loam.llm.frames import documents, release_memory
 from loam.llm.tokens import tokenizer
 
 WINDOWS = (4096, 2048, 1024, 512)
@@ -109,6 +109,9 @@ def pack_documents(docs: DataFrame, definition: str) -> DataFrame:
             yield rows(fill_windows(pieces, last=False))
             known = {x[1]: known[x[1]] for x in pieces}
         yield rows(fill_windows(pieces, last=True))
+        encoder.clear()
+        known.clear()
+        release_memory()
 
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(run, SCHEMA)
 

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loam.llm import words
-from loam.llm.frames import documents, map_batches
+from loam.llm.frames import documents, map_batches, release_memory
 
 LENGTH = 200
 GRAM = 32
@@ -173,6 +173,8 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             held = rows.slice(cut).to_batches()
     if held:
         yield _compare(pa.Table.from_batches(held).combine_chunks())
+    held.clear()
+    release_memory()
 
 
 def _candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from loam.llm import words
 
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 400_000
 
 
 class WordTokenizer:
@@ -28,9 +28,10 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = [x.content for x in self._tokenizer.get_added_tokens_decoder().values()]
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget all words."""
         self._hashes = np.zeros(0, dtype=np.uint64)
         self._first = np.zeros(0, dtype=np.int64)
         self._length = np.zeros(0, dtype=np.int64)
@@ -59,7 +60,7 @@ class WordTokenizer:
             found = words.split(data, offsets)
             distinct, sample, inverse = np.unique(found.hashes, return_index=True, return_inverse=True)
             if len(self._hashes) + len(distinct) > CACHED_WORDS:
-                self._clear()
+                self.clear()
             new = self._find(distinct) < 0
             if new.any():
                 raw = found.data.tobytes()

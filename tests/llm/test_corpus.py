@@ -221,6 +221,12 @@ def test_fingerprints_follow_edits(spark, docs):
     assert [(r.a, r.b) for r in alike_pairs(sets).collect()] == [(1, 2)]
 
 
+def test_numerals_have_no_language(spark, docs):
+    odd = spark.createDataFrame([(900, "½ ² ①", "en"), (901, "½ Liter der Zeitung", "de")], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in predict_languages(docs.select("doc_id", "text", "lang").union(odd)).collect()}
+    assert found[900] == "und" and found[901] != "und"
+
+
 def test_pages(spark):
     foot = "<div><p>All rights of this made up site are reserved by its owner</p></div>"
     pages = [(k, f"http://site.example/{k}", f"<body><div class='menu'>Menu</div><div>Only page {k} says {k} things like this</div>{foot}") for k in range(3)]
