@@ -9,7 +9,7 @@ from loam.functions.calibration import low_moisture_message, mirror_moisture, mo
 from loam.functions.scalars import alert_value, clamp_threshold, is_above, quantize
 from loam.operators.dedup import once_per_point, once_per_reading
 from loam.operators.joins import dimension
-from loam.operators.ordered import TARGET_BUCKET_ROWS, last_in_force, max_before, with_time_buckets
+from loam.operators.ordered import last_in_force, max_before, with_time_buckets
 
 
 def threshold_alert(points: DataFrame, threshold: float = 0.0) -> DataFrame:
@@ -40,14 +40,14 @@ def feed_summary(points: DataFrame, threshold: float = 0.0) -> DataFrame:
     )
 
 
-def alerts_asof(points: DataFrame, thresholds: DataFrame, default: float = 0.0, keep_value: bool = False, bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
+def alerts_asof(points: DataFrame, thresholds: DataFrame, default: float = 0.0, keep_value: bool = False, buckets: int | None = None) -> DataFrame:
     """Judge each point against the threshold in force for its feed at its time.
 
     The threshold in force is the feed's change with the greatest ``(ts, seq)``
     at or before the point; a change at the same instant applies.  Points and
     changes are put on one timeline per feed ordered by ``(ts, kind, seq)``
     with changes first on ties, and the last change is carried forward with
-    a two-level scan over time buckets sized to each feed's density, so a
+    a two-level scan over buckets of about equally many rows, so a
     busy feed is spread over many tasks rather than sorted in one.
     """
     pts = once_per_point(points.select("feed_id", "seq", "ts", "value")).select(
@@ -56,7 +56,7 @@ def alerts_asof(points: DataFrame, thresholds: DataFrame, default: float = 0.0,
     chg = thresholds.select(
         "feed_id", "ts", F.lit(0).alias("kind"), "seq", F.lit(None).cast("double").alias("value"), F.col("threshold").alias("change")
     )
-    timeline = with_time_buckets(pts.unionByName(chg), ["feed_id"], F.unix_micros("ts"), target_rows=bucket_rows)
+    timeline = with_time_buckets(pts.unionByName(chg), ["feed_id"], ["ts", "kind", "seq"], buckets)
     judged = last_in_force(timeline, ["feed_id"], ["ts", "kind", "seq"], F.col("_tb"), "change", "_in_force")
     return judged.where(F.col("kind") == 1).select(
         "feed_id",
@@ -104,7 +104,7 @@ def low_moisture_alert(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     return active.select("sensor_id", "seq", "ts", "percent", low_moisture_message("percent").alias("message"))
 
 
-def alert_episodes(judged: DataFrame, bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
+def alert_episodes(judged: DataFrame, buckets: int | None = None) -> DataFrame:
     """Contiguous runs of alerting points per feed, in time order (raised ... cleared).
 
     ``judged`` has ``feed_id``, ``seq``, ``ts``, ``alert`` and ``value``.  A run
@@ -115,7 +115,7 @@ def alert_episodes(judged: DataFrame, bucket_rows: int = TARGET_BUCKET_ROWS) ->
     time, number of points and peak value (NaN ignored).
     """
     rows = judged.select("feed_id", "seq", "ts", "value", "alert").withColumn("_key", F.struct("ts", "seq", "alert"))
-    rows = with_time_buckets(rows, ["feed_id"], F.unix_micros("ts"), target_rows=bucket_rows)
+    rows = with_time_buckets(rows, ["feed_id"], ["ts", "seq"], buckets)
     prev = max_before(rows, ["feed_id"], ["ts", "seq"], F.col("_tb"), "_key", "_prev")
     starts = prev.withColumn("_start", F.when(F.col("alert") & ~F.coalesce(F.col("_prev.alert"), F.lit(False)), F.struct("ts", "seq")))
     owned = last_in_force(starts, ["feed_id"], ["ts", "seq"], F.col("_tb"), "_start", "_run")

@@ -7,7 +7,7 @@ parse uses ``try_`` casts, and a row that does not fit gets a verdict.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loam.functions.scalars import json_value
-from loam.operators.chains import admit_by_chains, longest_history
 from loam.operators.joins import dimension
-from loam.operators.ordered import SEQ_BUCKET, TARGET_BUCKET_ROWS, max_before, seq_bucket
+from loam.operators.ordered import SEQ_BUCKET, last_in_force, max_before, seq_bucket, with_time_buckets
 
 # ---------------------------------------------------------------- probe dumps
 
@@ -94,78 +93,59 @@ def watering_requests(commands: DataFrame, token: str = FLEET_TOKEN) -> DataFram
 ADMIT_SCHEMA = "sensor_id bigint, seq bigint, ts timestamp, seconds int, accepted boolean, busy_until timestamp"
 
 
-def decide_waterings(ts_us: np.ndarray, seconds_: np.ndarray, busy_until_us: int | None) -> tuple[np.ndarray, np.ndarray, int | None]:
-    """Valve decisions for requests already sorted by (ts, seq).
+def decide_waterings(at: np.ndarray, ends: np.ndarray, busy_until: int | None) -> tuple[np.ndarray, int | None]:
+    """Which requests of one sensor, in order, its valve accepts, and until when it is busy afterwards.
 
-    Returns (accepted flags, new busy_until per request, busy_until after
-    the last request).  Each accepted request jumps straight to the first
-    later request at or after its busy_until with a binary search, so the
-    loop runs once per accepted request, not once per request.
+    ``at`` and ``ends`` are microseconds.  Each accepted request jumps straight
+    to the first request at or after its end with a binary search, so the loop
+    runs once per accepted request.
     """
-    n = len(ts_us)
-    accepted = np.zeros(n, dtype=bool)
-    busy = np.zeros(n, dtype="int64")
-    dur = seconds_.astype("int64") * 1_000_000
-    i = 0 if busy_until_us is None else int(np.searchsorted(ts_us, busy_until_us, side="left"))
-    last = busy_until_us
-    while i < n:
-        accepted[i] = True
-        busy[i] = last = int(ts_us[i] + dur[i])
-        i = max(i + 1, int(np.searchsorted(ts_us, busy[i], side="left")))
-    return accepted, busy, last
-
-
-def to_micros(s: pd.Series) -> np.ndarray:
-    """Timestamps of a pandas column as int64 microseconds (wall clock of the session zone)."""
-    if getattr(s.dt, "tz", None) is not None:
-        s = s.dt.tz_localize(None)
-    return s.astype("datetime64[us]").to_numpy().astype("int64")
-
-
-def from_micros(us: np.ndarray) -> pd.Series:
-    return pd.Series(pd.to_datetime(us, unit="us"))
-
-
-def decisions_frame(pdf: pd.DataFrame, busy_until_us: int | None) -> tuple[pd.DataFrame, int | None]:
-    """Decision rows for one sensor's requests, and the sensor's busy_until afterwards."""
-    pdf = pdf.sort_values(["ts", "seq"], kind="mergesort").reset_index(drop=True)
-    accepted, busy, last = decide_waterings(to_micros(pdf["ts"]), pdf["seconds"].to_numpy(), busy_until_us)
-    out = pdf[["sensor_id", "seq", "ts", "seconds"]].copy()
-    out["accepted"] = accepted
-    out["busy_until"] = from_micros(busy).where(pd.Series(accepted), pd.NaT)
-    return out, last
-
-
-def _admit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    return decisions_frame(pdf, None)[0]
-
-
-# Largest sensor history decided in a single pandas group.
-GROUP_LIMIT = 1_000_000
-
-
-def admit_waterings(requests: DataFrame, group_limit: int = GROUP_LIMIT, bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
+    accepted = np.zeros(len(at), dtype=bool)
+    k = 0 if busy_until is None else int(np.searchsorted(at, busy_until))
+    while k < len(at):
+        accepted[k] = True
+        busy_until = int(ends[k])
+        k = max(k + 1, int(np.searchsorted(at, busy_until)))
+    return accepted, busy_until
+
+
+def _decide(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decide requests that come sorted by sensor and time; only the valve's last state is kept between batches."""
+    sensor, busy_until = None, None
+    for frame in frames:
+        sensors, at, ends = (frame[name].to_numpy() for name in ("sensor_id", "_at", "_end"))
+        borders = [0, *(np.flatnonzero(np.diff(sensors)) + 1), len(frame)]
+        accepted = []
+        for first, last in zip(borders, borders[1:]):
+            if last > first:
+                known = busy_until if sensors[first] == sensor else None
+                flags, busy_until = decide_waterings(at[first:last], ends[first:last], known)
+                sensor = sensors[first]
+                accepted.append(flags)
+        yield frame.assign(accepted=np.concatenate(accepted) if accepted else np.zeros(0, dtype=bool))
+
+
+def admit_waterings(requests: DataFrame, buckets: int | None = None) -> DataFrame:
     """Per sensor, accept a request when the valve is idle or its ts is at or after busy_until.
 
     Acceptance sets ``busy_until = ts + seconds``; rejected requests change
-    nothing.  The accepted requests form a chain of "next accepted" pointers,
-    marked with pointer doubling (see ``loam.operators.chains``), so no
-    sensor's history is gathered in one task.
-
-    When the longest sensor history is within ``group_limit`` requests (a
-    checked bound: four narrow columns, about 24 bytes a request), each
-    sensor is decided in one pandas group instead, which takes one pass.
+    nothing.  A request that comes when every earlier one would have ended
+    finds the valve idle whatever was decided before, so a sensor's history
+    falls into pieces there that are decided apart.  Pieces are kept as large
+    as the buckets they begin in.  Requests that overlap without a break are
+    decided in order as they stream through one task, which keeps nothing
+    but the valve's last state.
     """
-    reqs = requests.select("sensor_id", "seq", "ts", "seconds")
-    longest = longest_history(reqs)
-    if longest <= group_limit:
-        return admit_waterings_grouped(reqs)
-    return admit_by_chains(reqs, longest, bucket_rows)
-
-
-def admit_waterings_grouped(requests: DataFrame) -> DataFrame:
-    """The same decisions with one pandas group per sensor (for small request logs)."""
-    return requests.select("sensor_id", "seq", "ts", "seconds").groupBy("sensor_id").applyInPandas(_admit_group, ADMIT_SCHEMA)
+    order = ["ts", "seq", "seconds"]
+    at = F.unix_micros("ts")
+    timed = requests.select("sensor_id", *order, at.alias("_at"), (at + F.col("seconds").cast("bigint") * 1_000_000).alias("_end"))
+    cut = with_time_buckets(timed, ["sensor_id"], order, buckets)
+    known = max_before(cut, ["sensor_id"], order, F.col("_tb"), "_end", "_latest")
+    idle = F.col("_latest").isNull() | (F.col("_at") >= F.col("_latest"))
+    pieces = last_in_force(known.withColumn("_idle", F.when(idle, F.col("_tb"))), ["sensor_id"], order, F.col("_tb"), "_idle", "_piece")
+    rows = pieces.select("sensor_id", *order, "_at", "_end", "_piece").repartition("sensor_id", "_piece").sortWithinPartitions("sensor_id", *order)
+    decided = rows.drop("_piece").mapInPandas(_decide, "sensor_id bigint, seq bigint, ts timestamp, seconds int, _at bigint, _end bigint, accepted boolean")
+    return decided.select("sensor_id", "seq", "ts", "seconds", "accepted", F.when(F.col("accepted"), F.timestamp_micros("_end")).alias("busy_until"))
 
 
 WATERING_TYPE = 1

@@ -24,55 +24,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loam.functions.scalars import floor_div
+from loam.session import ensure_checkpoint_dir
 
 # Arrival offsets per bucket for offset-ordered scans; a bucket holds at most
 # this many messages of one series (plus redelivered copies).
 SEQ_BUCKET = 1 << 20
-# Time span per bucket for time-ordered scans.
-TIME_BUCKET_SECONDS = 3600
 
 _B = "_bucket"
 
 
-# Rows aimed for in one time bucket of one series.
-TARGET_BUCKET_ROWS = 1 << 20
+def with_time_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: int | None = None, out: str = "_tb") -> DataFrame:
+    """Add a bucket number that grows along ``order`` within each series.
 
-
-def with_time_buckets(df: DataFrame, keys: Sequence[str], micros: Column, out: str = "_tb", target_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
-    """Add a time-bucket column whose width adapts to each series' density.
-
-    Each series gets buckets of ``span * target_rows / rows`` microseconds
-    (at least a millisecond), so a bucket holds about ``target_rows`` rows
-    whether the series is quiet or holds a third of all rows.  The widths
-    come from one small aggregate per series (one row per series); the join
-    back is left to adaptive execution, which broadcasts the widths from
-    their measured size or, for very many series, keeps a shuffle join and
-    splits any oversized series partition.  ``micros`` is the order's time
-    in microseconds (it may be negated for a reversed order: buckets only
-    need to be contiguous and ordered).
+    The rows are range-partitioned by series and order, so buckets hold about
+    equally many rows however the times are spread: neither a stray row from
+    decades ago nor a burst within one instant makes a large bucket, as long as
+    ``order`` tells the rows apart.  Spark chooses how many buckets there are
+    unless ``buckets`` is given.  The result is checkpointed, which keeps the
+    borders fixed and spares later scans from computing ``df`` again.
     """
-    keys = list(keys)
-    staged = df.withColumn("_tmicros", micros)
-    stats = staged.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        (F.max("_tmicros") - F.min("_tmicros") + F.lit(1)).alias("_span"),
-    )
-    width = F.greatest(F.lit(1000), F.ceil(F.col("_span") * F.lit(float(target_rows)) / F.col("_n")).cast("bigint"))
-    widths = stats.select(*keys, width.alias("_width"))
-    joined = staged.join(widths, keys) if keys else staged.withColumn("_width", widths.select("_width").scalar())
-    c = F.col("_tmicros")
-    w = F.col("_width")
-    return joined.withColumn(out, ((c - F.pmod(c, w)) / w).cast("bigint")).drop("_tmicros", "_width")
+    ensure_checkpoint_dir(df.sparkSession)
+    by = [*keys, *order]
+    ranged = df.repartitionByRange(buckets, *by) if buckets else df.repartitionByRange(*by)
+    return ranged.withColumn(out, F.spark_partition_id()).checkpoint()
 
 
 def seq_bucket(seq: str = "seq", width: int = SEQ_BUCKET) -> Column:
     return floor_div(seq, width)
 
 
-def time_bucket(ts: str = "ts", seconds: int = TIME_BUCKET_SECONDS) -> Column:
-    return floor_div(F.unix_micros(F.col(ts)), seconds * 1_000_000)
-
-
 def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, out: str) -> DataFrame:
     """1-based position of each row within its series in ``order`` order."""
     keys = list(keys)

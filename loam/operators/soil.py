@@ -9,7 +9,7 @@ from loam.functions.instants import instant, ts_lit
 from loam.functions.scalars import floor_div
 from loam.operators.dedup import once_per_reading
 from loam.operators.logs import WATERING_TYPE
-from loam.operators.ordered import TARGET_BUCKET_ROWS, row_numbers, with_time_buckets
+from loam.operators.ordered import row_numbers, with_time_buckets
 
 HOUR_US = 3_600_000_000
 # Raw readings that stand for a failed measurement, beside NaN.
@@ -69,17 +69,17 @@ def suggest_calibration(sensors: DataFrame, readings: DataFrame, tail_percent: i
     return found.select("sensor_id", "n", "wet_raw", "dry_raw", "outside", (F.col("raw_max") > F.col("raw_min")).alias("usable"))
 
 
-def despike_moisture(readings: DataFrame, most: float = 1000.0, reach: int = 2, bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
+def despike_moisture(readings: DataFrame, most: float = 1000.0, reach: int = 2, stretch_rows: int = 1 << 20, buckets: int | None = None) -> DataFrame:
     """Each reading beside the median of itself and ``reach`` neighbours on either side; further than ``most`` off, it is a spike.
 
     Readings get their place in the sensor's time order first, then every
-    stretch of ``bucket_rows`` places is worked on alone, with the few readings
+    stretch of ``stretch_rows`` places is worked on alone, with the few readings
     next to it added, so no sensor is ever sorted in one task.
     """
     once = once_per_reading(readings.select("sensor_id", "seq", "ts", "moisture").where(~F.isnan("moisture")))
-    timed = with_time_buckets(once, ["sensor_id"], F.unix_micros("ts"), target_rows=bucket_rows)
+    timed = with_time_buckets(once, ["sensor_id"], ["ts", "seq"], buckets)
     placed = row_numbers(timed, ["sensor_id"], ["ts", "seq"], F.col("_tb"), "place")
-    stretch = lambda offset: floor_div(F.col("place") + offset, bucket_rows)
+    stretch = lambda offset: floor_div(F.col("place") + offset, stretch_rows)
     shared = placed.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(-reach), stretch(0), stretch(reach)))))
     near = F.sort_array(F.collect_list("moisture").over(Window.partitionBy("sensor_id", "stretch").orderBy("place").rowsBetween(-reach, reach)))
     judged = shared.withColumn("near", near).where(F.col("stretch") == stretch(0))

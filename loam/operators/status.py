@@ -6,26 +6,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loam.operators.dedup import once_per_message
-from loam.operators.ordered import TARGET_BUCKET_ROWS, max_before, with_time_buckets
+from loam.operators.ordered import max_before, with_time_buckets
 from loam.operators.reports import latest_per_key
 
 OFFLINE = "Offline"
 
 
-def status_changes(heartbeats: DataFrame, timeout_seconds: float = 10.0, bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
+def status_changes(heartbeats: DataFrame, timeout_seconds: float = 10.0, buckets: int | None = None) -> DataFrame:
     """Every status change per sensor: heartbeat status changes and Offline after silence.
 
     After a heartbeat at t the sensor goes Offline at ``t + timeout`` unless
     the next heartbeat comes at or before then; a heartbeat after Offline
     always counts as a change.  Each heartbeat only needs its predecessor in
     (ts, seq) order, which is the greatest ``(ts, seq)`` before it: a running
-    maximum, computed in two levels over time buckets sized to each sensor's
-    density so that a busy sensor is not sorted in one task.  The Offline after a sensor's last
+    maximum, computed in two levels over buckets of about equally many rows,
+    so that a busy sensor is not sorted in one task.  The Offline after a sensor's last
     heartbeat comes from the sensor's latest heartbeat.
     """
     timeout_us = int(timeout_seconds * 1_000_000)
     hb = heartbeats.select("sensor_id", "seq", "ts", "status").withColumn("_key", F.struct("ts", "seq", "status"))
-    hb = with_time_buckets(hb, ["sensor_id"], F.unix_micros("ts"), target_rows=bucket_rows)
+    hb = with_time_buckets(hb, ["sensor_id"], ["ts", "seq"], buckets)
     t = max_before(hb, ["sensor_id"], ["ts", "seq"], F.col("_tb"), "_key", "_prev")
     gap_before = F.unix_micros("ts") > F.unix_micros("_prev.ts") + F.lit(timeout_us)
     changed = F.col("_prev").isNull() | gap_before | ~F.col("status").eqNullSafe(F.col("_prev.status"))
@@ -82,7 +82,7 @@ def marked_changes(marks: DataFrame, timeout_us: int) -> DataFrame:
     return beats.unionByName(offs)
 
 
-def online_seconds(heartbeats: DataFrame, timeout_seconds: float = 10.0, bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
+def online_seconds(heartbeats: DataFrame, timeout_seconds: float = 10.0, buckets: int | None = None) -> DataFrame:
     """Seconds online per sensor and UTC day, with the number of heartbeats.
 
     A heartbeat keeps its sensor online until the next heartbeat or for
@@ -95,7 +95,7 @@ def online_seconds(heartbeats: DataFrame, timeout_seconds: float = 10.0, bucket_
     hb = once_per_message(heartbeats.select("sensor_id", "seq", "ts"), ("sensor_id", "seq"))
     rev = hb.select("sensor_id", "seq", "ts", (-F.unix_micros("ts")).alias("_rt"), (-F.col("seq")).alias("_rs"))
     rev = rev.withColumn("_neg_next", F.col("_rt"))
-    rev = with_time_buckets(rev, ["sensor_id"], F.col("_rt"), target_rows=bucket_rows)
+    rev = with_time_buckets(rev, ["sensor_id"], ["_rt", "_rs"], buckets)
     marked = max_before(rev, ["sensor_id"], ["_rt", "_rs"], F.col("_tb"), "_neg_next", "_after")
     start = F.unix_micros("ts")
     stay = F.least(F.lit(timeout_us), F.coalesce(-F.col("_after") - start, F.lit(timeout_us)))

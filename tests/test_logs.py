@@ -1,12 +1,12 @@
 """Log jobs against SQL statements and brute-force replays on hand-made rows."""
 
+import random
 from datetime import timedelta
 
 import pytest
 from conftest import duck_rows, norm_rows, spark_rows, utc
 
 from loam.operators import logs as ops
-from loam.operators.chains import admit_by_chains
 from loam.operators.feeds import json_points
 from loam.plans import logs
 from loam.session import tune
@@ -81,7 +81,7 @@ def test_admit_waterings_hand_rows(spark):
     df = spark.createDataFrame(rows, "sensor_id bigint, seq bigint, ts timestamp, seconds int")
     got = norm_rows(spark_rows(ops.admit_waterings(df)))
     assert got == norm_rows(brute_admit(rows))
-    assert norm_rows(spark_rows(admit_by_chains(df))) == got
+    assert norm_rows(spark_rows(ops.admit_waterings(df, buckets=8))) == got
     first = {r[1]: r[4] for r in got if r[0] == 1}
     assert first == {1: True, 2: False, 3: True, 4: False}
 
@@ -93,8 +93,23 @@ def test_admit_waterings_matches_replay_on_tables(spark, data_root):
         rows = [tuple(r) for r in reqs.collect()]
         got = norm_rows(spark_rows(logs.admit_waterings(spark, folder)))
         assert got == norm_rows(brute_admit(rows))
-        assert norm_rows(spark_rows(admit_by_chains(reqs))) == got
-        assert norm_rows(spark_rows(ops.admit_waterings(reqs, group_limit=0))) == got
+        assert norm_rows(spark_rows(ops.admit_waterings(reqs, buckets=100))) == got
+
+
+def test_long_overlaps_are_decided_across_small_batches(spark):
+    """Requests that keep overlapping form one piece, which reaches the valve's state in many batches."""
+    draw = random.Random(3)
+    t0 = utc(2018, 7, 10)
+    rows = [(sensor, seq, t0 + timedelta(seconds=draw.randrange(900 * sensor)), draw.randrange(40)) for sensor in (1, 2, 9) for seq in range(600)]
+    df = spark.createDataFrame(rows, "sensor_id bigint, seq bigint, ts timestamp, seconds int")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "7")
+    try:
+        got = norm_rows(spark_rows(ops.admit_waterings(df, buckets=12)))
+    finally:
+        spark.conf.set(batch, before)
+    assert got == norm_rows(brute_admit(rows))
 
 
 def test_watering_event_ids_are_stable_and_unique(spark, data_root):

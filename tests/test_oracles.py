@@ -68,5 +68,5 @@ def test_sensor_uptime_matches_sql(spark, data_root, which):
     folder = f"{data_root}/{which}"
     want = norm_rows(duck_rows(health.SENSOR_UPTIME_SQL, folder, TABLES))
     assert norm_rows(spark_rows(health.sensor_uptime(spark, folder))) == want
-    fine = online_seconds(spark.read.parquet(f"{folder}/heartbeats.parquet"), bucket_rows=5)
+    fine = online_seconds(spark.read.parquet(f"{folder}/heartbeats.parquet"), buckets=150)
     assert norm_rows(spark_rows(fine)) == want

@@ -70,7 +70,7 @@ def test_replay_pages_lose_no_row(spark, offsets):
 def test_accepted_waterings_never_overlap(spark, reqs):
     data = [(1, i, T0 + timedelta(seconds=t), d) for i, (t, d) in enumerate(reqs)]
     df = spark.createDataFrame(data, "sensor_id bigint, seq bigint, ts timestamp, seconds int")
-    for out in (logs.admit_waterings(df), logs.admit_waterings(df, group_limit=0)):
+    for out in (logs.admit_waterings(df), logs.admit_waterings(df, buckets=10)):
         acc = sorted((r["ts"], r["busy_until"]) for r in out.collect() if r["accepted"])
         assert all(prev_end <= start for (_, prev_end), (start, _) in zip(acc, acc[1:]))
         assert len(acc) >= 1

@@ -26,7 +26,7 @@ def test_job_matches_sql(spark, data_root, job, sql, which):
 
 def test_neighbours_are_found_across_stretches(spark, data_root):
     readings = spark.read.parquet(f"{data_root}/sf0.001/readings.parquet").where("sensor_id % 3 = 0")
-    assert norm_rows(spark_rows(ops.despike_moisture(readings, bucket_rows=3))) == norm_rows(spark_rows(ops.despike_moisture(readings)))
+    assert norm_rows(spark_rows(ops.despike_moisture(readings, stretch_rows=3, buckets=50))) == norm_rows(spark_rows(ops.despike_moisture(readings)))
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
