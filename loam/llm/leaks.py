@@ -2,17 +2,17 @@
 
 A random walk over a passage (the CGK embedding) writes the current word at
 every step and moves on or stays as a random bit of that word and step decides.
-Two passages a few edits apart fall back into step, so their embeddings differ
-in few places.  Sampling some steps of the embedding therefore gives equal
-values for alike passages with good probability; ``REPEATS`` independent walks
-bring the recall to its target.
+Passages a few edits apart have equal embeddings wherever a walk stays within
+words that the edits left alone.
 
 Windows begin at every word of a document, and benchmark items are embedded
-from each of their words, so an edited passage is found through any of its
-stretches.  A window is given up as soon as the part of its sample seen so far
-occurs in no item.  A true passage matches from many of its words and in many
-walks, among them words with few strangers after them; places with at least ``LEAST_VOTES`` matches are verified: the passage
-counts if the item can be turned into it with word edits of at most
+from each of their words.  Edits of at most ``1 - SIMILARITY`` of an item's
+words leave some words in a row intact wherever they fall; how many depends on
+the item's length.  The number of independent walks follows from that, so that
+one of them stays within those words with a probability of ``RECALL`` or more.
+A window is given up as soon as the part of its embedding seen so far occurs in
+no item.  Every place that matches is verified, places side by side together:
+the passage counts if the item can be turned into it with word edits of at most
 ``1 - SIMILARITY`` of the item's length.
 
 Words are runs of letters, digits and marks in lower case, so case, punctuation
@@ -48,11 +48,12 @@ from loam.sources.tables import read_table
 
 SIMILARITY = 0.8
 LEAST_WORDS = 8
-STEPS = 16
-REPEATS = 6
-SAMPLED = 7
+RECALL = 0.99
+MOVES = 4
+LEAST_ADVANCE = 2
+PADDING = 8
+HITS = 1_000_000
 DIAGONALS = 4
-LEAST_VOTES = 2
 BLOCK_ITEMS = 20_000
 CHUNK_CHARS = 2_000_000
 FILTER_BITS = 18
@@ -63,14 +64,32 @@ GAP, INVISIBLE, ALONE = 1, 2, 3
 FOUND = "array<struct<item_id: long, similarity: double, first_word: int>>"
 
 
-def edits(item: np.ndarray, text: np.ndarray) -> int:
-    """The fewest word edits that turn ``item`` into some stretch of ``text``."""
+def closest(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
+    """The fewest word edits that turn ``item`` into some stretch of ``text``, and where that stretch ends."""
     row = np.zeros(len(text) + 1, dtype=np.int64)
     steps = np.arange(len(text) + 1)
     for k, word in enumerate(item, 1):
         best = np.append(k, np.minimum(row[:-1] + (text != word), row[1:] + 1))
         row = np.minimum.accumulate(best - steps) + steps
-    return int(row.min())
+    end = int(row.argmin())
+    return int(row[end]), end
+
+
+def edits(item: np.ndarray, text: np.ndarray) -> int:
+    """The fewest word edits that turn ``item`` into some stretch of ``text``."""
+    return closest(item, text)[0]
+
+
+def intact_words(size: int) -> int:
+    """How many words in a row the allowed edits leave at least, wherever they fall in an item of ``size`` words."""
+    changed = math.floor(size * (1 - SIMILARITY) + 1e-9)
+    return math.ceil((size - changed) / (changed + 1))
+
+
+def walks_needed(intact: int) -> int:
+    """The number of walks of which, with probability ``RECALL``, one stays within ``intact`` words and moves on far enough."""
+    stays = sum(math.comb(MOVES, k) for k in range(LEAST_ADVANCE, min(intact - 1, MOVES) + 1)) / 2**MOVES
+    return math.ceil(math.log(1 - RECALL) / math.log(1 - stays))
 
 
 def _kinds() -> np.ndarray:
@@ -125,6 +144,12 @@ def spell(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return found.hashes, found.first
 
 
+def _spaced(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each run of equal values within ``DIAGONALS`` words, so that repeated words don't multiply."""
+    keep = np.append(True, (np.diff(values) != 0) | (np.diff(at // DIAGONALS) != 0))[: len(at)]
+    return values[keep], at[keep]
+
+
 class Passages:
     """The embedded items of one block, ready to be looked for."""
 
@@ -138,18 +163,20 @@ class Passages:
         self.slots[(self.vocabulary >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
         self.items = [self._symbols(hashed[first[k] : first[k + 1]]) for k in chosen]
         self._learn_short(hashed, first)
+        self.repeats = walks_needed(min((intact_words(len(x)) for x in self.items), default=LEAST_WORDS))
         draw = np.random.default_rng(7)
-        self.moves = draw.integers(0, 2, (REPEATS, STEPS, len(self.vocabulary) + 1), dtype=np.uint8)
-        self.samples = [np.append(0, np.sort(draw.choice(np.arange(1, STEPS), SAMPLED - 1, replace=False))) for _ in range(REPEATS)]
-        self.stream = np.concatenate([np.append(x, np.zeros(STEPS, dtype=np.int64)) for x in self.items]) if self.items else np.zeros(0, dtype=np.int64)
-        self.item_of = np.repeat(np.arange(len(self.items)), [len(x) + STEPS for x in self.items])
-        self.offset = np.concatenate([np.arange(len(x) + STEPS) for x in self.items]) if self.items else self.stream
-        self.filters = [[None] * SAMPLED for _ in range(REPEATS)]
+        self.moves = draw.integers(0, 2, (self.repeats, MOVES, len(self.vocabulary) + 1), dtype=np.uint8)
+        padding = np.zeros(PADDING, dtype=np.int64)
+        self.stream = np.concatenate([padding, *(part for x in self.items for part in (x, padding))])
+        size = np.array([len(x) + PADDING for x in self.items], dtype=np.int64)
+        self.item_of = np.append(np.zeros(PADDING, dtype=np.int64), np.repeat(np.arange(len(size)), size))
+        self.offset = np.arange(len(self.stream)) - np.append(np.zeros(PADDING, dtype=np.int64), np.repeat(np.cumsum(size) - size + PADDING, size))
+        self.filters = [[None] * (MOVES + 1) for _ in range(self.repeats)]
         self.tables = []
-        for walk in range(REPEATS):
+        for walk in range(self.repeats):
             at, values = self._walk(self.stream, np.flatnonzero(self.stream), walk, learn=True)
             order = np.argsort(values, kind="stable")
-            self.tables.append((values[order], at[order]))
+            self.tables.append(_spaced(values[order], at[order]))
 
     def _learn_short(self, hashed: np.ndarray, first: np.ndarray) -> None:
         """Sequences of the items that are too short for a walk, each form with its sorted hashes and their items."""
@@ -198,53 +225,61 @@ class Passages:
         return result
 
     def _walk(self, stream: np.ndarray, start: np.ndarray, walk: int, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """The starts whose samples may occur in an item, and the sampled values."""
-        place, value, taken = start.copy(), np.zeros(len(start), dtype=np.uint64), 0
-        for step in range(self.samples[walk][-1] + 1):
+        """The starts whose embeddings may occur in an item, and the hashed embeddings."""
+        place, value = start.copy(), np.zeros(len(start), dtype=np.uint64)
+        for step in range(MOVES + 1):
             symbol = stream[place]
-            if step == self.samples[walk][taken]:
-                value = mix(value + symbol.astype(np.uint64) + np.uint64(1))
-                slot = (value >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                if learn:
-                    self.filters[walk][taken] = np.zeros(1 << FILTER_BITS, dtype=bool)
-                    self.filters[walk][taken][slot[symbol > 0]] = True
-                keep = (symbol > 0) & self.filters[walk][taken][slot]
-                start, place, value, symbol = start[keep], place[keep], value[keep], symbol[keep]
-                taken += 1
-            place += self.moves[walk, step][symbol]
-        return start, value
+            value = mix(value + symbol.astype(np.uint64) + np.uint64(1))
+            slot = (value >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            if learn:
+                self.filters[walk][step] = np.zeros(1 << FILTER_BITS, dtype=bool)
+                self.filters[walk][step][slot[symbol > 0]] = True
+            keep = (symbol > 0) & self.filters[walk][step][slot]
+            start, place, value, symbol = start[keep], place[keep], value[keep], symbol[keep]
+            if step < MOVES:
+                place += self.moves[walk, step][symbol]
+        far = place - start >= LEAST_ADVANCE
+        return start[far], value[far]
 
     def find(self, texts: list[str | None]) -> Iterator[tuple[int, int, float, int]]:
         """Verified passages as text number, item id, similarity and first word."""
         hashed, bounds = spell(texts)
-        first = bounds + np.arange(len(bounds)) * STEPS
+        first = bounds + np.arange(len(bounds)) * PADDING
         stream = np.zeros(first[-1], dtype=np.int64)
-        stream[np.arange(len(hashed)) + np.repeat(np.arange(len(texts)) * STEPS, np.diff(bounds))] = self._symbols(hashed)
+        stream[np.arange(len(hashed)) + np.repeat(np.arange(len(texts)) * PADDING, np.diff(bounds))] = self._symbols(hashed)
         yield from self._find_short(stream, first)
-        known = np.concatenate([[0], np.cumsum(stream > 0)])
-        starts = np.flatnonzero((stream[:-LEAST_WORDS] > 0) & (known[LEAST_WORDS:-1] - known[: -LEAST_WORDS - 1] >= LEAST_WORDS * (1 - 2 * (1 - SIMILARITY))))
+        known = stream > 0
+        starts = np.flatnonzero(known[:-2] & known[1:-1] & known[2:])
         seen = []
         for walk, (values, at) in enumerate(self.tables):
-            start, value = self._walk(stream, starts, walk)
+            value, start = _spaced(*reversed(self._walk(stream, starts, walk)))
             low, high = np.searchsorted(values, value, "left"), np.searchsorted(values, value, "right")
             hits = high - low
-            doc_at = np.repeat(start, hits)
-            item_at = at[np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())]
-            text = np.searchsorted(first, doc_at, "right") - 1
-            diagonal = doc_at - self.offset[item_at] - first[text]
-            seen.append(np.stack([text, self.item_of[item_at], diagonal // DIAGONALS], axis=1))
-        places, votes = np.unique(np.concatenate(seen), axis=0, return_counts=True)
+            for part in np.split(np.arange(len(start)), np.flatnonzero(np.diff(np.cumsum(hits) // HITS)) + 1):
+                own = hits[part]
+                doc_at = np.repeat(start[part], own)
+                item_at = at[np.repeat(low[part] - np.cumsum(own) + own, own) + np.arange(own.sum())]
+                text = np.searchsorted(first, doc_at, "right") - 1
+                band = (doc_at - self.offset[item_at] - first[text]) // DIAGONALS
+                seen.append(np.unique((text * len(self.items) + self.item_of[item_at] << 32) + band + (1 << 31)))
+        places = np.unique(np.concatenate(seen))
+        text, item = np.divmod(places >> 32, max(1, len(self.items)))
+        band = (places & 0xFFFFFFFF) - (1 << 31)
+        size = np.array([len(x) for x in self.items], dtype=np.int64)[item]
+        slack = np.ceil(size * (1 - SIMILARITY)).astype(np.int64) + 2 * DIAGONALS
+        low, high = np.maximum(0, band * DIAGONALS - slack), band * DIAGONALS + size + slack
+        apart = np.append(True, (np.diff(text) != 0) | (np.diff(item) != 0) | (low[1:] > high[:-1]))[: len(text)]
+        begin = np.flatnonzero(apart)
+        end = (np.append(begin[1:], len(text)) - 1)[: len(begin)]
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for text, item, band in places[votes >= LEAST_VOTES].tolist():
-            if best.get((text, item), (0.0, 0))[0] < 1:
-                own = self.items[item]
-                slack = math.ceil(len(own) * (1 - SIMILARITY)) + DIAGONALS
-                low = max(0, band * DIAGONALS - slack)
-                window = stream[first[text] + low : min(first[text + 1] - STEPS, first[text] + band * DIAGONALS + len(own) + slack)]
-                if np.isin(own, window).mean() >= SIMILARITY:
-                    likeness = 1 - edits(own, window) / len(own)
-                    if likeness >= SIMILARITY:
-                        best[text, item] = max(best.get((text, item), (0.0, 0)), (likeness, max(0, band * DIAGONALS)))
+        for text, item, low, high in zip(text[begin].tolist(), item[begin].tolist(), low[begin].tolist(), high[end].tolist()):
+            own = self.items[item]
+            window = stream[first[text] + low : min(first[text + 1] - PADDING, first[text] + high)]
+            if best.get((text, item), (0.0, 0))[0] < 1 and np.isin(own, window).mean() >= SIMILARITY:
+                changed, last = closest(own, window)
+                likeness = 1 - changed / len(own)
+                if likeness >= max(SIMILARITY, best.get((text, item), (0.0, 0))[0]):
+                    best[text, item] = likeness, low + max(0, last - len(own))
         for (text, item), (likeness, word) in best.items():
             yield text, self.ids[item], likeness, word
 

@@ -190,6 +190,30 @@ def test_short_items_match_brute_force():
     assert found == {pair: pytest.approx(likeness) for pair, likeness in expected.items() if likeness >= 0.8}
 
 
+@pytest.mark.parametrize("size", [8, 10, 11, 12, 15, 20, 35, 60])
+@pytest.mark.parametrize("spread", ["anywhere", "evenly"])
+def test_items_with_all_allowed_edits_are_found(size, spread):
+    """Made-up items whose words are replaced, left out or added to as often as is allowed."""
+    draw = random.Random(size)
+    line = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
+    items, texts, changed = [line(size) for _ in range(200)], [], size // 5
+    for item in items:
+        places = draw.sample(range(size), changed) if spread == "anywhere" else [(k + 1) * size // (changed + 1) for k in range(changed)]
+        edit = {k: draw.choice([["new"], [], [item[k], "new"]]) for k in places}
+        texts.append(" ".join([*line(40), *(word for k, own in enumerate(item) for word in edit.get(k, [own])), *line(40)]))
+    found = {(text, item): (likeness, word) for text, item, likeness, word in Passages([(k, " ".join(x)) for k, x in enumerate(items)]).find(texts)}
+    own = [found[k, k] for k in range(200) if (k, k) in found]
+    assert len(own) >= 0.98 * 200
+    assert all(likeness >= 0.8 and abs(word - 40) <= changed for likeness, word in own)
+
+
+def test_one_word_repeated_at_length_is_compared_once():
+    """A long text of one word, which items repeat too."""
+    items = [(k, " ".join(["so"] * 10 + [f"w{k}"] * (k % 4))) for k in range(40)]
+    found = {item: likeness for _, item, likeness, _ in Passages(items).find(["so " * 50_000])}
+    assert found == {k: pytest.approx(10 / (10 + k % 4)) for k in range(40) if k % 4 < 3}
+
+
 def test_items_without_spaces_are_found(spark):
     items = spark.createDataFrame([(1, "\u4e2d\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc\uff1f"), (2, "\u5929\u7a7a"), (3, "?!")], "item_id long, text string")
     copy = spark.createDataFrame([(1, "\u8bf7\u95ee\u4e2d\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc\u5462"), (2, "\u84dd\u5929\u7a7a\u6c14"), (3, "?!")], "doc_id long, text string")
