@@ -46,12 +46,16 @@ FACTORS = words.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(
 
 
 def _signatures(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One row of minima per text that has shingles."""
+    """One row of minima per text that has shingles.
+
+    Minima are small numbers, so they are mixed before they are cut to 32 bits;
+    otherwise unlike documents would often agree by chance.
+    """
     heads = first[:-1][first[:-1] < first[1:]]
     rows = np.empty((len(heads), COORDINATES), dtype=np.int32)
     if len(heads):
         for k, factor in enumerate(FACTORS):
-            rows[:, k] = (np.minimum.reduceat(values * factor, heads) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            rows[:, k] = (words.mix(np.minimum.reduceat(values * factor, heads)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
     return rows
 
 

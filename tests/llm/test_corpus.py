@@ -18,7 +18,7 @@ from loam.llm.components import connected_components
 from loam.llm.interpolation import score_documents
 from loam.llm.languages import keep_identified, predict_languages
 from loam.llm.leaks import Passages, drop_leaks, edits, find_leaks
-from loam.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from loam.llm.near_duplicates import _signatures, drop_near_duplicates, near_duplicates
 from loam.llm.packing import pack_documents, read_definition
 from loam.llm.pages import blocks, extract_text
 from loam.llm.quality import score_quality
@@ -220,6 +220,13 @@ def test_items_without_spaces_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(copy, items).collect()} == {(1, 1), (2, 2)}
 
 
+def test_unlike_documents_share_no_coordinates():
+    """Two thousand made-up sets of a thousand shingles each have 256 million chances to agree."""
+    values = np.random.default_rng(4).integers(0, 2**64, 2_000_000, dtype=np.uint64)
+    signed = _signatures(values, np.arange(0, 2_000_001, 1000))
+    assert sum(len(column) - len(np.unique(column)) for column in signed.T) <= 2
+
+
 def test_scores_match_counted_words(docs):
     texts = [(r[0], [*tokens(r[1]), 0]) for r in made_up_documents()]
     held_out = lambda k: k is not None and zlib.crc32(str(k).encode()) % 7 == 2
