@@ -3,15 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
+from loam.operators import series
 from loam.operators.dedup import once_per_reading
 from loam.plans.common import prepare
 
-SIZES = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+SIZES = (
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+    "spark.sql.autoBroadcastJoinThreshold",
+)
 
 
 @pytest.fixture
 def readings(spark):
-    """Made-up readings, each stored twice, in a session whose tasks should read 64 KB each."""
+    """Made-up readings, each stored twice, in a session that takes 64 KB for a large share."""
     prepare(spark)
     previous = {name: spark.conf.get(name) for name in SIZES}
     for name in SIZES:
@@ -37,3 +42,9 @@ def test_readings_without_copies_are_spread_by_size(spark, readings):
     found = shares(once_per_reading(readings))
     assert sum(found) == 200_000
     assert len(found) > 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) and max(found) < 10_000
+
+
+def test_metrics_are_spread_by_size(spark, readings):
+    found = shares(series.select_metric(readings))
+    assert sum(found) == 400_000
+    assert len(found) > 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) and max(found) < 20_000
