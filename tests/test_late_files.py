@@ -89,7 +89,8 @@ def test_points_and_thresholds_may_come_in_any_order(spark, data_root, tmp_path,
 def test_plant_states_do_not_depend_on_arrival(spark, data_root, timed_files, tmp_path, order):
     folder, run = str(tmp_path / "tables"), str(tmp_path / "run")
     table = f"{folder}/feed_messages.parquet"
-    shutil.copytree(f"{data_root}/sf0.001", folder, ignore=lambda _, names: [x for x in names if x != "sensors.parquet"])
+    os.makedirs(folder)
+    shutil.copyfile(f"{data_root}/sf0.001/sensors.parquet", f"{folder}/sensors.parquet")
     arrive(timed_files / "feed_messages", table, ORDERS[order][:3], 0)
     live.live_plant_state(spark, folder, 1, run)
     arrive(timed_files / "feed_messages", table, ORDERS[order][3:], 3)

@@ -48,3 +48,9 @@ def test_metrics_are_spread_by_size(spark, readings):
     found = shares(series.select_metric(readings))
     assert sum(found) == 400_000
     assert len(found) > 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) and max(found) < 20_000
+
+
+def test_monotonic_readings_are_spread_by_size(spark, readings):
+    found = shares(series.accept_monotonic(readings, "sensor_id", ["sensor_id", "seq", "ts", "moisture", "temperature"], seq_width=1000))
+    assert sum(found) == 200_000
+    assert len(found) > 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) and max(found) < 20_000
