@@ -1,9 +1,11 @@
 """Audit of sources: which of a language's sources use other words than the rest.
 
-A ``CountVectorizer`` per language counts every term of every whole text; a
-term is kept if at least ``MIN_DOCS`` of the language's documents have it, and
-the number of kept terms has no other limit.  The sparse vectors are summed per
-source, and pairs of sources are compared on these sums alone.
+Every term of every whole text counts.  Texts are first shortened to lists of
+terms that stand for many texts of a source, and a ``CountVectorizer`` per
+language finds the kept terms and turns the lists into sparse vectors.  A term
+is kept if at least ``MIN_DOCS`` of the language's documents have it, and the
+number of kept terms has no other limit.  The vectors are summed per source,
+and pairs of sources are compared on these sums alone.
 
 A group (one source of a language, or the whole language) gives each kept term
 the smoothed probability ``p = 1 + floor(1e9 * (count + 2) / (N + 2V))``, where
@@ -40,42 +42,89 @@ from loam.session import run_folder
 MIN_DOCS = 10
 MOST_TERMS = (1 << 31) - 1
 TOP_TERMS = 10
+# Texts are shortened in stretches of about this size.
+STRETCH_BYTES = (1 << 21) - 1
+# Lists are much shorter than the texts, so a task takes those of several files: terms they share are then sent once.
+FILES_PER_TASK = 4
 # A term is a run of ASCII letters and bytes of characters beyond ASCII.
 GAPS = np.ones(256, dtype=bool)
 GAPS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
-# A mark that every document gets, so that a vocabulary is never empty. No term holds a space.
+# A mark that is always kept, so that a vocabulary is never empty. No term holds a space.
 MARK = " "
 COUNTS = "lang string, source string, term string, n long"
 
 
-def split_terms(docs: DataFrame, langs: list[str]) -> DataFrame:
-    """The terms of each text of ``langs`` in order and the mark, stored by language, so that each is read alone."""
+def split_terms(docs: DataFrame, langs: list[str], min_docs: int) -> DataFrame:
+    """The terms of the texts of ``langs``, stored by language, so that each is read alone.
+
+    Texts of one source that lie close together share their lists.  Lists with a
+    ``weight`` of 1, 2, 4 and so on count the terms: one that occurs five times is
+    in the lists of 4 and 1.  Lists of weight 0 tell how many documents have a
+    term.  As only ``min_docs`` matter, a term is in so many of them at most.
+    """
     spark = docs.sparkSession
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in words.chunks(batch["text"]):
+        numbers = batch["number"].to_numpy()
+        sources = batch["source"].dictionary_encode()
+        codes = sources.indices.to_numpy()
+        order = np.lexsort((codes, numbers))
+        numbers, codes = numbers[order], codes[order]
+        for rows, data, offsets in words.chunks(batch["text"].take(pa.array(order)), STRETCH_BYTES):
             found = words.split(data, offsets, GAPS)
             letters = pa.py_buffer(np.ascontiguousarray(found.data[~GAPS[found.data]]))
             ends = np.append(0, np.cumsum(found.ends - found.starts)).astype(np.int32)
             terms = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), letters)
-            lists = pa.ListArray.from_arrays(pa.array(found.first, pa.int32()), terms)
-            yield pa.RecordBatch.from_pydict({"number": batch["number"][rows], "source": batch["source"][rows], "terms": lists})
+            number, code, text_of = numbers[rows], codes[rows], found.text_of()
+            heads = np.flatnonzero(np.append(True, (np.diff(number) != 0) | (np.diff(code) != 0)))
+            for first, last in zip(heads, np.append(heads[1:], len(number)), strict=True):
+                own = slice(found.first[first], found.first[last])
+                lists = [*deal_terms(found.hashes[own], text_of[own], min(min_docs, last - first))]
+                places = pa.array(own.start + np.concatenate([places for _, places in lists]))
+                borders = np.append(0, np.cumsum([len(places) for _, places in lists]))
+                yield pa.RecordBatch.from_pydict({
+                    "number": pa.array([number[first]] * len(lists), pa.int32()),
+                    "source": pa.array([sources.dictionary[code[first]].as_py()] * len(lists), pa.string()),
+                    "weight": pa.array([weight for weight, _ in lists], pa.int64()),
+                    "terms": pa.ListArray.from_arrays(pa.array(borders, pa.int32()), terms.take(places)),
+                })
 
     path = run_folder(spark, "source_terms")
     number = F.array_position(F.array(*map(F.lit, langs)), F.col("lang")).cast("int") - 1
-    split = map_batches(docs.select(number.alias("number"), "source", "text").where("number >= 0"), work, "number int, source string, terms array<string>")
-    split.write.partitionBy("number").parquet(path)
-    return spark.read.schema("source string, terms array<string>, number int").parquet(path).withColumn("terms", F.array_append("terms", F.lit(MARK)))
+    split = map_batches(docs.select(number.alias("number"), "source", "text").where("number >= 0"), work, "number int, source string, weight long, terms array<string>")
+    # Lists are long, so few of them make a block that is read at once.
+    split.write.partitionBy("number").option("parquet.block.size", 8 << 20).parquet(path)
+    return spark.read.schema("source string, weight long, terms array<string>, number int").parquet(path)
+
+
+def deal_terms(hashes: np.ndarray, text_of: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Weights and places of terms of the lists for a stretch of texts; ``most`` lists have weight 0."""
+    order = np.argsort(hashes, kind="stable")
+    hashes, text_of = hashes[order], text_of[order]
+    heads = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(order)])
+    times = np.diff(np.append(heads, len(order)))
+    for bit in range(int(times.max(initial=0)).bit_length()):
+        yield 1 << bit, order[heads[times >> bit & 1 == 1]]
+    # Each term once per text, and how many texts before had it.
+    once = np.append(True, text_of[1:] != text_of[:-1])[: len(order)]
+    once[heads] = True
+    before = np.cumsum(once) - 1
+    before -= np.repeat(before[heads], times)
+    for rank in range(most):
+        yield 0, order[once & (before == rank)]
 
 
 def count_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     """How often each source of one language has each kept term."""
+    files = docs.rdd.getNumPartitions()
+    docs = docs.coalesce(max(files // FILES_PER_TASK, min(files, docs.sparkSession.sparkContext.defaultParallelism), 1))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_docs), vocabSize=MOST_TERMS)
-    # Which terms are kept depends on the documents that have them, not on how often.
-    model = vectorizer.fit(docs.select(F.array_distinct("terms").alias("terms")))
+    marks = docs.sparkSession.range(0, min_docs, 1, 1).select(F.array(F.lit(MARK)).alias("terms"))
+    model = vectorizer.fit(docs.where("weight = 0").select("terms").union(marks))
     counts = F.unwrap_udt("counts")
     entries = F.explode(F.arrays_zip(counts["indices"].alias("place"), counts["values"].alias("n")))
-    sums = model.transform(docs).select("source", entries.alias("entry")).groupBy("source", "entry.place").agg(F.sum("entry.n").cast("long").alias("n"))
+    listed = model.transform(docs.where("weight > 0")).select("source", "weight", entries.alias("entry"))
+    sums = listed.groupBy("source", "entry.place").agg(F.sum(F.col("entry.n").cast("long") * F.col("weight")).alias("n"))
     vocabulary = docs.sparkSession.createDataFrame(pa.table({"place": range(len(model.vocabulary)), "term": model.vocabulary}))
     return sums.join(vocabulary.where(F.col("term") != MARK), "place").select("source", "term", "n")
 
@@ -101,7 +150,7 @@ def compare_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int =
     docs = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")))
     sizes = docs.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("docs"))
     langs = [row["lang"] for row in sizes.groupBy("lang").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).orderBy("lang").collect()]
-    split = split_terms(docs, langs) if langs else None
+    split = split_terms(docs, langs, min_docs) if langs else None
     by_lang = [count_terms(split.where(F.col("number") == number), min_docs).withColumn("lang", F.lit(lang)) for number, lang in enumerate(langs)]
     counts = checkpoint(reduce(DataFrame.unionByName, by_lang, spark.createDataFrame([], COUNTS)))
 
